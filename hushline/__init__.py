@@ -10,3 +10,16 @@ project's tables take the folder holding them as an argument; see ``hushline.pla
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_udfs_by_value() -> None:
+    # Python UDFs defined in this package are pickled with their code, so executors run them
+    # without having the package installed.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_udfs_by_value()

@@ -66,7 +66,7 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> Prepared:
-    examples = training_text.with_split(training_text.training_set(spark, tables_dir, n_bins))
+    examples = training_text.with_split(training_text.training_examples(spark, tables_dir, n_bins))
     examples = m.with_features(examples.where(F.col("part") != "test")).select(
         "sample_id", "label", "part", "file_name", m.FEATURES).checkpoint()
     train = examples.where(F.col("part") == "train")
@@ -342,7 +342,7 @@ def clip_decisions(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
                    model_path: str | None = None) -> DataFrame:
     """Replay the mute vote over every labelled training clip with the saved model."""
     model = m.load_pipeline(model_path or ad_model_path(spark, tables_dir))
-    examples = training_text.training_set(spark, tables_dir, n_bins).withColumn(
+    examples = training_text.training_examples(spark, tables_dir, n_bins).withColumn(
         "clip_id", paths.strip_suffix(F.col("file_name"), "_freqs-labeled.txt"))
     scored = score_vectors(model, examples.select("clip_id", "label", "intensities"))
     votes = scored.groupBy("clip_id").agg(

@@ -131,11 +131,11 @@ def label_of(category) -> F.Column:
     return expr
 
 
-def training_set(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
-    """Examples: one ``n_bins``-wide intensity vector per sample, ad 1.0 and game 0.0.
+def training_examples(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
+    """Examples with the clip's file name kept for per-clip reports.
 
-    Samples with any other number of readings are dropped without being collected. The
-    clip's file name is kept for per-clip reports.
+    Samples with any other number of readings than ``n_bins`` are dropped without being
+    collected.
     """
     keyed = _distinct_keyed(labelled_lines(spark, tables_dir), ["category"])
     sized = ex.exact_size_rows(keyed, ["sample_id"], n_bins)
@@ -146,6 +146,11 @@ def training_set(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) ->
     )
 
 
+def training_set(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
+    """Examples: one ``n_bins``-wide intensity vector per sample, ad 1.0 and game 0.0."""
+    return training_examples(spark, tables_dir, n_bins).select("sample_id", "label", "intensities")
+
+
 TRAINING_SET_SQL = "WITH" + _KEYED_DISTINCT_CTE + r"""
 SELECT sample_id, max(CASE category WHEN 'ad' THEN 1.0 WHEN 'game' THEN 0.0 END)::DOUBLE AS label,
        list(intensity ORDER BY freq, intensity) AS intensities

@@ -115,8 +115,9 @@ def decode_rejects(headers: DataFrame) -> DataFrame:
 
 
 def audio_blocks(wav_files: DataFrame, block_samples: int = BLOCK_SAMPLES) -> DataFrame:
-    """Decoded blocks with all channels: ``path, sample_rate, channels, start_sample,
-    samples`` where ``samples[c]`` holds channel c+1 of the block.
+    """Decoded blocks with all channels: ``path, sample_rate, channels, n_samples,
+    start_sample, samples`` where ``samples[c]`` holds channel c+1 of the block and
+    ``n_samples`` is the file's length in samples per channel.
 
     The file bytes stay in the JVM next to the parsed header (no join back to the corpus), and
     byte ranges are cut there so that Python receives at most one block per row.
@@ -129,13 +130,13 @@ def audio_blocks(wav_files: DataFrame, block_samples: int = BLOCK_SAMPLES) -> Da
                 F.explode(F.sequence(F.lit(0).cast("long"),
                                      F.expr(f"(n_frames - 1) div {b}"))).alias("block"))
         .select(
-            "path", "sample_rate", "channels",
+            "path", "sample_rate", "channels", F.col("n_frames").alias("n_samples"),
             (F.col("block") * b).alias("start_sample"),
             F.expr(f"substring(content, cast(data_offset + block * {b} * channels * 2 + 1 as int), "
                    f"cast(least({b}, n_frames - block * {b}) * channels * 2 as int))").alias("raw"),
         )
     )
-    return cut.select("path", "sample_rate", "channels", "start_sample",
+    return cut.select("path", "sample_rate", "channels", "n_samples", "start_sample",
                       _decode_block(F.col("raw"), F.col("channels")).alias("samples"))
 
 

@@ -64,7 +64,22 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     New Parquet files dropped next to the table's files are picked up as they arrive; the
     table's own files form the first micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    return stream_parquet(spark, table_path(tables_dir, name), SCHEMAS[name], max_files_per_trigger)
+
+
+def stream_parquet(spark: SparkSession, location: str, schema: T.StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file source with a declared schema.
+
+    ``location`` may be a folder of Parquet files or a single Parquet file; a single file is
+    watched through its folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return reader.option("pathGlobFilter", path.getName()).parquet(str(path.getParent()))
+    return reader.parquet(location)

@@ -1,0 +1,170 @@
+"""Stateful framing of live readings, one state per capture stream.
+
+The streaming form of marker framing (``hushline.operators.framing``): per stream, readings
+are taken in ``seq`` order; a 0 Hz reading closes the open group and opens the next; a closed
+group of exactly ``n_bins`` readings becomes a frame stamped with the closing marker's ts.
+
+State per stream (checkpointed by Spark, so a restart resumes mid-frame):
+
+* the highest ``seq`` already consumed;
+* the open group: its seq range and size, and its readings only while it can still become a
+  frame (at most ``n_bins``), so a stream without markers cannot grow the state;
+* a reorder buffer of readings not yet consumed: a reading is consumed once the stream's
+  event time has moved ``hold_back`` past it, which lets late rows slot into place. With no
+  hold-back every batch is consumed at once.
+
+Readings whose seq is not above the last consumed one (late beyond the hold-back, or
+redelivered copies of consumed rows) are counted, not consumed. Within a batch, work is
+vectorised with NumPy; the Python loop runs once per marker, not per reading.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("stream_id", T.StringType()),
+    T.StructField("frame_id", T.StringType()),
+    T.StructField("start_seq", T.LongType()),
+    T.StructField("end_seq", T.LongType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("intensities", T.ArrayType(T.DoubleType())),
+])
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("max_ts", T.LongType()),
+    T.StructField("open_start", T.LongType()),
+    T.StructField("open_end", T.LongType()),
+    T.StructField("open_n", T.LongType()),
+    T.StructField("open_freq", T.ArrayType(T.DoubleType())),
+    T.StructField("open_int", T.ArrayType(T.DoubleType())),
+    T.StructField("pend_seq", T.ArrayType(T.LongType())),
+    T.StructField("pend_ts", T.ArrayType(T.LongType())),
+    T.StructField("pend_freq", T.ArrayType(T.DoubleType())),
+    T.StructField("pend_int", T.ArrayType(T.DoubleType())),
+])
+
+_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
+
+
+class _Stream:
+    """Mutable framing state of one stream."""
+
+    def __init__(self, row=None):
+        if row is None:
+            self.last_seq = None
+            self.max_ts = None
+            self.open_start = self.open_end = None
+            self.open_n = 0
+            self.open_freq = np.zeros(0)
+            self.open_int = np.zeros(0)
+            self.pend = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+            return
+        (self.last_seq, self.max_ts, self.open_start, self.open_end, self.open_n,
+         of, oi, ps, pt, pf, pi) = row
+        self.open_n = int(self.open_n or 0)
+        self.open_freq = np.asarray(of if of is not None else [], dtype=np.float64)
+        self.open_int = np.asarray(oi if oi is not None else [], dtype=np.float64)
+        self.pend = (np.asarray(ps if ps is not None else [], dtype=np.int64),
+                     np.asarray(pt if pt is not None else [], dtype=np.int64),
+                     np.asarray(pf if pf is not None else [], dtype=np.float64),
+                     np.asarray(pi if pi is not None else [], dtype=np.float64))
+
+    def as_row(self):
+        ps, pt, pf, pi = self.pend
+        return (self.last_seq, self.max_ts, self.open_start, self.open_end, self.open_n,
+                self.open_freq.tolist(), self.open_int.tolist(),
+                ps.tolist(), pt.tolist(), pf.tolist(), pi.tolist())
+
+
+def _ts(micros: int) -> pd.Timestamp:
+    return pd.Timestamp(int(micros), unit="us")
+
+
+def make_framer(n_bins: int, hold_back_us: int = 0):
+    """The ``applyInPandasWithState`` function for ``n_bins``-reading frames."""
+
+    def close_open(st: _Stream, stream_id: str, closing_ts: int, out: list) -> None:
+        if st.open_start is None:
+            return
+        if st.open_n == n_bins:
+            order = np.lexsort((st.open_int, st.open_freq))
+            out.append(("frame", stream_id, f"{stream_id}_freqs_{st.open_start}", st.open_start,
+                        st.open_end, st.open_n, _ts(closing_ts), None, st.open_int[order].tolist()))
+        else:
+            out.append(("reject", stream_id, None, st.open_start, st.open_end, st.open_n,
+                        _ts(closing_ts), "size", None))
+
+    def extend_open(st: _Stream, seq, freq, inten) -> None:
+        if len(seq) == 0:
+            return
+        if st.open_start is None:
+            st.open_start, st.open_n = int(seq[0]), 0
+            st.open_freq, st.open_int = np.zeros(0), np.zeros(0)
+        st.open_n += len(seq)
+        st.open_end = int(seq[-1])
+        if st.open_n <= n_bins:
+            st.open_freq = np.concatenate([st.open_freq, freq])
+            st.open_int = np.concatenate([st.open_int, inten])
+        else:
+            st.open_freq, st.open_int = np.zeros(0), np.zeros(0)
+
+    def consume(st: _Stream, stream_id: str, seq, ts, freq, inten, out: list) -> None:
+        markers = np.flatnonzero(freq == 0.0)
+        edges = [0, *markers.tolist(), len(seq)]
+        extend_open(st, seq[:edges[1]], freq[:edges[1]], inten[:edges[1]])
+        for i, m in enumerate(markers.tolist()):
+            close_open(st, stream_id, int(ts[m]), out)
+            st.open_start = None
+            end = edges[i + 2]
+            extend_open(st, seq[m:end], freq[m:end], inten[m:end])
+        if len(seq):
+            st.last_seq = int(seq[-1])
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        stream_id = key[0]
+        st = _Stream(state.get if state.exists else None)
+        frames = [b for b in batches if len(b)]
+        new = pd.concat(frames, ignore_index=True) if frames else None
+        out: list = []
+        if new is not None:
+            seq = new["seq"].to_numpy(np.int64)
+            ts = new["ts"].to_numpy("datetime64[us]").astype(np.int64)
+            freq = new["freq"].to_numpy(np.float64)
+            inten = new["intensity"].to_numpy(np.float64)
+            late = seq <= st.last_seq if st.last_seq is not None else np.zeros(len(seq), bool)
+            if late.any():
+                out.append(("late", stream_id, None, None, None, int(late.sum()), None,
+                            "seq_not_above_last", None))
+            ps, pt, pf, pi = st.pend
+            seq = np.concatenate([ps, seq[~late]])
+            ts = np.concatenate([pt, ts[~late]])
+            freq = np.concatenate([pf, freq[~late]])
+            inten = np.concatenate([pi, inten[~late]])
+            order = np.argsort(seq, kind="stable")
+            seq, ts, freq, inten = seq[order], ts[order], freq[order], inten[order]
+            first = np.ones(len(seq), bool)
+            first[1:] = seq[1:] != seq[:-1]
+            seq, ts, freq, inten = seq[first], ts[first], freq[first], inten[first]
+            if len(ts):
+                st.max_ts = int(max(ts.max(), st.max_ts if st.max_ts is not None else ts.max()))
+            if hold_back_us <= 0 or not len(seq):
+                ready = np.ones(len(seq), bool)
+            else:
+                settled = seq[ts <= st.max_ts - hold_back_us]
+                ready = seq <= settled.max() if len(settled) else np.zeros(len(seq), bool)
+            consume(st, stream_id, seq[ready], ts[ready], freq[ready], inten[ready], out)
+            st.pend = (seq[~ready], ts[~ready], freq[~ready], inten[~ready])
+            state.update(st.as_row())
+        if out:
+            yield pd.DataFrame(out, columns=_COLUMNS)
+
+    return step
