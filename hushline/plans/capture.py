@@ -191,7 +191,7 @@ def frame_rejects(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
 
 
 # DuckDB statement of marker framing: a running max finds each reading's opening marker.
-_GROUPS_CTE = r"""
+MARKER_GROUPS_CTE = r"""
 d AS (SELECT DISTINCT stream_id, seq, ts, line FROM spectrum_lines),
 rd AS (
   SELECT stream_id, seq, ts,
@@ -221,7 +221,7 @@ groups AS (
     ON c.stream_id = sizes.stream_id AND c.closes = sizes.grp
 )"""
 
-FRAME_BY_MARKER_SQL = "WITH" + _GROUPS_CTE + r"""
+FRAME_BY_MARKER_SQL = "WITH" + MARKER_GROUPS_CTE + r"""
 SELECT g.stream_id || '_freqs_' || CAST(groups.start_seq AS VARCHAR) AS frame_id,
        g.stream_id, groups.start_seq, groups.end_seq, groups.closing_ts AS ts,
        list(g.intensity ORDER BY g.freq, g.intensity) AS intensities
@@ -230,7 +230,7 @@ WHERE groups.closed AND groups.n = 2048
 GROUP BY ALL
 """
 
-FRAME_REJECTS_SQL = "WITH" + _GROUPS_CTE + r"""
+FRAME_REJECTS_SQL = "WITH" + MARKER_GROUPS_CTE + r"""
 SELECT stream_id, start_seq, end_seq, n,
        CASE WHEN closed THEN 'size' ELSE 'open_tail' END AS reason,
        CASE WHEN closed THEN closing_ts END AS closing_ts
@@ -271,7 +271,7 @@ def stream_ingest_report(spark: SparkSession, tables_dir: str, n_bins: int = N_B
     )
 
 
-STREAM_INGEST_REPORT_SQL = "WITH" + _GROUPS_CTE + r""",
+STREAM_INGEST_REPORT_SQL = "WITH" + MARKER_GROUPS_CTE + r""",
 vol AS (
   SELECT stream_id, count(*) AS n_rows, count(DISTINCT seq) AS n_distinct,
          min(ts) AS first_ts, max(ts) AS last_ts
@@ -300,7 +300,7 @@ def feature_table(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) ->
         "frame_id", F.posexplode("intensities").alias("bin", "intensity"))
 
 
-FEATURE_TABLE_SQL = "WITH" + _GROUPS_CTE + r""",
+FEATURE_TABLE_SQL = "WITH" + MARKER_GROUPS_CTE + r""",
 fr AS (
   SELECT g.stream_id || '_freqs_' || CAST(groups.start_seq AS VARCHAR) AS frame_id,
          list(g.intensity ORDER BY g.freq, g.intensity) AS intensities
@@ -319,7 +319,7 @@ def frame_intensity_stats(spark: SparkSession, tables_dir: str, n_bins: int = N_
         "frame_id", "stream_id", "mean", "variance", "sd", "value_range")
 
 
-FRAME_INTENSITY_STATS_SQL = "WITH" + _GROUPS_CTE + r"""
+FRAME_INTENSITY_STATS_SQL = "WITH" + MARKER_GROUPS_CTE + r"""
 SELECT g.stream_id || '_freqs_' || CAST(groups.start_seq AS VARCHAR) AS frame_id, g.stream_id,
        avg(g.intensity) AS mean, var_pop(g.intensity) AS variance, stddev_pop(g.intensity) AS sd,
        max(g.intensity) - min(g.intensity) AS value_range
@@ -336,7 +336,7 @@ def frame_exceedances(spark: SparkSession, tables_dir: str, threshold: float = 3
         "frame_id", t.alias("threshold"), arrays.exceedance_count(F.col("intensities"), t).alias("n_over"))
 
 
-FRAME_EXCEEDANCES_SQL = "WITH" + _GROUPS_CTE + r"""
+FRAME_EXCEEDANCES_SQL = "WITH" + MARKER_GROUPS_CTE + r"""
 SELECT g.stream_id || '_freqs_' || CAST(groups.start_seq AS VARCHAR) AS frame_id,
        3.0::DOUBLE AS threshold, count(*) FILTER (WHERE abs(g.intensity) > 3.0) AS n_over
 FROM g JOIN groups ON g.stream_id = groups.stream_id AND g.grp = groups.grp

@@ -74,7 +74,7 @@ def apply_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path", "clip_id", "category", "labelled_at")
 
 
-_VALID_CTE = rf"""
+VALID_PRESSES_CTE = rf"""
 v AS (
   SELECT clip_id, {_STRIP} AS code, pressed_at FROM annotations
   WHERE {_STRIP} IN ('a', 'g', 'b', 'u')
@@ -90,7 +90,7 @@ lab AS (
   FROM w
 )"""
 
-APPLY_ANNOTATIONS_SQL = "WITH" + _VALID_CTE + r""",
+APPLY_ANNOTATIONS_SQL = "WITH" + VALID_PRESSES_CTE + r""",
 c AS (
   SELECT path, regexp_replace(regexp_extract(path, '[^/]*$'), '\.wav$', '') AS clip_id
   FROM wav_files WHERE NOT starts_with(path, '/corpus/raw/')
@@ -112,7 +112,7 @@ def annotation_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
         "last_pressed_at")
 
 
-ANNOTATION_BACKLOG_SQL = "WITH" + _VALID_CTE + r""",
+ANNOTATION_BACKLOG_SQL = "WITH" + VALID_PRESSES_CTE + r""",
 c AS (
   SELECT path, regexp_replace(regexp_extract(path, '[^/]*$'), '\.wav$', '') AS clip_id
   FROM wav_files
@@ -133,7 +133,7 @@ def annotation_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "clip_id", "codes", "n_valid", "first_at", "last_at", "final_code")
 
 
-ANNOTATION_CONFLICTS_SQL = "WITH" + _VALID_CTE + r"""
+ANNOTATION_CONFLICTS_SQL = "WITH" + VALID_PRESSES_CTE + r"""
 SELECT v.clip_id, list_sort(list_distinct(list(v.code))) AS codes,
        count(DISTINCT (v.code, v.pressed_at)) AS n_valid,
        min(v.pressed_at) AS first_at, max(v.pressed_at) AS last_at, any_value(lab.code) AS final_code

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from hushline.functions import codes, decisions, grammar
 from hushline.operators import models as m
+from hushline.plans import capture, corpus
 from hushline.plans import models as pm
 from hushline.sources.tables import SPECTRUM_LINES_SCHEMA, stream_parquet, stream_table
 from hushline.streaming import framer
@@ -418,3 +419,52 @@ def start_live_decisions(spark: SparkSession, source: str, out: LiveTables, mode
     writer = live_writer(framed_stream(lines, n_bins, hold_back_seconds), out, model)
     return (writer.option("checkpointLocation", out.checkpoint("live"))
             .trigger(processingTime=trigger).start())
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the final result over a whole table read as a stream.
+
+STREAM_LINES_SQL = "SELECT DISTINCT stream_id, seq, ts, line FROM spectrum_lines"
+
+STREAM_FRAMES_SQL = capture.FRAME_BY_MARKER_SQL
+
+_WINDOW_START = "make_timestamp(CAST(floor(epoch_us({ts}) / 4000000) AS BIGINT) * 4000000)"
+
+WINDOW_FRAME_COUNTS_SQL = "WITH" + capture.MARKER_GROUPS_CTE + rf""",
+w AS (SELECT stream_id, {_WINDOW_START.format(ts="closing_ts")} AS ws
+      FROM groups WHERE closed AND n = 2048),
+span AS (SELECT stream_id, min(ws) AS lo, max(ws) AS hi FROM w GROUP BY 1),
+grid AS (SELECT stream_id, unnest(generate_series(lo, hi, INTERVAL 4 SECOND)) AS window_start FROM span)
+SELECT grid.stream_id, grid.window_start, grid.window_start + INTERVAL 4 SECOND AS window_end,
+       count(w.ws) AS n_frames
+FROM grid LEFT JOIN w ON w.stream_id = grid.stream_id AND w.ws = grid.window_start
+GROUP BY ALL
+"""
+
+_STRICT_WINDOWED_CTE = rf"""
+d AS (SELECT DISTINCT stream_id, seq, ts, line FROM spectrum_lines),
+r AS (
+  SELECT stream_id, {_WINDOW_START.format(ts="ts")} AS window_start,
+         CAST(regexp_extract(line, '\A(\d+\.\d+)  (\d+\.\d+)\z', 1) AS DOUBLE) AS freq,
+         CAST(regexp_extract(line, '\A(\d+\.\d+)  (\d+\.\d+)\z', 2) AS DOUBLE) AS intensity
+  FROM d WHERE regexp_matches(line, '\A(\d+\.\d+)  (\d+\.\d+)\z')
+),
+tot AS (
+  SELECT stream_id, window_start, window_start + INTERVAL 4 SECOND AS window_end, freq,
+         sum(intensity) AS total, count(*) AS n
+  FROM r GROUP BY stream_id, window_start, freq
+)"""
+
+STREAM_FREQUENCY_TOTALS_SQL = "WITH" + _STRICT_WINDOWED_CTE + """
+SELECT stream_id, window_start, window_end, freq, total, n FROM tot
+"""
+
+STREAM_MEAN_SPECTRUM_SQL = "WITH" + _STRICT_WINDOWED_CTE + """
+SELECT stream_id, window_start, window_end, count(*) AS n_freqs, sum(n) AS n_readings,
+       list(freq ORDER BY freq) AS freqs, list(total / n ORDER BY freq) AS means
+FROM tot GROUP BY stream_id, window_start, window_end
+"""
+
+ANNOTATION_MERGE_SQL = "WITH" + corpus.VALID_PRESSES_CTE + """
+SELECT clip_id, category, labelled_at, n_valid FROM lab
+"""

@@ -165,6 +165,8 @@ def make_framer(n_bins: int, hold_back_us: int = 0):
             st.pend = (seq[~ready], ts[~ready], freq[~ready], inten[~ready])
             state.update(st.as_row())
         if out:
-            yield pd.DataFrame(out, columns=_COLUMNS)
+            # Nullable integers: a null in a seq column must not turn it into float64.
+            yield pd.DataFrame(out, columns=_COLUMNS).astype(
+                {"start_seq": "Int64", "end_seq": "Int64", "n": "Int64"})
 
     return step

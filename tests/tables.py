@@ -38,11 +38,19 @@ def write_table(tables_dir: str, name: str, rows: list[tuple], parts: int = 1) -
         os.makedirs(path, exist_ok=True)
         bounds = np.linspace(0, len(table), parts + 1).astype(int)
         for i in range(parts):
-            pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]),
-                           os.path.join(path, f"part-{i:05d}.parquet"))
+            part = os.path.join(path, f"part-{i:05d}.parquet")
+            pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), part)
+            _arrive(part, i)
     return path
 
 
+def _arrive(path: str, index: int) -> None:
+    """Give the file a modification time that orders it as the ``index``-th arrival: file
+    sources take new files oldest first."""
+    stamp = 1_700_000_000 + 10 * index
+    os.utime(path, (stamp, stamp))
+
+
 def wav_bytes(samples: np.ndarray, rate: int) -> bytes:
     """A 16-bit PCM WAV file; ``samples`` is (frames,) or (frames, channels)."""
     x = np.asarray(samples, dtype="<i2")
@@ -65,4 +73,5 @@ def append_part(tables_dir: str, name: str, rows: list[tuple], index: int) -> st
     os.makedirs(folder, exist_ok=True)
     path = os.path.join(folder, f"part-{index:05d}.parquet")
     pq.write_table(table, path)
+    _arrive(path, index)
     return path
