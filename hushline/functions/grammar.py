@@ -37,11 +37,16 @@ TRIM_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _pair(line: Column, pattern: str) -> Column:
-    """struct(freq, intensity) of the first match of ``pattern``, or null."""
+    """struct(freq, intensity) of the first match of ``pattern``, or null.
+
+    Group 1 is never empty in a match, so one extraction both tests and captures it; the
+    second runs only on matching lines.
+    """
+    first = F.regexp_extract(line, pattern, 1)
     return F.when(
-        line.rlike(pattern),
+        first != "",
         F.struct(
-            F.regexp_extract(line, pattern, 1).cast("double").alias("freq"),
+            first.cast("double").alias("freq"),
             F.regexp_extract(line, pattern, 2).cast("double").alias("intensity"),
         ),
     )
@@ -63,10 +68,11 @@ def lenient_reading(line: Column) -> Column:
 
 def keyed_reading(line: Column) -> Column:
     """struct(freq, intensity, sample_id) of a ``NUM  NUM  ...freqs...`` line, else null."""
+    first = F.regexp_extract(line, KEYED_PATTERN, 1)
     return F.when(
-        line.rlike(KEYED_PATTERN),
+        first != "",
         F.struct(
-            F.regexp_extract(line, KEYED_PATTERN, 1).cast("double").alias("freq"),
+            first.cast("double").alias("freq"),
             F.regexp_extract(line, KEYED_PATTERN, 2).cast("double").alias("intensity"),
             F.regexp_extract(line, KEYED_PATTERN, 3).alias("sample_id"),
         ),

@@ -9,19 +9,21 @@ an open tail.
 
 Distributed plan. The obvious plan, a running window over ``Window.partitionBy(stream_id)``,
 sorts a whole stream in one task, and one busy stream may hold a large share of all rows. Here
-``seq`` is cut into fixed-width buckets instead:
+``seq`` is cut into fixed-width buckets instead, and readings move through the network once:
 
-1. rows are hash-partitioned by ``(stream_id, bucket)`` (one shuffle); within each bucket a
-   running max finds the last marker before every row;
+1. readings are hash-partitioned by ``(stream_id, bucket)``. In that one shuffle, redelivered
+   copies are dropped and a running max finds the last marker before every reading;
 2. a one-row-per-bucket summary carries the last marker of earlier buckets forward (a running
-   max over a table that is ``bucket_width`` times smaller than the input);
-3. the carried value fills rows whose bucket had no earlier marker (joins on the bucket key,
-   so only the small side moves).
-
-Every reading then knows its group (the seq of its opening marker); group sizes come from a
-partial aggregate, and only groups of exactly ``n_bins`` readings are ever collected into
-arrays, so no task holds more than one frame per group however long a stream runs without
-markers.
+   max over a table ``bucket_width`` times smaller than the input, joined back by bucket);
+3. still inside the bucket partitions, readings are aggregated into *partial groups*: the part
+   of one group that falls in one bucket (bounded by the bucket width), with its size, seq
+   range, sorted readings and moments;
+4. only partial groups are shuffled by group. A group spanning buckets is merged from its
+   parts; group sizes are summed with a window first, so readings are concatenated only for
+   groups of exactly ``n_bins`` and a stream that runs long without markers is only counted.
+
+Frame statistics (mean, population variance, range) are merged from the parts' moments in the
+same aggregation, so later per-element work such as z-scores reads them as plain columns.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 N_BINS = 2048
-# Width of a seq bucket: bounds the rows sorted together in one window partition.
+# Width of a seq bucket: bounds the rows sorted together in one window partition and the
+# readings held by one partial group.
 BUCKET_WIDTH = 1 << 18
 # Group key of the readings before a stream's first marker. No marker can carry it: a marker
 # at this seq would have no readings before it.
@@ -38,17 +41,19 @@ BEFORE_FIRST_MARKER = -(1 << 63)
 
 
 def marker_groups(readings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
-    """Tag readings with their marker group.
+    """Tag readings with their marker group, partitioned by ``(stream_id, _bucket)``.
 
-    Input: ``stream_id, seq, ts, freq, intensity`` with one row per ``(stream_id, seq)``.
-    Output adds ``is_marker``, ``group_seq`` (seq of the opening marker, or
-    ``BEFORE_FIRST_MARKER``) and, on markers, ``closes_seq``: the group the marker closes.
+    Input: ``stream_id, seq, ts, freq, intensity``; rows repeating ``(stream_id, seq)`` are
+    copies and count once. Output adds ``_bucket``, ``is_marker``, ``group_seq`` (seq of the
+    opening marker, or ``BEFORE_FIRST_MARKER``) and, on markers, ``closes_seq``: the group the
+    marker closes.
     """
     marker_seq = F.when(F.col("is_marker"), F.col("seq"))
     base = (
-        readings.withColumn("is_marker", F.col("freq") == 0.0)
-        .withColumn("_bucket", F.expr(f"seq div {int(bucket_width)}"))
+        readings.withColumn("_bucket", F.expr(f"seq div {int(bucket_width)}"))
         .repartition("stream_id", "_bucket")
+        .dropDuplicates(["stream_id", "_bucket", "seq"])
+        .withColumn("is_marker", F.col("freq") == 0.0)
     )
     earlier_in_bucket = Window.partitionBy("stream_id", "_bucket").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -65,22 +70,41 @@ def marker_groups(readings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> Data
         local.join(carried, ["stream_id", "_bucket"], "left")
         .withColumn("group_seq", F.when(F.col("is_marker"), F.col("seq")).otherwise(previous))
         .withColumn("closes_seq", F.when(F.col("is_marker"), previous))
-        .drop("_bucket", "_prev_local", "_carried")
+        .drop("_prev_local", "_carried")
     )
 
 
-def group_table(grouped: DataFrame) -> DataFrame:
-    """One row per non-empty group: size, seq range, and the closing marker's ts if closed.
+def partial_groups(grouped: DataFrame) -> DataFrame:
+    """The part of every group inside each bucket, aggregated where the rows already are.
 
-    Columns: ``stream_id, group_seq, n, start_seq, end_seq, closed, closing_ts``.
+    Columns: ``stream_id, group_seq, n, start_seq, end_seq, closes_seq, marker_ts,
+    readings`` (struct(freq, intensity) sorted), ``mean, m2, lo, hi`` (moments of intensity).
+    A group has one marker (its opener), so ``closes_seq``/``marker_ts`` describe it when the
+    part holds the opener.
     """
-    sizes = grouped.groupBy("stream_id", "group_seq").agg(
+    return grouped.groupBy("stream_id", "_bucket", "group_seq").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("seq").alias("start_seq"),
         F.max("seq").alias("end_seq"),
-    )
-    closers = grouped.where("is_marker").select(
-        "stream_id", F.col("closes_seq").alias("group_seq"), F.col("ts").alias("closing_ts"),
+        F.max("closes_seq").alias("closes_seq"),
+        F.max(F.when(F.col("is_marker"), F.col("ts"))).alias("marker_ts"),
+        F.sort_array(F.collect_list(F.struct("freq", "intensity"))).alias("readings"),
+        F.avg("intensity").alias("mean"),
+        (F.var_pop("intensity") * F.count(F.lit(1))).alias("m2"),
+        F.min("intensity").alias("lo"),
+        F.max("intensity").alias("hi"),
+    ).drop("_bucket")
+
+
+def group_table(parts: DataFrame) -> DataFrame:
+    """One row per non-empty group: size, seq range, and the closing marker's ts if closed.
+
+    Columns: ``stream_id, group_seq, n, start_seq, end_seq, closed, closing_ts``.
+    """
+    sizes = parts.groupBy("stream_id", "group_seq").agg(
+        F.sum("n").alias("n"), F.min("start_seq").alias("start_seq"), F.max("end_seq").alias("end_seq"))
+    closers = parts.where(F.col("marker_ts").isNotNull()).select(
+        "stream_id", F.col("closes_seq").alias("group_seq"), F.col("marker_ts").alias("closing_ts"),
         F.lit(True).alias("closed"))
     return (
         sizes.join(closers, ["stream_id", "group_seq"], "left")
@@ -88,29 +112,52 @@ def group_table(grouped: DataFrame) -> DataFrame:
     )
 
 
-def frames_from_groups(grouped: DataFrame, groups: DataFrame, n_bins: int = N_BINS) -> DataFrame:
+def frames_from_groups(parts: DataFrame, groups: DataFrame, n_bins: int = N_BINS) -> DataFrame:
     """Frames: closed groups of exactly ``n_bins`` readings, as intensity vectors.
 
     Intensities are ordered by ascending frequency, equal frequencies by ascending intensity.
-    Columns: ``frame_id, stream_id, start_seq, end_seq, ts, intensities``.
+    Columns: ``frame_id, stream_id, start_seq, end_seq, ts, intensities, mean, variance,
+    value_range`` (population moments of the intensities).
     """
     complete = groups.where(F.col("closed") & (F.col("n") == n_bins)).select(
         "stream_id", "group_seq", "start_seq", "end_seq", "closing_ts")
-    members = grouped.join(complete.select("stream_id", "group_seq"),
-                           ["stream_id", "group_seq"], "left_semi")
-    vectors = members.groupBy("stream_id", "group_seq").agg(
-        F.sort_array(F.collect_list(F.struct("freq", "intensity"))).alias("_readings"))
+    by_group = Window.partitionBy("stream_id", "group_seq")
+    sized = (parts.withColumn("_total", F.sum("n").over(by_group))
+             .where(F.col("_total") == n_bins).drop("_total"))
+    merged = sized.groupBy("stream_id", "group_seq").agg(
+        F.sort_array(F.flatten(F.collect_list("readings"))).alias("_readings"),
+        F.collect_list(F.struct("n", "mean", "m2")).alias("_moments"),
+        (F.max("hi") - F.min("lo")).alias("value_range"),
+    )
+    moments = F.aggregate(
+        "_moments",
+        F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2")),
+        _merge_moments)
+    merged = merged.withColumn("_m", moments).withColumn("mean", F.col("_m.mean")).withColumn(
+        "variance", F.col("_m.m2") / F.col("_m.n"))
     return (
-        vectors.join(complete, ["stream_id", "group_seq"])
+        merged.join(complete, ["stream_id", "group_seq"])
         .select(
             F.concat(F.col("stream_id"), F.lit("_freqs_"), F.col("start_seq").cast("string")).alias("frame_id"),
             "stream_id", "start_seq", "end_seq",
             F.col("closing_ts").alias("ts"),
             F.transform("_readings", lambda r: r["intensity"]).alias("intensities"),
+            "mean", "variance", "value_range",
         )
     )
 
 
+def _merge_moments(acc, part):
+    """Pairwise merge of (count, mean, sum of squared deviations): exact for constant parts."""
+    n = acc["n"] + part["n"]
+    delta = part["mean"] - acc["mean"]
+    return F.struct(
+        n.alias("n"),
+        (acc["mean"] + delta * (part["n"] / n)).alias("mean"),
+        (acc["m2"] + part["m2"] + delta * delta * acc["n"] * (part["n"] / n)).alias("m2"),
+    )
+
+
 def rejects_from_groups(groups: DataFrame, n_bins: int = N_BINS) -> DataFrame:
     """Groups that are not frames: closed groups of another size (reason ``size``) and each
     stream's group after its last marker (reason ``open_tail``)."""
@@ -121,12 +168,19 @@ def rejects_from_groups(groups: DataFrame, n_bins: int = N_BINS) -> DataFrame:
     )
 
 
+def frame_parts(readings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """``(partial groups, group table)`` of readings (copies allowed)."""
+    parts = partial_groups(marker_groups(readings, bucket_width))
+    return parts, group_table(parts)
+
+
 def frames_by_marker(readings: DataFrame, n_bins: int = N_BINS,
                      bucket_width: int = BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
-    """``(frames, rejects)`` of de-duplicated readings."""
-    grouped = marker_groups(readings, bucket_width)
-    groups = group_table(grouped)
-    return frames_from_groups(grouped, groups, n_bins), rejects_from_groups(groups, n_bins)
+    """``(frames, rejects)`` of readings; frames carry only the frame columns."""
+    parts, groups = frame_parts(readings, bucket_width)
+    frames = frames_from_groups(parts, groups, n_bins).select(
+        "frame_id", "stream_id", "start_seq", "end_seq", "ts", "intensities")
+    return frames, rejects_from_groups(groups, n_bins)
 
 
 def chunk_suffix(chunk) -> F.Column:

@@ -17,15 +17,26 @@ from hushline.sources.tables import read_table
 N_BINS = framing.N_BINS
 
 
+def capture_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "spectrum_lines")
+
+
 def distinct_capture_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return readings.distinct_lines(read_table(spark, tables_dir, "spectrum_lines"))
+    return readings.distinct_lines(capture_lines(spark, tables_dir))
+
+
+def _once(parsed: DataFrame) -> DataFrame:
+    """Keep one parsed row per ``(stream_id, seq)``. Copies are identical, so parsing before
+    de-duplicating gives the same rows while junk never reaches the shuffle and the shuffled
+    columns are fixed-width."""
+    return readings.distinct_lines(parsed)
 
 
 # ----------------------------------------------------------------------------- parsing
 
 def ingest_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings of capture lines that are exactly ``NUM  NUM``."""
-    return readings.strict_readings(distinct_capture_lines(spark, tables_dir))
+    return _once(readings.strict_readings(capture_lines(spark, tables_dir)))
 
 
 INGEST_STRICT_SQL = r"""
@@ -39,7 +50,7 @@ FROM d WHERE regexp_matches(line, '\A(\d+\.\d+)  (\d+\.\d+)\z')
 
 def ingest_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings from the leftmost ``NUM  NUM`` of each capture line."""
-    return readings.lenient_readings(distinct_capture_lines(spark, tables_dir))
+    return _once(readings.lenient_readings(capture_lines(spark, tables_dir)))
 
 
 INGEST_LENIENT_SQL = r"""
@@ -51,20 +62,15 @@ FROM d WHERE regexp_matches(line, '(\d+\.\d+)  (\d+\.\d+)')
 """
 
 
-def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split-grammar rows of capture lines, with the line kept for the reject table."""
-    return readings.split_readings(distinct_capture_lines(spark, tables_dir))
-
-
 def ingest_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-field capture lines as signed/exponent numbers; non-numeric pairs are ``reject``."""
-    return split_rows(spark, tables_dir).drop("line")
+    return _once(readings.split_readings(capture_lines(spark, tables_dir)).drop("line"))
 
 
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reject table of the split grammar: ``stream_id, seq, line``."""
-    return split_rows(spark, tables_dir).where(F.col("status") == "reject").select(
-        "stream_id", "seq", "line")
+    rows = readings.split_readings(capture_lines(spark, tables_dir))
+    return _once(rows.where(F.col("status") == "reject").select("stream_id", "seq", "line"))
 
 
 # DuckDB: tokens of the two-space split, then the same shape and number rules.
@@ -100,17 +106,26 @@ def line_grammar_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = grammar.split_reading(line)
     lenient = line.rlike(grammar.LENIENT_PATTERN)
 
-    def count_if(cond):
-        return F.count_if(cond).cast("long")
+    flags = capture_lines(spark, tables_dir).select(
+        "stream_id", "seq",
+        line.rlike(grammar.STRICT_PATTERN).alias("strict"),
+        lenient.alias("lenient"),
+        F.coalesce(split["status"] == "ok", F.lit(False)).alias("split_ok"),
+        F.coalesce(split["status"] == "reject", F.lit(False)).alias("split_reject"),
+        line.rlike(grammar.KEYED_PATTERN).alias("keyed"),
+    )
+
+    def count_if(name):
+        return F.count_if(name).cast("long")
 
-    return distinct_capture_lines(spark, tables_dir).groupBy("stream_id").agg(
+    return _once(flags).groupBy("stream_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        count_if(line.rlike(grammar.STRICT_PATTERN)).alias("n_strict"),
-        count_if(lenient).alias("n_lenient"),
-        count_if(F.coalesce(split["status"] == "ok", F.lit(False))).alias("n_split"),
-        count_if(F.coalesce(split["status"] == "reject", F.lit(False))).alias("n_split_rejects"),
-        count_if(~lenient).alias("n_unparsed"),
-        count_if(line.rlike(grammar.KEYED_PATTERN)).alias("n_keyed"),
+        count_if("strict").alias("n_strict"),
+        count_if("lenient").alias("n_lenient"),
+        count_if("split_ok").alias("n_split"),
+        count_if("split_reject").alias("n_split_rejects"),
+        count_if(~F.col("lenient")).alias("n_unparsed"),
+        count_if("keyed").alias("n_keyed"),
     )
 
 
@@ -171,16 +186,23 @@ FROM tot
 
 def capture_groups(spark: SparkSession, tables_dir: str,
                    bucket_width: int = framing.BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
-    """``(grouped readings, group table)`` of the lenient readings of every stream."""
-    grouped = framing.marker_groups(ingest_lenient(spark, tables_dir), bucket_width)
-    return grouped, framing.group_table(grouped)
+    """``(partial groups, group table)`` of the lenient readings of every stream; copies are
+    dropped inside the framing shuffle."""
+    return framing.frame_parts(readings.lenient_readings(capture_lines(spark, tables_dir)), bucket_width)
+
+
+def frames_with_moments(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
+                        bucket_width: int = framing.BUCKET_WIDTH) -> DataFrame:
+    """Frames plus the mean, population variance and range of their intensities."""
+    parts, groups = capture_groups(spark, tables_dir, bucket_width)
+    return framing.frames_from_groups(parts, groups, n_bins)
 
 
 def frame_by_marker(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
                     bucket_width: int = framing.BUCKET_WIDTH) -> DataFrame:
     """Complete frames of every stream, cut at 0 Hz markers, as intensity vectors."""
-    grouped, groups = capture_groups(spark, tables_dir, bucket_width)
-    return framing.frames_from_groups(grouped, groups, n_bins)
+    return frames_with_moments(spark, tables_dir, n_bins, bucket_width).select(
+        "frame_id", "stream_id", "start_seq", "end_seq", "ts", "intensities")
 
 
 def frame_rejects(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
@@ -248,10 +270,10 @@ def stream_ingest_report(spark: SparkSession, tables_dir: str, n_bins: int = N_B
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    grouped, groups = capture_groups(spark, tables_dir, bucket_width)
-    read_counts = grouped.groupBy("stream_id").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.count_if("is_marker").cast("long").alias("n_markers"),
+    parts, groups = capture_groups(spark, tables_dir, bucket_width)
+    read_counts = parts.groupBy("stream_id").agg(
+        F.sum("n").alias("n_readings"),
+        F.count_if(F.col("marker_ts").isNotNull()).cast("long").alias("n_markers"),
     )
     outcome = groups.groupBy("stream_id").agg(
         F.count_if(F.col("closed") & (F.col("n") == n_bins)).cast("long").alias("n_frames"),
@@ -313,10 +335,14 @@ FROM fr, range(1, 2049) r(i)
 
 
 def frame_intensity_stats(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
-    """Per frame: mean, population variance, deviation and range of its intensities."""
-    frames = frame_by_marker(spark, tables_dir, n_bins).select("frame_id", "stream_id", "intensities")
-    return arrays.with_array_stats(frames, "intensities").select(
-        "frame_id", "stream_id", "mean", "variance", "sd", "value_range")
+    """Per frame: mean, population variance, deviation and range of its intensities.
+
+    The moments are merged from per-bucket partial moments during frame assembly, so the
+    intensities are not scanned again.
+    """
+    frames = frames_with_moments(spark, tables_dir, n_bins)
+    return frames.select("frame_id", "stream_id", "mean", "variance",
+                         F.sqrt("variance").alias("sd"), "value_range")
 
 
 FRAME_INTENSITY_STATS_SQL = "WITH" + MARKER_GROUPS_CTE + r"""
@@ -346,7 +372,7 @@ WHERE groups.closed AND groups.n = 2048 GROUP BY ALL
 
 def frame_zscores(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
     """Per frame: z-scores of its intensities within the frame, bin order kept."""
-    frames = frame_by_marker(spark, tables_dir, n_bins).select("frame_id", "intensities")
-    stats = arrays.with_array_stats(frames, "intensities")
-    return stats.select(
-        "frame_id", arrays.zscores(F.col("intensities"), F.col("mean"), F.col("sd")).alias("zscores"))
+    frames = frames_with_moments(spark, tables_dir, n_bins)
+    sd = F.sqrt("variance")
+    return frames.select(
+        "frame_id", arrays.zscores(F.col("intensities"), F.col("mean"), sd).alias("zscores"))

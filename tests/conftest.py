@@ -83,10 +83,22 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
+def _rounded(value):
+    if isinstance(value, float):
+        return float(f"{value:.6g}")
+    if isinstance(value, tuple):
+        return tuple(_rounded(v) for v in value)
+    return value
+
+
+def _sort_key(row, key_len: int) -> str:
+    return repr(tuple(_rounded(v) for v in row[:key_len]))
+
+
 def rows_match(got, expected, key_len: int, rel: float = 1e-9) -> tuple[bool, str]:
     """Compare two row lists as bags, sorting by the first ``key_len`` fields."""
-    got = sorted((tuple(_plain(v) for v in r) for r in got), key=lambda r: repr(r[:key_len]))
-    expected = sorted((tuple(_plain(v) for v in r) for r in expected), key=lambda r: repr(r[:key_len]))
+    got = sorted((tuple(_plain(v) for v in r) for r in got), key=lambda r: _sort_key(r, key_len))
+    expected = sorted((tuple(_plain(v) for v in r) for r in expected), key=lambda r: _sort_key(r, key_len))
     if len(got) != len(expected):
         return False, f"row counts differ: {len(got)} vs {len(expected)}"
     for g, e in zip(got, expected):
