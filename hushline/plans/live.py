@@ -468,3 +468,11 @@ FROM tot GROUP BY stream_id, window_start, window_end
 ANNOTATION_MERGE_SQL = "WITH" + corpus.VALID_PRESSES_CTE + """
 SELECT clip_id, category, labelled_at, n_valid FROM lab
 """
+
+
+def stream_late_readings(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
+                         hold_back_seconds: float = 0.0, out: LiveTables | None = None) -> DataFrame:
+    """Per live stream, readings that arrived with a seq not above the last consumed one."""
+    out = out or fresh_tables(spark, "late_readings")
+    run_live(spark, tables_dir, out, None, n_bins, hold_back_seconds)
+    return late_readings(spark, out)
