@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N_BINS = 2048
@@ -23,17 +23,16 @@ def sorted_intensities(freq: str = "freq", intensity: str = "intensity") -> Colu
                        lambda r: r[intensity])
 
 
-def exact_size_rows(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    """Rows of the groups that hold exactly ``n`` rows.
+def exact_size_members(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """Rows of the groups that hold exactly ``n`` rows, for skewed keys.
 
-    The group size is a window count over the key, so a larger group is only counted (its
-    rows spill if they must) and never gathered into one array.
+    Sizes come from a partial aggregate (one row per key and task crosses the network); only
+    rows of exact-size groups pass a semi join, so a key holding a large share of the rows is
+    counted and dropped, never buffered in one task (adaptive execution also splits a skewed
+    join partition).
     """
-    return (
-        df.withColumn("_group_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-        .where(F.col("_group_n") == n)
-        .drop("_group_n")
-    )
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_group_n")).where(F.col("_group_n") == n)
+    return df.join(sizes.select(*keys), list(keys), "left_semi")
 
 
 def split_bucket(key: Column, seed: int = SPLIT_SEED) -> Column:

@@ -57,16 +57,15 @@ WHERE regexp_matches(line, '\A(\d+\.\d+)  (\d+\.\d+)  ([^\n\r\x{85}\x{2028}\x{20
 
 
 def _distinct_keyed(lines: DataFrame, extra_keys: list[str]) -> DataFrame:
-    """Keyed readings, one per ``(file_name, line_no, line)``, hash-partitioned by sample.
+    """Keyed readings, one per ``(file_name, line_no, line)``.
 
-    Parsing first drops junk lines before the shuffle; since the sample tag is part of the
-    line, partitioning by it also clusters every set of copies, so de-duplication, sizing and
-    collecting share one shuffle.
+    Parsing first drops junk lines before the shuffle. Copies are removed on the full copy
+    key, which hashes evenly even when one sample tag holds a large share of the lines.
     """
     keyed = readings.keyed_readings(
         lines.select(*extra_keys, paths.file_name(F.col("path")).alias("file_name"), "line_no",
                      "line", F.col("line").alias("_line")))
-    return keyed.repartition("sample_id").dropDuplicates(
+    return keyed.dropDuplicates(
         [*extra_keys, "sample_id", "file_name", "line_no", "_line"]).drop("_line")
 
 
@@ -138,7 +137,7 @@ def training_examples(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS
     collected.
     """
     keyed = _distinct_keyed(labelled_lines(spark, tables_dir), ["category"])
-    sized = ex.exact_size_rows(keyed, ["sample_id"], n_bins)
+    sized = ex.exact_size_members(keyed, ["sample_id"], n_bins)
     return sized.groupBy("sample_id").agg(
         F.max(label_of(F.col("category"))).alias("label"),
         ex.sorted_intensities().alias("intensities"),

@@ -151,3 +151,30 @@ def test_frames_equal_batch_on_odd_tables(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     ok, why = rows_match(live.stream_frames(spark, odd).collect(), capture.frame_by_marker(spark, odd).collect(), 1)
     assert ok, why
+
+
+def test_running_live_query_votes_as_files_arrive(spark):
+    from hushline.operators import models as m
+    from hushline.plans import models as pm
+    d = new_tables_dir()
+    # Invented 3-bin training text: ads are loud in the last bin.
+    train = [(f"/corpus/supervised_samples/{c}/freqs/{c}{k}_freqs-labeled.txt", 3 * j + b + 1,
+              f"{b:.6f}  {(5.0 if c == 'ad' and b == 2 else 1.0) + 0.01 * ((k * 7 + j * 3 + b) % 5):.6f}  {c}{k}_freqs{j}")
+             for c in ("ad", "game") for k in range(4) for j in range(10) for b in range(3)]
+    write_table(d, "tagged_lines", train)
+    pm.train_ad_model(spark, d, n_bins=3)
+    model_path = m.latest_model_path(spark, pm.source_workspace(spark, d).models, "logistic")
+    rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(20)})
+    append_part(d, "spectrum_lines", rows[:10], 0)
+    out = live.fresh_tables(spark, "running")
+    query = live.start_live_decisions(spark, f"{d}/spectrum_lines.parquet", out, model_path,
+                                      n_bins=3, trigger="1 second")
+    try:
+        query.processAllAvailable()
+        append_part(d, "spectrum_lines", rows[10:], 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    decisions = live.mute_decisions(out.votes.read(spark)).collect()
+    assert sum(r.n_frames for r in decisions) == 6
+    assert {r.action for r in decisions} <= {"mute", "unmute"}
