@@ -41,6 +41,7 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("params", T.ArrayType(T.StructType([
         T.StructField("name", T.StringType()), T.StructField("value", T.StringType())]))),
     T.StructField("model_path", T.StringType()),
+    T.StructField("extra_metrics", T.MapType(T.StringType(), T.DoubleType())),
 ])
 
 
@@ -142,7 +143,8 @@ def append_metrics(spark: SparkSession, metrics_dir: str, rows: Iterable[dict])
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     records = [
         (r["run_id"], now, r["model"], int(r["n_train"]), r["metric"],
-         r.get("train_value"), r.get("validation_value"), r.get("params", []), r.get("model_path"))
+         r.get("train_value"), r.get("validation_value"), r.get("params", []), r.get("model_path"),
+         r.get("extra_metrics"))
         for r in rows
     ]
     if records:

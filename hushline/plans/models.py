@@ -283,11 +283,9 @@ def model_comparison(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS)
             results = list(pool.map(one, candidates.items()))
         _log(spark, p, [
             {"run_id": p.run_id, "model": name, "n_train": p.n_train, "metric": "areaUnderROC",
-             "validation_value": auc, "params": m.sorted_params(params), "model_path": path}
-            for name, auc, _, params, path in results] + [
-            {"run_id": p.run_id, "model": name, "n_train": p.n_train, "metric": "f1",
-             "validation_value": f1, "params": m.sorted_params(params), "model_path": path}
-            for name, _, f1, params, path in results])
+             "validation_value": auc, "params": m.sorted_params(params), "model_path": path,
+             "extra_metrics": {"validation_f1": f1}}
+            for name, auc, f1, params, path in results])
         return spark.createDataFrame(
             [(name, p.n_train, p.n_validation, auc, f1) for name, auc, f1, _, _ in results],
             "model string, n_train bigint, n_validation bigint, validation_auc double, "

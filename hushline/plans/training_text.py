@@ -16,7 +16,7 @@ from hushline.operators import readings
 from hushline.operators.framing import chunk_suffix
 from hushline.operators.ordering import ordered_positions
 from hushline.sources.tables import read_table
-from hushline.sources.text import line_table
+from hushline.sources.text import line_table, write_line_table
 
 N_BINS = ex.N_BINS
 # Classes used for training and their labels: ads are the positive class.
@@ -282,3 +282,9 @@ def write_compact_training_text(compacted: DataFrame, location: str) -> None:
      .sortWithinPartitions("category", "position")
      .select("category", "line")
      .write.mode("overwrite").partitionBy("category").text(location))
+
+
+def store_line_table(spark: SparkSession, tables_dir: str, location: str) -> None:
+    """Store the line table as Parquet partitioned by class folder, so jobs that read one
+    class prune the others at the scan."""
+    write_line_table(scan_lines(spark, tables_dir), location)

@@ -96,3 +96,11 @@ def test_text_files_keep_line_order(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.line for r in lines] == content and [r.line_no for r in lines] == list(range(1, 5001))
+
+
+def test_line_table_is_stored_by_class(spark, odd_text, tmp_path):
+    tt.store_line_table(spark, odd_text, str(tmp_path / "lines"))
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    assert stored.where("category = 'ad'").count() == 18
+    assert sorted(p for p in os.listdir(tmp_path / "lines") if p.startswith("category=")) == [
+        "category=__HIVE_DEFAULT_PARTITION__", "category=ad", "category=game"]
