@@ -127,14 +127,19 @@ def frames_from_groups(parts: DataFrame, groups: DataFrame, n_bins: int = N_BINS
     merged = sized.groupBy("stream_id", "group_seq").agg(
         F.sort_array(F.flatten(F.collect_list("readings"))).alias("_readings"),
         F.collect_list(F.struct("n", "mean", "m2")).alias("_moments"),
+        F.min("lo").alias("_lo"),
         (F.max("hi") - F.min("lo")).alias("value_range"),
     )
     moments = F.aggregate(
         "_moments",
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2")),
         _merge_moments)
-    merged = merged.withColumn("_m", moments).withColumn("mean", F.col("_m.mean")).withColumn(
-        "variance", F.col("_m.m2") / F.col("_m.n"))
+    # A constant frame (range 0) has exactly its value as mean and 0 variance, whatever
+    # rounding the part means carry.
+    constant = F.col("value_range") == 0.0
+    merged = (merged.withColumn("_m", moments)
+              .withColumn("mean", F.when(constant, F.col("_lo")).otherwise(F.col("_m.mean")))
+              .withColumn("variance", F.when(constant, F.lit(0.0)).otherwise(F.col("_m.m2") / F.col("_m.n"))))
     return (
         merged.join(complete, ["stream_id", "group_seq"])
         .select(
