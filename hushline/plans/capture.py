@@ -187,8 +187,16 @@ FROM tot
 def capture_groups(spark: SparkSession, tables_dir: str,
                    bucket_width: int = framing.BUCKET_WIDTH) -> tuple[DataFrame, DataFrame]:
     """``(partial groups, group table)`` of the lenient readings of every stream; copies are
-    dropped inside the framing shuffle."""
-    return framing.frame_parts(readings.lenient_readings(capture_lines(spark, tables_dir)), bucket_width)
+    dropped inside the framing shuffle.
+
+    Frames, group sizes and closing markers all read the partial groups, and Catalyst prunes
+    each reader's columns differently, so without materialising them the scan, parse and
+    reading shuffle would run once per reader. They are written once with a reliable
+    checkpoint in the shared folder, which also cuts the lineage a lost executor would replay.
+    """
+    parts = framing.partial_groups(framing.marker_groups(
+        readings.lenient_readings(capture_lines(spark, tables_dir)), bucket_width)).checkpoint()
+    return parts, framing.group_table(parts)
 
 
 def frames_with_moments(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
