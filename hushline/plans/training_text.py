@@ -136,7 +136,8 @@ def training_examples(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS
     Samples with any other number of readings than ``n_bins`` are dropped without being
     collected.
     """
-    keyed = _distinct_keyed(labelled_lines(spark, tables_dir), ["category"])
+    # Sizes and members both read the keyed readings; materialise them once.
+    keyed = _distinct_keyed(labelled_lines(spark, tables_dir), ["category"]).checkpoint()
     sized = ex.exact_size_members(keyed, ["sample_id"], n_bins)
     return sized.groupBy("sample_id").agg(
         F.max(label_of(F.col("category"))).alias("label"),
