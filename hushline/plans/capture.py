@@ -401,3 +401,22 @@ def write_frames(spark: SparkSession, tables_dir: str, location: str, n_bins: in
         "frame_id", "stream_id", "start_seq", "end_seq", "ts", "intensities",
     ).write.mode("overwrite").parquet(f"{location}/frames")
     framing.rejects_from_groups(groups, n_bins).write.mode("overwrite").parquet(f"{location}/frame_rejects")
+
+
+FRAME_ZSCORES_SQL = "WITH" + MARKER_GROUPS_CTE + r""",
+fg AS (
+  SELECT g.stream_id, g.grp, g.freq, g.intensity, groups.start_seq
+  FROM g JOIN groups ON g.stream_id = groups.stream_id AND g.grp = groups.grp
+  WHERE groups.closed AND groups.n = 2048
+),
+st AS (SELECT stream_id, grp, avg(intensity) AS m, stddev_pop(intensity) AS s FROM fg GROUP BY 1, 2)
+SELECT fg.stream_id || '_freqs_' || CAST(fg.start_seq AS VARCHAR) AS frame_id,
+       list(CASE WHEN st.s = 0 THEN NULL ELSE (fg.intensity - st.m) / st.s END
+            ORDER BY fg.freq, fg.intensity) AS zscores
+FROM fg JOIN st ON fg.stream_id = st.stream_id AND fg.grp = st.grp
+GROUP BY fg.stream_id, fg.start_seq
+"""
+
+SPLIT_REJECTS_SQL = "WITH" + _SPLIT_CTE + """
+SELECT stream_id, seq, line FROM r WHERE status = 'reject'
+"""

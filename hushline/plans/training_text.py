@@ -219,7 +219,7 @@ FROM kr WHERE category IN ('ad', 'game') GROUP BY category, freq
 
 
 def frame_by_count(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
-    """Cut each file every ``n_bins`` raw lines and name the chunks as the original tagging.
+    """Cut each file every ``n_bins`` raw lines and name each chunk as its lines are tagged.
 
     Positions come from per-bucket numbering plus bucket offsets, so a long file is not
     sorted in one task.

@@ -140,7 +140,7 @@ def _mono_df(spark, x, rate, block):
                                        "samples array<double>")
 
 
-def test_power_spectrum_reference_values(spark):
+def test_power_spectrum_known_values(spark):
     mono = _mono_df(spark, [1, 0, -1, 0, 1, 0, -1, 0], 8, 8)
     for block in (None, 8):
         row = signal.power_spectra(mono, frame_size=8, n_bins=4, block_samples=block).first()
@@ -177,7 +177,7 @@ def test_stft_frames_match_direct_dft(spark, block):
         assert np.allclose(f.re, ref.real, atol=1e-9 * scale) and np.allclose(f.im, ref.imag, atol=1e-9 * scale)
 
 
-def test_log_bands_reference():
+def test_log_bands_known_values():
     bands = signal.log_bands(9, 2.0)
     assert [b[1] for b in bands] == [0, 1, 2, 3, 4, 6, 8]
     assert [b[3] * 18 / (2 * 9) for b in bands] == [0, 1, 2, 3, 4.5, 6.5, 8.5]

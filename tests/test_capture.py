@@ -26,6 +26,8 @@ SQL_CASES = [
     ("frame_intensity_stats", capture.FRAME_INTENSITY_STATS_SQL, 1),
     ("frame_exceedances", capture.FRAME_EXCEEDANCES_SQL, 1),
     ("feature_table", capture.FEATURE_TABLE_SQL, 2),
+    ("frame_zscores", capture.FRAME_ZSCORES_SQL, 1),
+    ("split_rejects", capture.SPLIT_REJECTS_SQL, 2),
 ]
 
 
@@ -136,7 +138,7 @@ def test_totals_merge_over_slices(spark, sf001):
     assert diff.count() == 0
 
 
-def test_zscores_reference_values(spark):
+def test_array_statistics_known_values(spark):
     from hushline.functions import arrays
     df = spark.createDataFrame([([1.0, 2.0, 3.0, 4.0, 5.0],), ([5.0, 5.0, 5.0],)], "x array<double>")
     stats = arrays.with_array_stats(df, "x")

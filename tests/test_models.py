@@ -24,7 +24,7 @@ def _scored(spark, pairs):
     return spark.createDataFrame(rows, ["label", "probability", "prediction"])
 
 
-def test_area_under_roc_reference(spark):
+def test_area_under_roc_known_value(spark):
     df = _scored(spark, [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.1)])
     assert m.area_under_roc(df) == pytest.approx(0.875)
 
@@ -33,7 +33,7 @@ def test_area_under_roc_needs_both_classes(spark):
     assert m.area_under_roc(_scored(spark, [(1, 0.9), (1, 0.2)])) is None
 
 
-def test_weighted_f1_reference(spark):
+def test_weighted_f1_known_value(spark):
     rows = [(1.0, 1.0), (1.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 0.0)]
     df = spark.createDataFrame(rows, ["label", "prediction"])
     assert m.weighted_f1(df) == pytest.approx(0.780952, abs=1e-6)
