@@ -40,6 +40,12 @@ BUCKET_WIDTH = 1 << 18
 BEFORE_FIRST_MARKER = -(1 << 63)
 
 
+def frame_start(freq) -> F.Column:
+    """True for a reading that starts a frame: frequency exactly 0 Hz."""
+    freq = F.col(freq) if isinstance(freq, str) else freq
+    return freq == 0.0
+
+
 def marker_groups(readings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
     """Tag readings with their marker group, partitioned by ``(stream_id, _bucket)``.
 
@@ -53,7 +59,7 @@ def marker_groups(readings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> Data
         readings.withColumn("_bucket", F.expr(f"seq div {int(bucket_width)}"))
         .repartition("stream_id", "_bucket")
         .dropDuplicates(["stream_id", "_bucket", "seq"])
-        .withColumn("is_marker", F.col("freq") == 0.0)
+        .withColumn("is_marker", frame_start("freq"))
     )
     earlier_in_bucket = Window.partitionBy("stream_id", "_bucket").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -99,6 +99,11 @@ def weighted_f1(scored: DataFrame) -> float | None:
     return float(evaluator.evaluate(scored))
 
 
+def confusion_counts(scored: DataFrame) -> DataFrame:
+    """Examples per (label, prediction) pair, the counts behind F1."""
+    return scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
 def timestamped_name(kind: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{kind}_{stamp}_{uuid.uuid4().hex[:6]}"

@@ -37,6 +37,8 @@ def test_weighted_f1_known_value(spark):
     rows = [(1.0, 1.0), (1.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 0.0)]
     df = spark.createDataFrame(rows, ["label", "prediction"])
     assert m.weighted_f1(df) == pytest.approx(0.780952, abs=1e-6)
+    counts = {(r.label, r.prediction): r.n for r in m.confusion_counts(df).collect()}
+    assert counts == {(1.0, 1.0): 1, (1.0, 0.0): 1, (0.0, 0.0): 3}
 
 
 def test_scaler_divides_by_sample_deviation_without_centring(spark):
