@@ -390,14 +390,11 @@ def write_frames(spark: SparkSession, tables_dir: str, location: str, n_bins: in
                  bucket_width: int = framing.BUCKET_WIDTH) -> None:
     """Write the frame table and, beside it, the reject table of groups that are not frames.
 
-    Both come from one framing plan; the partial groups are written once to the shared folder
-    first, so the two outputs do not repeat the reading shuffle.
+    Both come from the same checkpointed partial groups, so the two outputs do not repeat the
+    reading shuffle.
     """
-    parts, _ = capture_groups(spark, tables_dir, bucket_width)
-    parts.write.mode("overwrite").parquet(f"{location}/_parts")
-    stored = spark.read.parquet(f"{location}/_parts")
-    groups = framing.group_table(stored)
-    framing.frames_from_groups(stored, groups, n_bins).select(
+    parts, groups = capture_groups(spark, tables_dir, bucket_width)
+    framing.frames_from_groups(parts, groups, n_bins).select(
         "frame_id", "stream_id", "start_seq", "end_seq", "ts", "intensities",
     ).write.mode("overwrite").parquet(f"{location}/frames")
     framing.rejects_from_groups(groups, n_bins).write.mode("overwrite").parquet(f"{location}/frame_rejects")
