@@ -39,6 +39,7 @@ LONG = RNG.integers(-2000, 2000, 8000 * 25)  # a 25 s recording at 8 kHz
 
 @pytest.fixture(scope="module")
 def wav_dir():
+    """WAV files made up for the test, several deliberately broken."""
     d = new_tables_dir()
     pcm = np.asarray(MONO, "<i2").tobytes()
     files = {

@@ -37,7 +37,8 @@ def test_capture_jobs_match_sql(spark, sf001, duck001, name, sql, key_len):
     assert_matches_sql(df, duck001, sql, key_len, rel=1e-9)
 
 
-# The grammar truth table: (line, strict, lenient, split) with '-' for no row.
+# The grammar truth table: (line, strict, lenient, split), None for no row. The lines are made
+# up for the test, several deliberately damaged.
 GRAMMAR_ROWS = [
     ("0.000000  1.215537", (0.0, 1.215537), (0.0, 1.215537), ("ok", 0.0, 1.215537)),
     ("This is [some worthless ===-]", None, None, None),

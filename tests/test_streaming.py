@@ -16,6 +16,7 @@ T0 = dt.datetime(2026, 11, 4, 18, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _rows(stream: str, freqs: dict[int, float], seconds_per_seq: float = 1.0, junk=()):
+    """Capture lines made up for the test: one reading per seq, plus junk lines."""
     rows = [(stream, q, T0 + dt.timedelta(seconds=q * seconds_per_seq), f"{f:.6f}  {q + 0.5:.6f}")
             for q, f in freqs.items()]
     rows += [(stream, q, T0 + dt.timedelta(seconds=q * seconds_per_seq), "junk line") for q in junk]
