@@ -134,3 +134,20 @@ def spectrogram_db(spark: SparkSession, tables_dir: str, frame_size: int = 1024,
     return bands.select("path", "frame", time_s.alias("time_s"), F.explode("bands").alias("b")).select(
         "path", "frame", F.col("b.band").cast("int").alias("band"), "time_s", "b.center_hz",
         signal.decibels(F.col("b.re"), F.col("b.im")).alias("db"))
+
+
+# Jobs of this module that take (spark, tables_dir) and return a DataFrame.
+JOBS = (
+    "scan_audio",
+    "scan_audio_rejects",
+    "audio_block_stats",
+    "audio_clipping_counts",
+    "downmix_channels",
+    "segment_clips",
+    "apply_gain",
+    "mix_recordings",
+    "power_spectrum",
+    "stft",
+    "rebin_spectrum",
+    "spectrogram_db",
+)

@@ -417,3 +417,22 @@ GROUP BY fg.stream_id, fg.start_seq
 SPLIT_REJECTS_SQL = "WITH" + _SPLIT_CTE + """
 SELECT stream_id, seq, line FROM r WHERE status = 'reject'
 """
+
+
+# Jobs of this module that take (spark, tables_dir) and return a DataFrame.
+JOBS = (
+    "ingest_strict",
+    "ingest_lenient",
+    "ingest_split",
+    "split_rejects",
+    "line_grammar_counts",
+    "frequency_totals",
+    "mean_spectrum",
+    "frame_by_marker",
+    "frame_rejects",
+    "stream_ingest_report",
+    "feature_table",
+    "frame_intensity_stats",
+    "frame_exceedances",
+    "frame_zscores",
+)

@@ -226,3 +226,15 @@ def wav_clip_suggestions(spark: SparkSession, tables_dir: str,
     return backlog.join(votes, "path").select(
         "path", "clip_id", "n_frames", ratio.alias("ad_ratio"),
         F.when(ratio >= F.lit(threshold), F.lit("ad")).otherwise(F.lit("game")).alias("suggestion"))
+
+
+# Jobs of this module that take (spark, tables_dir) and return a DataFrame.
+JOBS = (
+    "clip_catalog",
+    "apply_annotations",
+    "annotation_backlog",
+    "annotation_conflicts",
+    "corpus_inventory",
+    "corpus_spectra",
+    "wav_clip_suggestions",
+)

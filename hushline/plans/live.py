@@ -476,3 +476,18 @@ def stream_late_readings(spark: SparkSession, tables_dir: str, n_bins: int = N_B
     out = out or fresh_tables(spark, "late_readings")
     run_live(spark, tables_dir, out, None, n_bins, hold_back_seconds)
     return late_readings(spark, out)
+
+
+# Jobs of this module that take (spark, tables_dir) and return a DataFrame.
+JOBS = (
+    "stream_lines",
+    "stream_frames",
+    "stream_score",
+    "window_frame_counts",
+    "live_mute_decisions",
+    "stream_frequency_totals",
+    "stream_mean_spectrum",
+    "live_mean_spectrum_decisions",
+    "annotation_merge",
+    "stream_late_readings",
+)

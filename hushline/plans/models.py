@@ -378,3 +378,19 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS)
         return out.withColumn("model_path", F.lit(path)).checkpoint()
     finally:
         p.release()
+
+
+# Jobs of this module that take (spark, tables_dir) and return a DataFrame.
+JOBS = (
+    "scale_features",
+    "train_ad_model",
+    "logistic_grid",
+    "regularization_sweep",
+    "learning_curve",
+    "train_gbt",
+    "train_mlp",
+    "model_comparison",
+    "model_roundtrip",
+    "batch_score_frames",
+    "clip_decisions",
+)

@@ -289,3 +289,17 @@ def store_line_table(spark: SparkSession, tables_dir: str, location: str) -> Non
     """Store the line table as Parquet partitioned by class folder, so jobs that read one
     class prune the others at the scan."""
     write_line_table(scan_lines(spark, tables_dir), location)
+
+
+# Jobs of this module that take (spark, tables_dir) and return a DataFrame.
+JOBS = (
+    "scan_lines",
+    "ingest_keyed",
+    "assemble_vectors",
+    "training_set",
+    "class_counts",
+    "split_dataset",
+    "class_mean_spectra",
+    "frame_by_count",
+    "compact_training_text",
+)
