@@ -301,7 +301,9 @@ def window_totals_writer(spark: SparkSession, lines: DataFrame, out: LiveTables,
         out.totals.write(rows, batch_id)
         if model is not None:
             touched = rows.select("stream_id", "window_start").distinct()
-            latest = out.totals.latest(spark, ["stream_id", "window_start", "freq"]).join(
+            span = touched.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+            in_span = F.col("window_start").between(span.lo, span.hi) if span.lo is not None else F.lit(False)
+            latest = out.totals.latest(spark, ["stream_id", "window_start", "freq"], in_span).join(
                 touched, ["stream_id", "window_start"], "left_semi")
             out.spectrum_decisions.write(score_window_spectra(model, window_spectra(latest), n_bins), batch_id)
         rows.unpersist()

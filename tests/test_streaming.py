@@ -179,3 +179,16 @@ def test_running_live_query_votes_as_files_arrive(spark):
     decisions = live.mute_decisions(out.votes.read(spark)).collect()
     assert sum(r.n_frames for r in decisions) == 6
     assert {r.action for r in decisions} <= {"mute", "unmute"}
+
+
+def test_window_spectrum_decisions_follow_spectra(spark, sf001):
+    from hushline.plans import models as pm
+    path = pm.ad_model_path(spark, sf001)
+    decisions = {(r.stream_id, r.window_start): r for r in
+                 live.live_mean_spectrum_decisions(spark, sf001, model_path=path).collect()}
+    spectra = {(r.stream_id, r.window_start): r for r in live.stream_mean_spectrum(spark, sf001).collect()}
+    assert set(decisions) == set(spectra)
+    for key, d in decisions.items():
+        assert (d.n_readings, d.n_freqs) == (spectra[key].n_readings, spectra[key].n_freqs)
+        assert (d.prediction is not None) == (d.n_freqs == 2048)
+        assert d.action == {1.0: "mute", 0.0: "unmute", None: None}[d.prediction]
