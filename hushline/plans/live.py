@@ -35,6 +35,8 @@ N_BINS = 2048
 WINDOW = "4 seconds"
 # Event-time slack of watermarked aggregations: later rows may be dropped.
 WATERMARK_DELAY = "10 minutes"
+# Event time past a window's end after which its mute decision is final and appended.
+DECISION_DELAY = "8 seconds"
 
 FRAME_SCHEMA = T.StructType([
     T.StructField("frame_id", T.StringType()), T.StructField("stream_id", T.StringType()),
@@ -60,6 +62,11 @@ VOTE_SCHEMA = T.StructType([
     T.StructField("window_end", T.TimestampType()), T.StructField("n_frames", T.LongType()),
     T.StructField("n_ad", T.LongType()),
 ])
+DECISION_SCHEMA = T.StructType([
+    T.StructField("stream_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()), T.StructField("n_frames", T.LongType()),
+    T.StructField("ad_ratio", T.DoubleType()), T.StructField("action", T.StringType()),
+])
 LINE_TABLE_SCHEMA = SPECTRUM_LINES_SCHEMA
 TOTALS_SCHEMA = T.StructType([
     T.StructField("stream_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
@@ -110,6 +117,10 @@ class LiveTables:
     def votes(self) -> BatchLog:
         return self.log("window_votes", VOTE_SCHEMA)
 
+    @property
+    def decisions(self) -> BatchLog:
+        return self.log("mute_decisions", DECISION_SCHEMA)
+
     @property
     def lines(self) -> BatchLog:
         return self.log("lines", LINE_TABLE_SCHEMA)
@@ -269,13 +280,43 @@ def mute_decisions(votes: DataFrame, threshold: float = decisions.MUTE_THRESHOLD
                          ratio.alias("ad_ratio"), decisions.threshold_action(ratio, threshold).alias("action"))
 
 
+def decision_writer(spark: SparkSession, out: LiveTables, delay: str = DECISION_DELAY,
+                    threshold: float = decisions.MUTE_THRESHOLD):
+    """Append each window's decision to the decision table once it closes.
+
+    Streams the per-batch vote log, sums the votes of each stream and window, and emits a
+    window in append mode when the event-time watermark (latest window end minus ``delay``)
+    has passed it, so each closed window is decided exactly once.
+    """
+    votes = stream_parquet(spark, out.votes.location, T.StructType(
+        [*VOTE_SCHEMA.fields, T.StructField("batch", T.LongType())]))
+    closed = (votes.withWatermark("window_end", delay)
+              .groupBy("stream_id", "window_start", "window_end")
+              .agg(F.sum("n_frames").alias("n_frames"), F.sum("n_ad").alias("n_ad")))
+    ratio = decisions.safe_ratio(F.col("n_ad"), F.col("n_frames"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        out.decisions.write(batch.select(
+            "stream_id", "window_start", "window_end", F.col("n_frames").cast("long").alias("n_frames"),
+            ratio.alias("ad_ratio"), decisions.threshold_action(ratio, threshold).alias("action")), batch_id)
+
+    return closed.writeStream.outputMode("append").foreachBatch(handle)
+
+
 def live_mute_decisions(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
                         threshold: float = decisions.MUTE_THRESHOLD, hold_back_seconds: float = 0.0,
-                        model_path: str | None = None, out: LiveTables | None = None) -> DataFrame:
-    """One mute decision per live stream and 4-second window from per-frame votes."""
+                        model_path: str | None = None, out: LiveTables | None = None,
+                        delay: str = DECISION_DELAY) -> DataFrame:
+    """One mute decision per live stream and 4-second window from per-frame votes.
+
+    Closed windows are also appended to the decision table (``out.decisions``) as the
+    event-time watermark passes them; the returned result covers every window, including the
+    ones still open at the end of the input and empty windows between a stream's frames.
+    """
     out = out or fresh_tables(spark, "live_mute_decisions")
     run_live(spark, tables_dir, out, model_path or pm.ad_model_path(spark, tables_dir), n_bins,
              hold_back_seconds)
+    run_until_caught_up(decision_writer(spark, out, delay, threshold), out.checkpoint("decisions"))
     return mute_decisions(out.votes.read(spark), threshold)
 
 

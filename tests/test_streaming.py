@@ -192,3 +192,28 @@ def test_window_spectrum_decisions_follow_spectra(spark, sf001):
         assert (d.n_readings, d.n_freqs) == (spectra[key].n_readings, spectra[key].n_freqs)
         assert (d.prediction is not None) == (d.n_freqs == 2048)
         assert d.action == {1.0: "mute", 0.0: "unmute", None: None}[d.prediction]
+
+
+def test_closed_windows_are_appended_once(spark):
+    from hushline.operators import models as m
+    from hushline.plans import models as pm
+    d = new_tables_dir()
+    # Invented 3-bin training text: ads are loud in the last bin.
+    train = [(f"/corpus/supervised_samples/{c}/freqs/{c}{k}_freqs-labeled.txt", 3 * j + b + 1,
+              f"{b:.6f}  {(5.0 if c == 'ad' and b == 2 else 1.0) + 0.01 * ((k * 7 + j * 3 + b) % 5):.6f}  {c}{k}_freqs{j}")
+             for c in ("ad", "game") for k in range(4) for j in range(10) for b in range(3)]
+    write_table(d, "tagged_lines", train)
+    pm.train_ad_model(spark, d, n_bins=3)
+    model_path = m.latest_model_path(spark, pm.source_workspace(spark, d).models, "logistic")
+    rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(60)})
+    out = live.fresh_tables(spark, "closed")
+    for i, chunk in enumerate([rows[:20], rows[20:40], rows[40:]]):
+        append_part(d, "spectrum_lines", chunk, i)
+        complete = live.live_mute_decisions(spark, d, n_bins=3, model_path=model_path, out=out).collect()
+    appended = out.decisions.rows(spark).collect()
+    keys = [(r.stream_id, r.window_start) for r in appended]
+    assert len(keys) == len(set(keys)) and len(keys) >= 10
+    full = {(r.stream_id, r.window_start): (r.n_frames, r.action) for r in complete}
+    assert all(full[(r.stream_id, r.window_start)] == (r.n_frames, r.action) for r in appended)
+    last_end = max(r.window_end for r in complete)
+    assert all((last_end - r.window_end).total_seconds() >= 8 for r in appended)
