@@ -513,6 +513,16 @@ SELECT clip_id, category, labelled_at, n_valid FROM lab
 """
 
 
+def stream_frame_rejects(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
+                         hold_back_seconds: float = 0.0, out: LiveTables | None = None) -> DataFrame:
+    """Closed groups of the wrong size found by the live framer, with their closing ts.
+
+    Open tails stay in the framer's state and are not listed."""
+    out = out or fresh_tables(spark, "stream_frame_rejects")
+    run_live(spark, tables_dir, out, None, n_bins, hold_back_seconds)
+    return out.rejects.rows(spark)
+
+
 def stream_late_readings(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
                          hold_back_seconds: float = 0.0, out: LiveTables | None = None) -> DataFrame:
     """Per live stream, readings that arrived with a seq not above the last consumed one."""
@@ -533,4 +543,5 @@ JOBS = (
     "live_mean_spectrum_decisions",
     "annotation_merge",
     "stream_late_readings",
+    "stream_frame_rejects",
 )

@@ -307,6 +307,15 @@ def scale_features(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -
         "sample_id", "part", "label", vector_to_array(F.col(m.SCALED)).alias("scaled"))
 
 
+def metrics_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training metrics log of models trained on these tables (trains the ad model first
+    when nothing has been logged yet), newest entries first."""
+    ws = source_workspace(spark, tables_dir)
+    if m.latest_model_path(spark, ws.models, "logistic") is None:
+        train_ad_model(spark, tables_dir).collect()
+    return spark.read.schema(m.METRICS_SCHEMA).parquet(ws.metrics).orderBy(F.desc("logged_at"))
+
+
 # ----------------------------------------------------------------------------- applying models
 
 def ad_model_path(spark: SparkSession, tables_dir: str) -> str:
@@ -393,4 +402,5 @@ JOBS = (
     "model_roundtrip",
     "batch_score_frames",
     "clip_decisions",
+    "metrics_log",
 )

@@ -217,3 +217,13 @@ def test_closed_windows_are_appended_once(spark):
     assert all(full[(r.stream_id, r.window_start)] == (r.n_frames, r.action) for r in appended)
     last_end = max(r.window_end for r in complete)
     assert all((last_end - r.window_end).total_seconds() >= 8 for r in appended)
+
+
+def test_live_rejects_equal_batch_closed_rejects(spark):
+    d = new_tables_dir()
+    write_table(d, "spectrum_lines", _two_streams(), parts=4)
+    got = {(r.stream_id, r.start_seq, r.n) for r in live.stream_frame_rejects(spark, d, n_bins=3).collect()}
+    lines = readings.distinct_lines(read_table(spark, d, "spectrum_lines"))
+    _, rejects = framing.frames_by_marker(readings.lenient_readings(lines), 3)
+    expected = {(r.stream_id, r.start_seq, r.n) for r in rejects.where("reason = 'size'").collect()}
+    assert got == expected
