@@ -1,0 +1 @@
+"""The stateful live framer and exactly-once table sinks for ``foreachBatch``."""
