@@ -252,7 +252,7 @@ def stream_score(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
     return out.scores.rows(spark)
 
 
-def _filled_votes(votes: DataFrame) -> DataFrame:
+def filled_votes(votes: DataFrame) -> DataFrame:
     """Summed votes per stream and window, with empty windows between a stream's first and
     last window added with zero frames."""
     summed = votes.groupBy("stream_id", "window_start", "window_end").agg(
@@ -270,11 +270,11 @@ def window_frame_counts(spark: SparkSession, tables_dir: str, n_bins: int = N_BI
     """Frames per live stream and 4-second window, empty windows included."""
     out = out or fresh_tables(spark, "window_frame_counts")
     run_live(spark, tables_dir, out, None, n_bins)
-    return _filled_votes(out.votes.read(spark)).drop("n_ad")
+    return filled_votes(out.votes.read(spark)).drop("n_ad")
 
 
 def mute_decisions(votes: DataFrame, threshold: float = decisions.MUTE_THRESHOLD) -> DataFrame:
-    filled = _filled_votes(votes)
+    filled = filled_votes(votes)
     ratio = decisions.safe_ratio(F.col("n_ad"), F.col("n_frames"))
     return filled.select("stream_id", "window_start", "window_end", "n_frames",
                          ratio.alias("ad_ratio"), decisions.threshold_action(ratio, threshold).alias("action"))

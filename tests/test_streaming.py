@@ -107,10 +107,10 @@ def test_window_counts_fill_empty_windows(spark):
     out = live.fresh_tables(spark, "windows")
     live.run_live(spark, d, out, None, n_bins=3)
     counts = [(r.window_start - T0.replace(tzinfo=None)).seconds for r in
-              live._filled_votes(out.votes.read(spark)).orderBy("window_start").collect()]
+              live.filled_votes(out.votes.read(spark)).orderBy("window_start").collect()]
     assert counts == [0, 4, 8, 12, 16, 20, 24, 28]
     n = {(r.window_start - T0.replace(tzinfo=None)).seconds: r.n_frames
-         for r in live._filled_votes(out.votes.read(spark)).collect()}
+         for r in live.filled_votes(out.votes.read(spark)).collect()}
     assert n[0] == 1 and n[4] == 1 and n[8] == 0 and n[24] == 1 and n[28] == 1
     assert sum(n.values()) == 4
 
