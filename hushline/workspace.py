@@ -66,5 +66,6 @@ class Workspace:
     def for_source(self, source: str) -> "Workspace":
         """A sub-workspace keyed by an input location, so models trained on different
         corpora never replace each other."""
-        digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+        location = source.rstrip("/") if "://" in source else os.path.abspath(source)
+        digest = hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
         return Workspace(self.path("sources", digest))
