@@ -13,3 +13,4 @@ def test_every_job_is_listed_and_callable():
 def test_runs_a_job(spark, sf001, tmp_path):
     assert main(["line_grammar_counts", sf001, str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+    assert main(["line_grammar_counts", sf001, str(tmp_path / "out"), "--overwrite"]) == 0
