@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushline.llm import decontamination, language_id, near_duplicates, quality_classifier, quality_rules
+from hushline.llm import decontamination, language_id, language_model, near_duplicates, packing, personal_data, quality_classifier, quality_rules
+from hushline.llm.graph import saved
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +55,34 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     model = language_id.train(docs.where(_remainder(4) != 2))
     return language_id.predict(docs, model).select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by word counts and by the neural language model."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    learned = docs.where(_remainder(7) != 2)
+    counts = saved(language_model.count_words(learned))
+    words = language_model.vocabulary(counts)
+    scored = language_model.score(docs, counts, words, language_model.train(learned, words))
+    return scored.select("doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that decides surrogates: ``spark.hushline.surrogateKey``, which production sets."""
+    return spark.conf.get("spark.hushline.surrogateKey", "hushline")
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with surrogates for personal data and secrets, and where they were."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return personal_data.replace_personal_data(docs, surrogate_key(spark))
+
+
+def byte_pair_ranks(folder: str | None = None) -> bytes:
+    """The byte-level BPE vocabulary in ``folder``, by default the one in TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every token piece of every document goes in sequences of 2,048 tokens."""
+    return packing.pack(packing.pieces(_table(spark, tables_dir, "documents"), byte_pair_ranks()))
