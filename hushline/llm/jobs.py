@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushline.llm import decontamination, language_id, language_model, near_duplicates, packing, personal_data, quality_classifier, quality_rules
+from hushline.llm import decontamination, language_id, language_model, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages
 from hushline.llm.graph import saved
 
 
@@ -86,3 +86,8 @@ def byte_pair_ranks(folder: str | None = None) -> bytes:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token piece of every document goes in sequences of 2,048 tokens."""
     return packing.pack(packing.pieces(_table(spark, tables_dir, "documents"), byte_pair_ranks()))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that a document shares with an earlier one."""
+    return repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"))
