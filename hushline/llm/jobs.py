@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushline.llm import decontamination, language_id, language_model, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages
+from hushline.llm import decontamination, language_id, language_model, main_text, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages
 from hushline.llm.graph import saved
 
 
@@ -91,3 +91,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words and more that a document shares with an earlier one."""
     return repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = _table(spark, tables_dir, "pages")
+    return main_text.main_text(pages, main_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))

@@ -158,29 +158,42 @@ def extended(a: bytes, b: bytes) -> tuple[int, int]:
     return reach, equal
 
 
-def passage(x: list[int], y: list[int], own: list[bytes], other: list[bytes], chain: list[int]) -> tuple[int, int, int, int, int]:
-    """(start, words, other start, equal words, unseen words) of a chain, aligned around its seeds.
+def aligned(x: list[int], y: list[int], own: list[bytes], other: list[bytes], chain: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """(start, words, other start, equal words, unseen words) of the pieces of a chain.
 
-    Words between two seeds that both are equal as far as their words reach are unseen: a seed there
-    was linked to another document.
+    Each seed is aligned with the words around it. Between two seeds that are equal as far as their
+    words reach, the rest is unseen: a seed there was linked to another document. Other gaps differ,
+    and end a piece.
     """
-    equal, unseen, done, whole = 0, 0, -1, False
-    start = other_start = 0
+    pieces: list[list[int]] = []
+    done, whole = -1, False
     for i in chain:
         a, b = own[i], other[i]
-        left, left_equal = (WINDOW, WINDOW) if a[:WINDOW] == b[:WINDOW] and 0 not in a[:WINDOW] else extended(a[WINDOW - 1 :: -1], b[WINDOW - 1 :: -1])
-        right, right_equal = (WINDOW, WINDOW) if a[WINDOW + SEED :] == b[WINDOW + SEED :] and 0 not in a[WINDOW + SEED :] else extended(a[WINDOW + SEED :], b[WINDOW + SEED :])
+        left, left_equal = _side(a[WINDOW - 1 :: -1], b[WINDOW - 1 :: -1])
+        right, right_equal = _side(a[WINDOW + SEED :], b[WINDOW + SEED :])
         begin, end = x[i] - left, x[i] + SEED + right
-        if done < 0:
-            start, other_start, done = begin, max(y[i] - left, 0), begin
-        elif begin > done and whole and left == WINDOW:
-            unseen += begin - done
-        whole = right == WINDOW
-        size = end - begin
+        gap = max(begin - done, 0)
+        if not pieces or gap and not (whole and left == WINDOW):
+            pieces.append([begin, 0, max(y[i] - left, 0), 0, 0])
+            gap = 0
+            done = begin if done < begin else done
         fresh = max(end - max(begin, done), 0)
-        equal += round(fresh * (left_equal + SEED + right_equal) / size)
-        done = max(done, end)
-    return start, done - start, other_start, equal, unseen
+        pieces[-1][3] += round(fresh * (left_equal + SEED + right_equal) / (end - begin))
+        pieces[-1][4] += gap
+        done, whole = max(done, end), right == WINDOW
+        pieces[-1][1] = done - pieces[-1][0]
+    return [tuple(p) for p in pieces]
+
+
+def _side(a: bytes, b: bytes) -> tuple[int, int]:
+    return (WINDOW, WINDOW) if a == b and 0 not in a else extended(a, b)
+
+
+def joined(pieces: list[tuple], similarity: float) -> list[tuple]:
+    """The whole chain where it is similar enough in all, else its pieces."""
+    first, last = pieces[0], pieces[-1]
+    size, equal, unseen = last[0] + last[1] - first[0], sum(p[3] for p in pieces), sum(p[4] for p in pieces)
+    return [(first[0], size, first[2], equal, unseen)] if equal >= similarity * (size - unseen) else pieces
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
@@ -209,9 +222,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                 part = slice(bounds[row] - base, bounds[row + 1] - base)
                 at, other_at = x[part], y[part]
                 for chain in chains(at, other_at):
-                    start, size, other_start, equal, unseen = passage(at, other_at, own[part], other[part], chain)
-                    if size >= min_words and equal >= similarity * (size - unseen):
-                        found.append((doc, start, size, first_doc, other_start, equal))
+                    for start, size, other_start, equal, unseen in joined(aligned(at, other_at, own[part], other[part], chain), similarity):
+                        if size >= min_words and equal >= similarity * (size - unseen):
+                            found.append((doc, start, size, first_doc, other_start, equal))
             columns = list(zip(*found)) or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "n_words", "first_doc_id", "first_start", "n_equal"])
 
