@@ -154,10 +154,3 @@ def append_metrics(spark: SparkSession, metrics_dir: str, rows: Iterable[dict])
     ]
     if records:
         spark.createDataFrame(records, METRICS_SCHEMA).write.mode("append").parquet(metrics_dir)
-
-
-def metrics_csv(metrics: DataFrame) -> DataFrame:
-    """The log as text lines ``model,train,validation,name=value,...`` for quick reading."""
-    details = F.transform(F.col("params"), lambda p: F.concat_ws("=", p["name"], p["value"]))
-    return metrics.select(F.concat_ws(",", "model", F.col("train_value").cast("string"),
-                                      F.col("validation_value").cast("string"), details).alias("line"))

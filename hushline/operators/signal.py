@@ -14,6 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,27 +89,53 @@ def apply_gain(blocks: DataFrame, db: float) -> DataFrame:
     return blocks.withColumn("samples", F.transform("samples", lambda x: x * factor))
 
 
-def mix_blocks(mono: DataFrame, group_cols: list[str]) -> DataFrame:
+def mix_blocks(mono: DataFrame, group_cols: list[str], files: DataFrame | None = None) -> DataFrame:
     """Sample-wise mean over the files of each group, shorter files contributing zeros.
 
     Input: ``path, sample_rate, start_sample, samples`` plus ``group_cols``; rates never mix.
-    Samples are summed per position with a partial aggregate, so a group of many files is
-    combined map-side before the shuffle and no task gathers all files of a group.
+    ``files`` (``path, sample_rate`` plus ``group_cols``) lists the files to divide by, which
+    can include files without samples; by default those of ``mono``. Each task adds up the
+    blocks that it has before the shuffle, so no task gathers all files of a group.
     """
     keys = [*group_cols, "sample_rate"]
-    n_files = mono.groupBy(*keys).agg(F.count_distinct("path").alias("n_files"))
-    sums = (
-        mono.select(*keys, "start_sample", F.posexplode("samples").alias("_pos", "_x"))
-        .groupBy(*keys, "start_sample", "_pos").agg(F.sum("_x").alias("_sum"))
-    )
-    mixed = (
-        sums.join(n_files, keys)
-        .groupBy(*keys, "n_files", "start_sample")
-        .agg(F.sort_array(F.collect_list(F.struct("_pos", (F.col("_sum") / F.col("n_files")).alias("_v"))))
-             .alias("_vals"))
-    )
-    return mixed.select(*keys, "n_files", "start_sample",
-                        F.transform("_vals", lambda v: v["_v"]).alias("samples"))
+    n_files = (mono if files is None else files).groupBy(*keys).agg(F.count_distinct("path").alias("n_files"))
+    place = [*keys, "start_sample"]
+    blocks = mono.select(*place, "samples")
+    partial = blocks.mapInArrow(_block_sums, blocks.schema)
+    total = partial.repartition(*place).sortWithinPartitions(*place).mapInArrow(_block_sums, blocks.schema)
+    return total.join(n_files, keys).select(
+        *keys, "n_files", "start_sample", F.transform("samples", lambda x: x / F.col("n_files")).alias("samples"))
+
+
+# Blocks that a task adds up at a time.
+HELD_BLOCKS = 64
+
+
+def _block_sums(batches):
+    """Sums of the sample arrays with equal other columns; rows of a key that are far apart in
+    the input can give several sums, rows that follow each other give one."""
+    held: dict[tuple, np.ndarray] = {}
+    schema = None
+
+    def out(keys):
+        rows = [(*k, held.pop(k)) for k in keys]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+    for batch in batches:
+        schema = batch.schema
+        for i in range(batch.num_rows):
+            *key, samples = (column[i] for column in batch.columns)
+            key = tuple(k.as_py() for k in key)
+            samples = samples.values.to_numpy(zero_copy_only=False)
+            before = held.pop(key, np.zeros(0))
+            total = np.zeros(max(len(before), len(samples)))
+            total[:len(before)] = before
+            total[:len(samples)] += samples
+            held[key] = total
+            if len(held) > HELD_BLOCKS:
+                yield out(list(held)[:HELD_BLOCKS // 2])
+    if held:
+        yield out(list(held))
 
 
 # ----------------------------------------------------------------------------- frames

@@ -86,7 +86,9 @@ def folder_of(path) -> F.Column:
 def mix_recordings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix the mono signals of each folder (per sample rate) into one by their mean."""
     mono = mono_blocks(spark, tables_dir).withColumn("folder", folder_of(F.col("path")))
-    return signal.mix_blocks(mono, ["folder"]).select(
+    headers = audio.wav_headers(read_table(spark, tables_dir, "wav_files"))
+    files = headers.where(F.col("reason").isNull()).withColumn("folder", folder_of(F.col("path")))
+    return signal.mix_blocks(mono, ["folder"], files).select(
         "folder", "sample_rate", "n_files", "start_sample", "samples")
 
 

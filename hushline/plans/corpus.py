@@ -147,7 +147,7 @@ def corpus_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "wav_files")
     headers = audio.wav_headers(files).select(
         "path", F.col("reason").isNull().alias("decodable"),
-        F.when(F.col("reason").isNull(), F.col("n_frames") / F.col("sample_rate")).alias("seconds"))
+        F.when(F.col("reason").isNull(), F.try_divide("n_frames", "sample_rate")).alias("seconds"))
     labelled = apply_annotations(spark, tables_dir).select(
         "path", F.col("category").alias("label_category"))
     catalog = clip_catalog(spark, tables_dir)

@@ -23,6 +23,7 @@ from hushline.functions import decisions, paths
 from hushline.operators import examples as ex
 from hushline.operators import models as m
 from hushline.plans import capture, training_text
+from hushline.streaming.sinks import exists
 from hushline.workspace import Workspace
 
 N_BINS = training_text.N_BINS
@@ -89,15 +90,19 @@ def _f1_pair(fitted, train: DataFrame, validation: DataFrame) -> tuple:
 
 
 def _fit_logistic(p: Prepared, reg_param: float, elastic_net: float, max_iter: int,
-                  train: DataFrame | None = None, save: bool = False) -> dict:
+                  train: DataFrame | None = None, save: str | None = None) -> dict:
     train = p.train if train is None else train
     fitted = m.logistic(max_iter, reg_param, elastic_net).fit(train)
     train_auc, validation_auc = _auc_pair(fitted, train, p.validation)
-    path = m.save_pipeline(p.pipeline(fitted), p.workspace.models, "logistic") if save else None
+    path = m.save_pipeline(p.pipeline(fitted), p.workspace.models, save) if save else None
     return {"fitted": fitted, "train_auc": train_auc, "validation_auc": validation_auc,
             "model_path": path}
 
 
+# Saved models that score frames; other jobs save their models under other names.
+AD_MODEL = "ad-model"
+
+
 def _log(spark: SparkSession, p: Prepared, rows: list[dict]) -> None:
     m.append_metrics(spark, p.workspace.metrics, rows)
 
@@ -108,7 +113,7 @@ def train_ad_model(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
     """Train the logistic ad classifier, save it with its scaler, log and report its AUCs."""
     p = prepare(spark, tables_dir, n_bins)
     try:
-        r = _fit_logistic(p, reg_param, elastic_net_param, max_iter, save=True)
+        r = _fit_logistic(p, reg_param, elastic_net_param, max_iter, save=AD_MODEL)
         params = {"elasticNetParam": elastic_net_param, "maxIter": max_iter, "regParam": reg_param}
         _log(spark, p, [{"run_id": p.run_id, "model": "logistic", "n_train": p.n_train,
                          "metric": "areaUnderROC", "train_value": r["train_auc"],
@@ -311,7 +316,7 @@ def metrics_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training metrics log of models trained on these tables (trains the ad model first
     when nothing has been logged yet), newest entries first."""
     ws = source_workspace(spark, tables_dir)
-    if m.latest_model_path(spark, ws.models, "logistic") is None:
+    if not exists(spark, ws.metrics):
         train_ad_model(spark, tables_dir).collect()
     return spark.read.schema(m.METRICS_SCHEMA).parquet(ws.metrics).orderBy(F.desc("logged_at"))
 
@@ -319,12 +324,12 @@ def metrics_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- applying models
 
 def ad_model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the newest logistic ad model trained on these tables; trains one if none."""
+    """Path of the newest model of ``train_ad_model`` on these tables; trains one if none."""
     ws = source_workspace(spark, tables_dir)
-    path = m.latest_model_path(spark, ws.models, "logistic")
+    path = m.latest_model_path(spark, ws.models, AD_MODEL)
     if path is None:
         train_ad_model(spark, tables_dir).collect()
-        path = m.latest_model_path(spark, ws.models, "logistic")
+        path = m.latest_model_path(spark, ws.models, AD_MODEL)
     return path
 
 

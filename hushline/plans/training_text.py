@@ -56,16 +56,20 @@ WHERE regexp_matches(line, '\A(\d+\.\d+)  (\d+\.\d+)  ([^\n\r\x{85}\x{2028}\x{20
 """
 
 
+def _keyed(lines: DataFrame, extra_keys: list[str]) -> DataFrame:
+    """Keyed readings with their file name, line number and text."""
+    return readings.keyed_readings(
+        lines.select(*extra_keys, paths.file_name(F.col("path")).alias("file_name"), "line_no",
+                     "line", F.col("line").alias("_line")))
+
+
 def _distinct_keyed(lines: DataFrame, extra_keys: list[str]) -> DataFrame:
     """Keyed readings, one per ``(file_name, line_no, line)``.
 
     Parsing first drops junk lines before the shuffle. Copies are removed on the full copy
     key, which hashes evenly even when one sample tag holds a large share of the lines.
     """
-    keyed = readings.keyed_readings(
-        lines.select(*extra_keys, paths.file_name(F.col("path")).alias("file_name"), "line_no",
-                     "line", F.col("line").alias("_line")))
-    return keyed.dropDuplicates(
+    return _keyed(lines, extra_keys).dropDuplicates(
         [*extra_keys, "sample_id", "file_name", "line_no", "_line"]).drop("_line")
 
 
@@ -137,7 +141,11 @@ def training_examples(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS
     collected.
     """
     # Sizes and members both read the keyed readings; materialise them once.
-    keyed = _distinct_keyed(labelled_lines(spark, tables_dir), ["category"]).checkpoint()
+    # A clip filed under both classes counts once, as an ad.
+    keyed = _keyed(labelled_lines(spark, tables_dir), ["category"]).groupBy(
+        "sample_id", "file_name", "line_no", "_line").agg(
+        F.first("freq").alias("freq"), F.first("intensity").alias("intensity"),
+        F.min("category").alias("category")).drop("_line").checkpoint()
     sized = ex.exact_size_members(keyed, ["sample_id"], n_bins)
     return sized.groupBy("sample_id").agg(
         F.max(label_of(F.col("category"))).alias("label"),

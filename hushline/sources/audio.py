@@ -2,7 +2,8 @@
 
 Plan. A file row can be large, so Python never sees a whole file:
 
-1. the RIFF header is parsed from a bounded prefix of each file (a vectorised pandas UDF);
+1. the RIFF header is parsed from a bounded prefix of each file (a vectorised pandas UDF); only
+   files whose chunk headers go on behind it are passed whole;
 2. the JVM cuts the data chunk into byte ranges of ``BLOCK_SAMPLES`` frames with ``substring``
    and ``explode`` (no shuffle);
 3. a pandas UDF turns each bounded byte range into one array of doubles per channel with
@@ -30,8 +31,10 @@ from hushline.functions import paths
 
 # Samples per channel in one decoded block.
 BLOCK_SAMPLES = 65536
-# Bytes of each file handed to the header parser; chunk headers must start within it.
+# Bytes of each file handed to the header parser at first.
 HEADER_SCAN_BYTES = 1 << 16
+# Reason of a prefix that ends before the data chunk begins.
+MORE = "more"
 PCM_FORMAT = 1
 SAMPLE_BITS = 16
 
@@ -46,7 +49,8 @@ HEADER_SCHEMA = T.StructType([
 
 def parse_wav_header(prefix: bytes, length: int) -> tuple:
     """``(reason, channels, sample_rate, data_offset, data_bytes)``; reason is None when the
-    file decodes. ``prefix`` is the start of a file of ``length`` bytes."""
+    file decodes. ``prefix`` is the start of a file of ``length`` bytes; the reason is ``MORE``
+    when a chunk header lies behind it."""
     if length == 0:
         return ("empty", None, None, None, None)
     if len(prefix) < 12 or prefix[0:4] != b"RIFF" or prefix[8:12] != b"WAVE":
@@ -56,7 +60,7 @@ def parse_wav_header(prefix: bytes, length: int) -> tuple:
         if pos + 8 > length:
             return ("truncated", None, None, None, None)
         if pos + 8 > len(prefix):
-            return ("unsupported_format", None, None, None, None)
+            return (MORE, None, None, None, None)
         chunk_id = prefix[pos:pos + 4]
         (size,) = struct.unpack_from("<I", prefix, pos + 4)
         body = pos + 8
@@ -64,7 +68,7 @@ def parse_wav_header(prefix: bytes, length: int) -> tuple:
             if body + 16 > length:
                 return ("truncated", None, None, None, None)
             if body + 16 > len(prefix):
-                return ("unsupported_format", None, None, None, None)
+                return (MORE, None, None, None, None)
             tag, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", prefix, body)
             fmt = (tag, channels, rate, bits)
         elif chunk_id == b"data":
@@ -94,7 +98,11 @@ def _decode_block(raw: pd.Series, channels: pd.Series) -> pd.Series:
 
 def _with_header(wav_files: DataFrame, *keep: str) -> DataFrame:
     prefix = F.substring(F.col("content"), 1, HEADER_SCAN_BYTES)
-    parsed = wav_files.select("path", "length", *keep, _wav_header(prefix, F.col("length")).alias("h"))
+    started = wav_files.select("path", "length", *{"content", *keep}, _wav_header(prefix, F.col("length")).alias("started"))
+    # Other files send no bytes to the second parser.
+    rest = F.when(F.col("started.reason") == MORE, F.col("content"))
+    parsed = started.withColumn("whole", _wav_header(rest, F.col("length"))).select(
+        "path", "length", *keep, F.when(F.col("started.reason") == MORE, F.col("whole")).otherwise(F.col("started")).alias("h"))
     return parsed.select(
         "path", "length", *keep, "h.reason", "h.channels", "h.sample_rate", "h.data_offset",
         "h.data_bytes",

@@ -135,6 +135,25 @@ def test_mix_pads_short_files_with_zeros(spark):
     assert rows[16].n_files == 1 and rows[16].samples == [7.0]
 
 
+def test_chunk_headers_behind_a_long_chunk(spark):
+    d = new_tables_dir()
+    pcm = np.asarray(MONO, "<i2").tobytes()
+    late = _riff([(b"fmt ", _fmt()), (b"LIST", b"x" * 70_000), (b"data", pcm)])
+    write_table(d, "wav_files", [("/corpus/raw/late.wav", T0, len(late), late)])
+    assert pa.scan_audio_rejects(spark, d).count() == 0
+    rows = sorted(pa.scan_audio(spark, d).collect(), key=lambda r: r.start_sample)
+    assert np.array_equal(np.concatenate([r.samples for r in rows]), MONO)
+
+
+def test_mix_divides_by_files_without_samples_too(spark):
+    d = new_tables_dir()
+    files = {"/corpus/raw/a.wav": wav_bytes(MONO, 8000), "/corpus/raw/silent.wav": wav_bytes(MONO[:0], 8000)}
+    write_table(d, "wav_files", [(p, T0, len(c), c) for p, c in files.items()])
+    rows = pa.mix_recordings(spark, d).collect()
+    assert {r.n_files for r in rows} == {2}
+    assert np.array_equal(np.concatenate([r.samples for r in sorted(rows, key=lambda r: r.start_sample)]), MONO / 2)
+
+
 def _mono_df(spark, x, rate, block):
     rows = [("/s.wav", rate, len(x), s, [float(v) for v in x[s:s + block]]) for s in range(0, len(x), block)]
     return spark.createDataFrame(rows, "path string, sample_rate int, n_samples long, start_sample long, "

@@ -40,9 +40,9 @@ def test_capture_jobs_match_sql(spark, sf001, duck001, name, sql, key_len):
 # The grammar truth table: (line, strict, lenient, split), None for no row. The lines are made
 # up for the test, several deliberately damaged.
 GRAMMAR_ROWS = [
-    ("0.000000  1.215537", (0.0, 1.215537), (0.0, 1.215537), ("ok", 0.0, 1.215537)),
-    ("This is [some worthless ===-]", None, None, None),
-    ("This is [some worthless ===-]     0.000000  1.215537", None, (0.0, 1.215537), None),
+    ("0.000000  3.250000", (0.0, 3.25), (0.0, 3.25), ("ok", 0.0, 3.25)),
+    ("buffer underrun, 12 blocks", None, None, None),
+    ("buffer underrun, 12 blocks    0.000000  3.250000", None, (0.0, 3.25), None),
     ("11.718750  0.500000  clip_freqsaa", None, (11.71875, 0.5), None),
     ("0.000 0.123", None, None, None),
     ("-1.5  2.0", None, (1.5, 2.0), ("ok", -1.5, 2.0)),

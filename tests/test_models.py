@@ -98,7 +98,7 @@ def test_train_save_load_and_metrics_log(spark, learnable):
     row = pm.train_ad_model(spark, learnable, BINS).first()
     assert row.model == "logistic" and row.validation_auc >= 0.9
     ws = pm.source_workspace(spark, learnable)
-    path = m.latest_model_path(spark, ws.models, "logistic")
+    path = m.latest_model_path(spark, ws.models, "ad-model")
     assert path is not None
     metrics = spark.read.parquet(ws.metrics)
     assert metrics.where(F.col("model_path") == path).count() == 1
@@ -150,3 +150,11 @@ def test_scaled_features_have_unit_training_deviation(spark, learnable):
     rows = pm.scale_features(spark, learnable, BINS).where("part = 'train'").collect()
     x = np.array([r.scaled for r in rows])
     assert np.allclose(x.std(axis=0, ddof=1), 1.0)
+
+
+def test_metrics_log_after_another_model_was_saved(spark, tmp_path, monkeypatch, learnable):
+    fresh = pm.Workspace(str(tmp_path))
+    monkeypatch.setattr(pm, "source_workspace", lambda *_: fresh)
+    pm.model_roundtrip(spark, learnable)
+    assert pm.metrics_log(spark, learnable).count() == 1
+    assert "ad-model" in pm.ad_model_path(spark, learnable)

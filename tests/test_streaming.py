@@ -164,7 +164,7 @@ def test_running_live_query_votes_as_files_arrive(spark):
              for c in ("ad", "game") for k in range(4) for j in range(10) for b in range(3)]
     write_table(d, "tagged_lines", train)
     pm.train_ad_model(spark, d, n_bins=3)
-    model_path = m.latest_model_path(spark, pm.source_workspace(spark, d).models, "logistic")
+    model_path = m.latest_model_path(spark, pm.source_workspace(spark, d).models, "ad-model")
     rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(20)})
     append_part(d, "spectrum_lines", rows[:10], 0)
     out = live.fresh_tables(spark, "running")
@@ -204,7 +204,7 @@ def test_closed_windows_are_appended_once(spark):
              for c in ("ad", "game") for k in range(4) for j in range(10) for b in range(3)]
     write_table(d, "tagged_lines", train)
     pm.train_ad_model(spark, d, n_bins=3)
-    model_path = m.latest_model_path(spark, pm.source_workspace(spark, d).models, "logistic")
+    model_path = m.latest_model_path(spark, pm.source_workspace(spark, d).models, "ad-model")
     rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(60)})
     out = live.fresh_tables(spark, "closed")
     for i, chunk in enumerate([rows[:20], rows[20:40], rows[40:]]):

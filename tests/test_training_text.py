@@ -104,3 +104,12 @@ def test_line_table_is_stored_by_class(spark, odd_text, tmp_path):
     assert stored.where("category = 'ad'").count() == 18
     assert sorted(p for p in os.listdir(tmp_path / "lines") if p.startswith("category=")) == [
         "category=__HIVE_DEFAULT_PARTITION__", "category=ad", "category=game"]
+
+
+def test_clip_in_both_class_folders_counts_once(spark):
+    d = new_tables_dir()
+    lines = [f"{k * 11.71875:.6f}  1.500000  c_freqsaa" for k in range(4)]
+    write_table(d, "tagged_lines", [(f"/corpus/supervised_samples/{c}/freqs/c_freqs-labeled.txt", i + 1, line)
+                                    for c in ("ad", "game") for i, line in enumerate(lines)])
+    rows = tt.training_set(spark, d, n_bins=4).collect()
+    assert [(r.sample_id, r.label, r.intensities) for r in rows] == [("c_freqsaa", 1.0, [1.5] * 4)]
