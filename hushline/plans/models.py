@@ -312,12 +312,12 @@ def scale_features(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -
         "sample_id", "part", "label", vector_to_array(F.col(m.SCALED)).alias("scaled"))
 
 
-def metrics_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metrics_log(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
     """The training metrics log of models trained on these tables (trains the ad model first
     when nothing has been logged yet), newest entries first."""
     ws = source_workspace(spark, tables_dir)
     if not exists(spark, ws.metrics):
-        train_ad_model(spark, tables_dir).collect()
+        train_ad_model(spark, tables_dir, n_bins).collect()
     return spark.read.schema(m.METRICS_SCHEMA).parquet(ws.metrics).orderBy(F.desc("logged_at"))
 
 

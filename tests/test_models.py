@@ -153,8 +153,8 @@ def test_scaled_features_have_unit_training_deviation(spark, learnable):
 
 
 def test_metrics_log_after_another_model_was_saved(spark, tmp_path, monkeypatch, learnable):
-    fresh = pm.Workspace(str(tmp_path))
+    fresh = pm.Workspace(str(tmp_path / "models"))
     monkeypatch.setattr(pm, "source_workspace", lambda *_: fresh)
-    pm.model_roundtrip(spark, learnable)
-    assert pm.metrics_log(spark, learnable).count() == 1
+    pm.model_roundtrip(spark, learnable, BINS)
+    assert pm.metrics_log(spark, learnable, BINS).count() == 1
     assert "ad-model" in pm.ad_model_path(spark, learnable)
