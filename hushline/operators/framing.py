@@ -19,8 +19,9 @@ sorts a whole stream in one task, and one busy stream may hold a large share of
    of one group that falls in one bucket (bounded by the bucket width), with its size, seq
    range, sorted readings and moments;
 4. only partial groups are shuffled by group. A group spanning buckets is merged from its
-   parts; group sizes are summed with a window first, so readings are concatenated only for
-   groups of exactly ``n_bins`` and a stream that runs long without markers is only counted.
+   parts; group sizes are summed first, from columns without readings, so readings are
+   concatenated only for closed groups of exactly ``n_bins``, and the parts of a stream that
+   runs long without markers never leave their bucket.
 
 Frame statistics (mean, population variance, range) are merged from the parts' moments in the
 same aggregation, so later per-element work such as z-scores reads them as plain columns.
@@ -127,9 +128,9 @@ def frames_from_groups(parts: DataFrame, groups: DataFrame, n_bins: int = N_BINS
     """
     complete = groups.where(F.col("closed") & (F.col("n") == n_bins)).select(
         "stream_id", "group_seq", "start_seq", "end_seq", "closing_ts")
-    by_group = Window.partitionBy("stream_id", "group_seq")
-    sized = (parts.withColumn("_total", F.sum("n").over(by_group))
-             .where(F.col("_total") == n_bins).drop("_total"))
+    # Parts longer than a frame are dropped before their readings move.
+    sized = parts.where(F.col("n") <= n_bins).join(
+        complete.select("stream_id", "group_seq"), ["stream_id", "group_seq"], "left_semi")
     merged = sized.groupBy("stream_id", "group_seq").agg(
         F.sort_array(F.flatten(F.collect_list("readings"))).alias("_readings"),
         F.collect_list(F.struct("n", "mean", "m2")).alias("_moments"),

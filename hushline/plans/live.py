@@ -7,10 +7,9 @@ available (``availableNow``) and return the resulting table, which is what a cal
 wants the final result over a table read as a stream needs; live deployments start the same
 queries with a processing-time trigger instead (``start_live_decisions``).
 
-Window votes are stored as mergeable partial counts per batch (frames and ad frames per stream
-and window), so a frame that arrives late still lands in its window and no row is dropped;
-decisions are read from the summed partials, with empty windows between a stream's first and
-last window filled in as ``unmute``.
+No line is dropped as late: readings are framed again where late ones fall
+(``hushline.streaming.stretches``), and votes and decisions follow the latest frames. Empty windows
+between a stream's first and last window are filled in as ``unmute``.
 """
 
 from __future__ import annotations
@@ -18,45 +17,42 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hushline.functions import codes, decisions, grammar
 from hushline.operators import models as m
+from hushline.operators import readings
 from hushline.plans import capture, corpus
 from hushline.plans import models as pm
-from hushline.sources.tables import SPECTRUM_LINES_SCHEMA, stream_parquet, stream_table
-from hushline.streaming import framer
+from hushline.sources.tables import SPECTRUM_LINES_SCHEMA, stream_parquet, stream_table, table_path
+from hushline.streaming import stretches
 from hushline.streaming.sinks import BatchLog, exists, run_until_caught_up
 from hushline.workspace import Workspace
 
 N_BINS = 2048
 WINDOW = "4 seconds"
-# Event-time slack of watermarked aggregations: later rows may be dropped.
-WATERMARK_DELAY = "10 minutes"
-# Event time past a window's end after which its mute decision is final and appended.
+# Event time past a window's end after which its mute decision is appended.
 DECISION_DELAY = "8 seconds"
 
-FRAME_SCHEMA = T.StructType([
-    T.StructField("frame_id", T.StringType()), T.StructField("stream_id", T.StringType()),
-    T.StructField("start_seq", T.LongType()), T.StructField("end_seq", T.LongType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("intensities", T.ArrayType(T.DoubleType())),
+READING_SCHEMA = T.StructType([
+    T.StructField("stream_id", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("freq", T.DoubleType()),
+    T.StructField("intensity", T.DoubleType()),
 ])
-REJECT_SCHEMA = T.StructType([
-    T.StructField("stream_id", T.StringType()), T.StructField("start_seq", T.LongType()),
-    T.StructField("end_seq", T.LongType()), T.StructField("n", T.LongType()),
-    T.StructField("reason", T.StringType()), T.StructField("closing_ts", T.TimestampType()),
+GROUP_SCHEMA = T.StructType([
+    T.StructField("stream_id", T.StringType()), T.StructField("group_seq", T.LongType()),
+    T.StructField("n", T.LongType()), T.StructField("start_seq", T.LongType()),
+    T.StructField("end_seq", T.LongType()), T.StructField("closed", T.BooleanType()),
+    T.StructField("closing_ts", T.TimestampType()), T.StructField("is_frame", T.BooleanType()),
+    T.StructField("intensities", T.ArrayType(T.DoubleType())),
+    T.StructField("prediction", T.DoubleType()), T.StructField("probability", T.DoubleType()),
 ])
+PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampType())])
 LATE_SCHEMA = T.StructType([
     T.StructField("stream_id", T.StringType()), T.StructField("n", T.LongType()),
 ])
-SCORE_SCHEMA = T.StructType([
-    T.StructField("frame_id", T.StringType()), T.StructField("stream_id", T.StringType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("prediction", T.DoubleType()),
-    T.StructField("probability", T.DoubleType()),
-])
 VOTE_SCHEMA = T.StructType([
     T.StructField("stream_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()), T.StructField("n_frames", T.LongType()),
@@ -98,24 +94,20 @@ class LiveTables:
         return f"{self.root}/checkpoints/{name}"
 
     @property
-    def frames(self) -> BatchLog:
-        return self.log("frames", FRAME_SCHEMA)
+    def readings(self) -> BatchLog:
+        return self.log("readings", READING_SCHEMA)
 
     @property
-    def rejects(self) -> BatchLog:
-        return self.log("frame_rejects", REJECT_SCHEMA)
+    def groups(self) -> BatchLog:
+        return self.log("marker_groups", GROUP_SCHEMA)
 
     @property
     def late(self) -> BatchLog:
         return self.log("late_readings", LATE_SCHEMA)
 
     @property
-    def scores(self) -> BatchLog:
-        return self.log("frame_scores", SCORE_SCHEMA)
-
-    @property
-    def votes(self) -> BatchLog:
-        return self.log("window_votes", VOTE_SCHEMA)
+    def progress(self) -> BatchLog:
+        return self.log("progress", PROGRESS_SCHEMA)
 
     @property
     def decisions(self) -> BatchLog:
@@ -183,65 +175,92 @@ def stream_lines(spark: SparkSession, tables_dir: str, out: LiveTables | None =
 
 # ----------------------------------------------------------------------------- frames and votes
 
-def framed_stream(lines: DataFrame, n_bins: int = N_BINS, hold_back_seconds: float = 0.0) -> DataFrame:
-    """Lenient readings framed per stream with checkpointed state (append mode)."""
-    reading = grammar.lenient_reading(F.col("line"))
-    readings = lines.select("stream_id", "seq", "ts", reading.alias("r")).where(
-        F.col("r").isNotNull()).select("stream_id", "seq", "ts", "r.freq", "r.intensity")
-    step = framer.make_framer(n_bins, int(hold_back_seconds * 1_000_000))
-    return readings.groupBy("stream_id").applyInPandasWithState(
-        step, framer.OUTPUT_SCHEMA, framer.STATE_SCHEMA, "append", "NoTimeout")
-
-
 def window_of(ts: str = "ts"):
     return F.window(ts, WINDOW)
 
 
-def live_writer(framed: DataFrame, out: LiveTables, model=None):
-    """Write frames, rejects and late counts; with a model, also scores and window votes."""
+def live_writer(spark: SparkSession, lines: DataFrame, out: LiveTables, model=None, n_bins: int = N_BINS,
+                delay: str = DECISION_DELAY, threshold: float = decisions.MUTE_THRESHOLD):
+    """Keep readings and marker groups up to date with a stream of capture lines.
+
+    ``lines`` is any streaming DataFrame with ``stream_id, seq, ts, line``. Each batch cuts again
+    the stretches that it touches. With a model, the frames found are scored, and the decisions
+    of windows that closed or changed are appended to the decision table.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        frames = batch.where(F.col("kind") == "frame").select(*[f.name for f in FRAME_SCHEMA.fields])
-        out.frames.write(frames, batch_id)
-        out.rejects.write(batch.where(F.col("kind") == "reject").select(
-            "stream_id", "start_seq", "end_seq", "n", "reason", F.col("ts").alias("closing_ts")), batch_id)
-        out.late.write(batch.where(F.col("kind") == "late").select("stream_id", "n"), batch_id)
-        if model is not None:
-            scored = pm.score_vectors(model, frames.select("frame_id", "stream_id", "ts", "intensities"))
-            scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-            out.scores.write(scored, batch_id)
-            votes = scored.groupBy("stream_id", window_of()).agg(
-                F.count(F.lit(1)).alias("n_frames"), F.sum("prediction").cast("long").alias("n_ad"))
-            out.votes.write(votes.select("stream_id", F.col("window.start").alias("window_start"),
-                                         F.col("window.end").alias("window_end"), "n_frames", "n_ad"),
-                            batch_id)
-            scored.unpersist()
+        out.progress.write(batch.agg(F.max("ts").alias("max_ts")), batch_id)
+        new = readings.lenient_readings(batch).dropDuplicates(["stream_id", "seq"])
+        out.readings.write(new, batch_id)
+        new = out.readings.read(spark).where(F.col("batch") == batch_id).drop("batch")
+        known = out.groups.latest(spark, stretches.GROUP_KEYS, batch_id, ["n", "start_seq", "end_seq"])
+        touched = stretches.touched_stretches(new, known, n_bins).checkpoint()
+        seen = known.groupBy("stream_id").agg(F.max("end_seq").alias("last_seq"))
+        out.late.write(new.join(seen, "stream_id").where("seq <= last_seq").groupBy("stream_id").agg(
+            F.count(F.lit(1)).alias("n")), batch_id)
+        earlier = stretches.earlier_readings(touched, out.readings.read(spark, batch_id).drop("batch"))
+        parts = stretches.stretch_parts(new.unionByName(earlier), touched).checkpoint()
+        found = stretches.stretch_groups(parts, touched, n_bins)
+        found = found.withColumn("is_frame", F.col("intensities").isNotNull())
+        if model is None:
+            nothing = F.lit(None).cast("double")
+            found = found.withColumn("prediction", nothing).withColumn("probability", nothing)
         else:
-            votes = frames.groupBy("stream_id", window_of()).agg(F.count(F.lit(1)).alias("n_frames"))
-            out.votes.write(votes.select("stream_id", F.col("window.start").alias("window_start"),
-                                         F.col("window.end").alias("window_end"), "n_frames",
-                                         F.lit(None).cast("long").alias("n_ad")), batch_id)
+            scores = pm.score_vectors(model, found.where("intensities is not null").select(
+                *stretches.GROUP_KEYS, "intensities"))
+            found = found.join(scores.select(*stretches.GROUP_KEYS, "prediction", "probability"),
+                               list(stretches.GROUP_KEYS), "left")
+        out.groups.write(found, batch_id)
+        if model is not None:
+            append_decisions(spark, out, batch_id, delay, threshold)
         batch.unpersist()
 
-    return framed.writeStream.foreachBatch(handle)
+    return lines.writeStream.foreachBatch(handle)
+
+
+def append_decisions(spark: SparkSession, out: LiveTables, batch_id: int, delay: str, threshold: float) -> None:
+    """Append the decisions that a batch closed or changed.
+
+    A window is closed once the latest ts received is ``delay`` past its end. A late line can
+    change a decision, which is then appended again, or take its window away, which is
+    appended with a null action.
+    """
+    keys = ["stream_id", "window_start"]
+    now = out.progress.read(spark, batch_id + 1).agg(F.max("max_ts").alias("max_ts"))
+    closed = mute_decisions(window_votes(spark, out, batch_id + 1), threshold).where(
+        F.col("window_end") + F.expr(f"INTERVAL {delay}") <= now.scalar())
+    values = [c for c in DECISION_SCHEMA.names if c not in keys]
+    before = out.decisions.latest(spark, keys, batch_id).select(*keys, F.struct(*values).alias("_old"))
+    both = closed.select(*keys, F.struct(*values).alias("_new")).join(before, keys, "full")
+    changed = both.where(~F.col("_new").eqNullSafe(F.col("_old"))
+                         & (F.col("_new").isNotNull() | F.col("_old.action").isNotNull()))
+    out.decisions.write(changed.select(*keys, *[F.col(f"_new.{v}").alias(v) for v in values]), batch_id)
 
 
 def run_live(spark: SparkSession, tables_dir: str, out: LiveTables, model_path: str | None = None,
-             n_bins: int = N_BINS, hold_back_seconds: float = 0.0,
-             max_files_per_trigger: int | None = None) -> None:
-    """Run the framing (and, with a model, scoring and voting) query over what is available."""
+             n_bins: int = N_BINS, max_files_per_trigger: int | None = None, delay: str = DECISION_DELAY,
+             threshold: float = decisions.MUTE_THRESHOLD) -> None:
+    """Run the framing (and, with a model, scoring and deciding) query over what is available."""
     model = m.load_pipeline(model_path) if model_path else None
-    framed = framed_stream(lines_source(spark, tables_dir, max_files_per_trigger), n_bins, hold_back_seconds)
-    run_until_caught_up(live_writer(framed, out, model), out.checkpoint("live"))
+    lines = lines_source(spark, tables_dir, max_files_per_trigger)
+    run_until_caught_up(live_writer(spark, lines, out, model, n_bins, delay, threshold), out.checkpoint("live"))
+
+
+def live_frames(spark: SparkSession, out: LiveTables) -> DataFrame:
+    """Frames found so far, each as its latest batch left it."""
+    return out.groups.latest(spark, stretches.GROUP_KEYS).where("intensities is not null").select(
+        F.concat("stream_id", F.lit("_freqs_"), F.col("start_seq").cast("string")).alias("frame_id"),
+        "stream_id", "start_seq", "end_seq", F.col("closing_ts").alias("ts"), "intensities",
+        "prediction", "probability")
 
 
 def stream_frames(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
-                  hold_back_seconds: float = 0.0, out: LiveTables | None = None) -> DataFrame:
-    """Complete frames of the live feed, framed as lines arrive."""
+                  out: LiveTables | None = None) -> DataFrame:
+    """Complete frames of the live feed, framed as lines arrive, in any order."""
     out = out or fresh_tables(spark, "stream_frames")
-    run_live(spark, tables_dir, out, None, n_bins, hold_back_seconds)
-    return out.frames.rows(spark)
+    run_live(spark, tables_dir, out, None, n_bins)
+    return live_frames(spark, out).drop("prediction", "probability")
 
 
 def stream_score(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
@@ -249,7 +268,16 @@ def stream_score(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
     """Every live frame scored with the saved scaler and classifier as it completes."""
     out = out or fresh_tables(spark, "stream_score")
     run_live(spark, tables_dir, out, model_path or pm.ad_model_path(spark, tables_dir), n_bins)
-    return out.scores.rows(spark)
+    return live_frames(spark, out).select("frame_id", "stream_id", "ts", "prediction", "probability")
+
+
+def window_votes(spark: SparkSession, out: LiveTables, before: int | None = None) -> DataFrame:
+    """Frames and ad frames per stream and window, by the latest state of every group."""
+    frames = out.groups.latest(spark, stretches.GROUP_KEYS, before, ["is_frame", "closing_ts", "prediction"])
+    return frames.where("is_frame").groupBy("stream_id", window_of("closing_ts")).agg(
+        F.count(F.lit(1)).alias("n_frames"), F.sum("prediction").cast("long").alias("n_ad")).select(
+        "stream_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "n_frames", "n_ad")
 
 
 def filled_votes(votes: DataFrame) -> DataFrame:
@@ -270,7 +298,7 @@ def window_frame_counts(spark: SparkSession, tables_dir: str, n_bins: int = N_BI
     """Frames per live stream and 4-second window, empty windows included."""
     out = out or fresh_tables(spark, "window_frame_counts")
     run_live(spark, tables_dir, out, None, n_bins)
-    return filled_votes(out.votes.read(spark)).drop("n_ad")
+    return filled_votes(window_votes(spark, out)).drop("n_ad")
 
 
 def mute_decisions(votes: DataFrame, threshold: float = decisions.MUTE_THRESHOLD) -> DataFrame:
@@ -280,96 +308,81 @@ def mute_decisions(votes: DataFrame, threshold: float = decisions.MUTE_THRESHOLD
                          ratio.alias("ad_ratio"), decisions.threshold_action(ratio, threshold).alias("action"))
 
 
-def decision_writer(spark: SparkSession, out: LiveTables, delay: str = DECISION_DELAY,
-                    threshold: float = decisions.MUTE_THRESHOLD):
-    """Append each window's decision to the decision table once it closes.
-
-    Streams the per-batch vote log, sums the votes of each stream and window, and emits a
-    window in append mode when the event-time watermark (latest window end minus ``delay``)
-    has passed it, so each closed window is decided exactly once.
-    """
-    votes = stream_parquet(spark, out.votes.location, T.StructType(
-        [*VOTE_SCHEMA.fields, T.StructField("batch", T.LongType())]))
-    closed = (votes.withWatermark("window_end", delay)
-              .groupBy("stream_id", "window_start", "window_end")
-              .agg(F.sum("n_frames").alias("n_frames"), F.sum("n_ad").alias("n_ad")))
-    ratio = decisions.safe_ratio(F.col("n_ad"), F.col("n_frames"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out.decisions.write(batch.select(
-            "stream_id", "window_start", "window_end", F.col("n_frames").cast("long").alias("n_frames"),
-            ratio.alias("ad_ratio"), decisions.threshold_action(ratio, threshold).alias("action")), batch_id)
-
-    return closed.writeStream.outputMode("append").foreachBatch(handle)
-
-
 def live_mute_decisions(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
-                        threshold: float = decisions.MUTE_THRESHOLD, hold_back_seconds: float = 0.0,
-                        model_path: str | None = None, out: LiveTables | None = None,
-                        delay: str = DECISION_DELAY) -> DataFrame:
+                        threshold: float = decisions.MUTE_THRESHOLD, model_path: str | None = None,
+                        out: LiveTables | None = None, delay: str = DECISION_DELAY) -> DataFrame:
     """One mute decision per live stream and 4-second window from per-frame votes.
 
-    Closed windows are also appended to the decision table (``out.decisions``) as the
-    event-time watermark passes them; the returned result covers every window, including the
-    ones still open at the end of the input and empty windows between a stream's frames.
+    Closed windows are also appended to the decision table; the returned result covers every
+    window, including the ones still open at the end of the input.
     """
     out = out or fresh_tables(spark, "live_mute_decisions")
     run_live(spark, tables_dir, out, model_path or pm.ad_model_path(spark, tables_dir), n_bins,
-             hold_back_seconds)
-    run_until_caught_up(decision_writer(spark, out, delay, threshold), out.checkpoint("decisions"))
-    return mute_decisions(out.votes.read(spark), threshold)
+             delay=delay, threshold=threshold)
+    return mute_decisions(window_votes(spark, out), threshold)
+
+
+def decision_table(spark: SparkSession, out: LiveTables) -> DataFrame:
+    """The appended decisions, each as last corrected."""
+    return out.decisions.latest(spark, ["stream_id", "window_start"]).where("action is not null").select(
+        *DECISION_SCHEMA.names)
+
+
+def closed_window_decisions(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
+                            model_path: str | None = None, out: LiveTables | None = None,
+                            delay: str = "10 minutes") -> DataFrame:
+    """Mute decisions of the windows that ended at least ``delay`` before the latest line."""
+    out = out or fresh_tables(spark, "closed_window_decisions")
+    run_live(spark, tables_dir, out, model_path or pm.ad_model_path(spark, tables_dir), n_bins, delay=delay)
+    return decision_table(spark, out)
 
 
 # ----------------------------------------------------------------------------- window spectra
 
-def window_totals_writer(spark: SparkSession, lines: DataFrame, out: LiveTables,
-                         watermark: str = WATERMARK_DELAY, model=None, n_bins: int = N_BINS):
-    """Per stream, window and exact frequency: running sum and count of strict readings.
+def window_totals(log: DataFrame) -> DataFrame:
+    """Totals per stream, window and exact frequency from the partial sums of all batches."""
+    return log.groupBy("stream_id", "window_start", "window_end", "freq").agg(
+        F.sum("total").alias("total"), F.sum("n").alias("n"))
+
+
+def window_totals_writer(spark: SparkSession, line_stream: DataFrame, out: LiveTables, model=None,
+                         n_bins: int = N_BINS):
+    """Per stream, window and exact frequency: sum and count of strict readings.
 
-    A watermarked streaming aggregation in update mode; each batch writes the new values of
-    the keys it changed, and the totals table keeps the latest value per key. With a model,
-    the windows touched by a batch are re-scored from their mean spectrum.
+    Each batch appends partial sums, so no state is kept and a row counts however late it is.
+    With a model, the windows touched by a batch are scored again from their mean spectrum.
     """
-    reading = grammar.strict_reading(F.col("line"))
-    readings = lines.select("stream_id", "seq", "ts", reading.alias("r")).where(F.col("r").isNotNull())
-    agg = (readings.withWatermark("ts", watermark)
-           .groupBy("stream_id", window_of(), F.col("r.freq").alias("freq"))
-           .agg(F.sum("r.intensity").alias("total"), F.count(F.lit(1)).alias("n")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("stream_id", F.col("window.start").alias("window_start"),
-                            F.col("window.end").alias("window_end"), "freq", "total", "n").persist()
-        out.totals.write(rows, batch_id)
+        parsed = readings.strict_readings(batch)
+        out.totals.write(parsed.groupBy("stream_id", window_of(), "freq").agg(
+            F.sum("intensity").alias("total"), F.count(F.lit(1)).alias("n")).select(
+            "stream_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+            "freq", "total", "n"), batch_id)
         if model is not None:
-            touched = rows.select("stream_id", "window_start").distinct()
-            span = touched.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-            in_span = F.col("window_start").between(span.lo, span.hi) if span.lo is not None else F.lit(False)
-            latest = out.totals.latest(spark, ["stream_id", "window_start", "freq"], in_span).join(
-                touched, ["stream_id", "window_start"], "left_semi")
-            out.spectrum_decisions.write(score_window_spectra(model, window_spectra(latest), n_bins), batch_id)
-        rows.unpersist()
+            log = out.totals.read(spark, batch_id + 1)
+            touched = log.where(F.col("batch") == batch_id).select("stream_id", "window_start").distinct()
+            totals = window_totals(log.join(touched, ["stream_id", "window_start"], "left_semi"))
+            out.spectrum_decisions.write(score_window_spectra(model, window_spectra(totals), n_bins), batch_id)
 
-    return agg.writeStream.outputMode("update").foreachBatch(handle)
+    return line_stream.writeStream.foreachBatch(handle)
 
 
 def run_window_totals(spark: SparkSession, tables_dir: str, out: LiveTables, model_path: str | None = None,
-                      watermark: str = WATERMARK_DELAY, n_bins: int = N_BINS) -> None:
+                      n_bins: int = N_BINS) -> None:
     """Stream lines into the de-duplicated line table, then window totals from that table."""
     run_until_caught_up(line_table_writer(spark, lines_source(spark, tables_dir), out), out.checkpoint("lines"))
     line_stream = stream_parquet(spark, out.lines.location, T.StructType(
         [*LINE_TABLE_SCHEMA.fields, T.StructField("batch", T.LongType())]))
     model = m.load_pipeline(model_path) if model_path else None
-    run_until_caught_up(window_totals_writer(spark, line_stream, out, watermark, model, n_bins),
-                        out.checkpoint("totals"))
+    run_until_caught_up(window_totals_writer(spark, line_stream, out, model, n_bins), out.checkpoint("totals"))
 
 
-def stream_frequency_totals(spark: SparkSession, tables_dir: str, watermark: str = WATERMARK_DELAY,
-                            out: LiveTables | None = None) -> DataFrame:
+def stream_frequency_totals(spark: SparkSession, tables_dir: str, out: LiveTables | None = None) -> DataFrame:
     """Sum and count of readings per live stream, 4-second window and frequency."""
     out = out or fresh_tables(spark, "stream_frequency_totals")
-    run_window_totals(spark, tables_dir, out, None, watermark)
-    return out.totals.latest(spark, ["stream_id", "window_start", "freq"]).select(
-        "stream_id", "window_start", "window_end", "freq", "total", "n")
+    run_window_totals(spark, tables_dir, out)
+    return window_totals(out.totals.rows(spark))
 
 
 def window_spectra(totals: DataFrame) -> DataFrame:
@@ -383,10 +396,9 @@ def window_spectra(totals: DataFrame) -> DataFrame:
                        F.transform("_s", lambda s: s["mean"]).alias("means"))
 
 
-def stream_mean_spectrum(spark: SparkSession, tables_dir: str, watermark: str = WATERMARK_DELAY,
-                         out: LiveTables | None = None) -> DataFrame:
+def stream_mean_spectrum(spark: SparkSession, tables_dir: str, out: LiveTables | None = None) -> DataFrame:
     """Mean spectrum of each live stream for every 4-second window, by ascending frequency."""
-    totals = stream_frequency_totals(spark, tables_dir, watermark, out)
+    totals = stream_frequency_totals(spark, tables_dir, out)
     return window_spectra(totals).select("stream_id", "window_start", "window_end", "n_freqs",
                                          "n_readings", "freqs", "means")
 
@@ -404,12 +416,10 @@ def score_window_spectra(model, spectra: DataFrame, n_bins: int = N_BINS) -> Dat
 
 
 def live_mean_spectrum_decisions(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
-                                 watermark: str = WATERMARK_DELAY, model_path: str | None = None,
-                                 out: LiveTables | None = None) -> DataFrame:
+                                 model_path: str | None = None, out: LiveTables | None = None) -> DataFrame:
     """Average each stream's readings over a window into one spectrum and score it once."""
     out = out or fresh_tables(spark, "live_mean_spectrum_decisions")
-    run_window_totals(spark, tables_dir, out, model_path or pm.ad_model_path(spark, tables_dir),
-                      watermark, n_bins)
+    run_window_totals(spark, tables_dir, out, model_path or pm.ad_model_path(spark, tables_dir), n_bins)
     return out.spectrum_decisions.latest(spark, ["stream_id", "window_start"]).select(
         "stream_id", "window_start", "window_end", "n_readings", "n_freqs", "prediction", "action")
 
@@ -445,21 +455,33 @@ def annotation_merge(spark: SparkSession, tables_dir: str, out: LiveTables | Non
         "clip_id", codes.category(F.col("code")).alias("category"), "labelled_at", "n_valid")
 
 
-def late_readings(spark: SparkSession, out: LiveTables) -> DataFrame:
-    """Readings per stream that arrived with a seq not above the last consumed one."""
-    return out.late.rows(spark).groupBy("stream_id").agg(F.sum("n").alias("n"))
-
-
+def late_readings(spark: SparkSession, tables_dir: str, chunk_rows: int = 1 << 18) -> DataFrame:
+    """Per stream, readings that arrived with a seq not above one received before, copies included.
 
-def start_live_decisions(spark: SparkSession, source: str, out: LiveTables, model_path: str,
-                         n_bins: int = N_BINS, hold_back_seconds: float = 0.0,
-                         trigger: str = WINDOW):
-    """Start the live framing, scoring and voting query on a growing folder of capture
-    files, one micro-batch per ``trigger`` interval. Returns the running query; decisions
-    are read with ``mute_decisions(out.votes.read(spark))``."""
-    model = m.load_pipeline(model_path)
-    lines = stream_parquet(spark, source, SPECTRUM_LINES_SCHEMA)
-    writer = live_writer(framed_stream(lines, n_bins, hold_back_seconds), out, model)
+    Rows arrive in file order, older files first. A running maximum inside each chunk of a file
+    is completed by that of the chunks before, so no stream is sorted as a whole.
+    """
+    lines = spark.read.schema(SPECTRUM_LINES_SCHEMA).parquet(table_path(tables_dir, "spectrum_lines"))
+    row = F.col("_metadata.row_index")
+    arrived = lines.where(F.col("line").rlike(grammar.LENIENT_PATTERN)).select(
+        "stream_id", "seq", row.alias("_row"), F.struct(
+            F.col("_metadata.file_modification_time").alias("at"), F.col("_metadata.file_path").alias("file"),
+            F.floor(row / chunk_rows).alias("part")).alias("_chunk"))
+    before = (Window.unboundedPreceding, -1)
+    chunks = arrived.groupBy("stream_id", "_chunk").agg(F.max("seq").alias("_max")).select(
+        "stream_id", "_chunk",
+        F.max("_max").over(Window.partitionBy("stream_id").orderBy("_chunk").rowsBetween(*before)).alias("_carried"))
+    highest = F.max("seq").over(Window.partitionBy("stream_id", "_chunk").orderBy("_row").rowsBetween(*before))
+    return arrived.withColumn("_highest", highest).join(chunks, ["stream_id", "_chunk"]).where(
+        F.col("seq") <= F.greatest("_highest", "_carried")).groupBy("stream_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def start_live_decisions(spark: SparkSession, lines: DataFrame, out: LiveTables, model_path: str,
+                         n_bins: int = N_BINS, delay: str = DECISION_DELAY, trigger: str = WINDOW):
+    """Start the live query on a streaming DataFrame of capture lines (``stream_id, seq, ts,
+    line``), one micro-batch per ``trigger`` interval. Returns the running query, which appends
+    decisions as windows close; ``decision_table`` reads them."""
+    writer = live_writer(spark, lines, out, m.load_pipeline(model_path), n_bins, delay)
     return (writer.option("checkpointLocation", out.checkpoint("live"))
             .trigger(processingTime=trigger).start())
 
@@ -513,22 +535,19 @@ SELECT clip_id, category, labelled_at, n_valid FROM lab
 """
 
 
-def stream_frame_rejects(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
-                         hold_back_seconds: float = 0.0, out: LiveTables | None = None) -> DataFrame:
-    """Closed groups of the wrong size found by the live framer, with their closing ts.
+def frame_rejects(spark: SparkSession, out: LiveTables) -> DataFrame:
+    """Closed groups of the wrong size, each as its latest batch left it."""
+    return out.groups.latest(spark, stretches.GROUP_KEYS, columns=[
+        "start_seq", "end_seq", "n", "closed", "closing_ts", "is_frame"]).where("closed and n > 0 and not is_frame").select(
+        "stream_id", "start_seq", "end_seq", "n", F.lit("size").alias("reason"), "closing_ts")
 
-    Open tails stay in the framer's state and are not listed."""
-    out = out or fresh_tables(spark, "stream_frame_rejects")
-    run_live(spark, tables_dir, out, None, n_bins, hold_back_seconds)
-    return out.rejects.rows(spark)
 
-
-def stream_late_readings(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
-                         hold_back_seconds: float = 0.0, out: LiveTables | None = None) -> DataFrame:
-    """Per live stream, readings that arrived with a seq not above the last consumed one."""
-    out = out or fresh_tables(spark, "late_readings")
-    run_live(spark, tables_dir, out, None, n_bins, hold_back_seconds)
-    return late_readings(spark, out)
+def stream_frame_rejects(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
+                         out: LiveTables | None = None) -> DataFrame:
+    """Closed groups of the wrong size found by the live framer; open tails are not listed."""
+    out = out or fresh_tables(spark, "stream_frame_rejects")
+    run_live(spark, tables_dir, out, None, n_bins)
+    return frame_rejects(spark, out)
 
 
 # Jobs of this module that take (spark, tables_dir) and return a DataFrame.
@@ -538,10 +557,11 @@ JOBS = (
     "stream_score",
     "window_frame_counts",
     "live_mute_decisions",
+    "closed_window_decisions",
     "stream_frequency_totals",
     "stream_mean_spectrum",
     "live_mean_spectrum_decisions",
     "annotation_merge",
-    "stream_late_readings",
+    "late_readings",
     "stream_frame_rejects",
 )

@@ -1 +1 @@
-"""The stateful live framer and exactly-once table sinks for ``foreachBatch``."""
+"""Framing of live readings and exactly-once table sinks for ``foreachBatch``."""

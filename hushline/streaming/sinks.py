@@ -49,14 +49,12 @@ class BatchLog:
         df = spark.read.schema(full).parquet(self.location)
         return df.where(F.col(BATCH) < before) if before is not None else df
 
-    def latest(self, spark: SparkSession, keys: Sequence[str], where=None) -> DataFrame:
-        """One row per key: the one written by the highest batch. ``where`` (a column
-        condition) narrows the rows read first, so Parquet statistics can skip files."""
-        values = [f.name for f in self.schema.fields if f.name not in keys]
-        log = self.read(spark)
-        if where is not None:
-            log = log.where(where)
-        rows = log.groupBy(*keys).agg(
+    def latest(self, spark: SparkSession, keys: Sequence[str], before: int | None = None,
+               columns: Sequence[str] | None = None) -> DataFrame:
+        """One row per key: the one written by the highest batch, optionally of those before
+        ``before``. ``columns`` names the values to read besides the keys."""
+        values = [c for c in columns or self.schema.names if c not in keys]
+        rows = self.read(spark, before).groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
         return rows.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hushline.operators import framing, readings
 from hushline.operators.ordering import ordered_positions
 from hushline.sources.tables import SPECTRUM_LINES_SCHEMA
+from hushline.streaming import stretches
 
 T0 = dt.datetime(2026, 11, 4, 18, 0, 0)
 SETTINGS = settings(max_examples=12, deadline=None,
@@ -79,58 +80,24 @@ def test_positions_match_ranks(spark, keys, width):
     assert got == expected
 
 
-class _State:
-    """Stand-in for Spark's group state, holding the framer's state row between batches."""
-
-    def __init__(self):
-        self.row = None
-
-    @property
-    def exists(self):
-        return self.row is not None
-
-    @property
-    def get(self):
-        return self.row
-
-    def update(self, row):
-        self.row = row
-
-
-def _run_framer(rows, cuts, n_bins, hold_back):
-    import pandas as pd
-
-    from hushline.streaming import framer
-
-    step = framer.make_framer(n_bins, hold_back)
-    state = _State()
-    out = []
-    bounds = [0, *sorted(cuts), len(rows)]
-    for lo, hi in zip(bounds, bounds[1:]):
-        batch = rows[lo:hi]
-        if not batch:
-            continue
-        pdf = pd.DataFrame({"stream_id": "a", "seq": [r[0] for r in batch],
-                            "ts": [pd.Timestamp(T0) + pd.Timedelta(microseconds=r[1]) for r in batch],
-                            "freq": [r[2] for r in batch], "intensity": [r[3] for r in batch]})
-        for df in step(("a",), iter([pdf]), state):
-            out.extend(df.itertuples(index=False))
-    return out
-
-
-@settings(max_examples=60, deadline=None)
+@settings(SETTINGS, max_examples=5)
 @given(freqs=st.lists(st.sampled_from([0.0, 1.0, 2.0]), min_size=1, max_size=60),
        n_bins=st.integers(2, 4), data=st.data())
-def test_stream_framer_is_independent_of_batch_cuts(freqs, n_bins, data):
-    rows = [(q, q * 1000, f, float(q % 7)) for q, f in enumerate(freqs)]
-    # Move some rows later in arrival order, by less than the hold-back.
-    arrival = sorted(range(len(rows)), key=lambda i: i + data.draw(st.integers(0, 3), label=f"lag{i}"))
-    arrived = [rows[i] for i in arrival]
-    cuts = data.draw(st.lists(st.integers(0, len(rows)), max_size=6), label="cuts")
-    # A final pair of readings far in the future settles everything before them.
-    tail = [(10_000, 10**12, 0.0, 1.0), (10_001, 2 * 10**12, 1.0, 1.0)]
-    out = _run_framer(arrived + tail, cuts, n_bins, hold_back=10_000)
-    got = {(r.frame_id, tuple(r.intensities)) for r in out if r.kind == "frame"}
-    expected, _ = frames_by_rule([("a", q, f, x) for q, _, f, x in rows + tail], n_bins)
+def test_stretches_are_independent_of_arrival_order(spark, freqs, n_bins, data):
+    rows = data.draw(st.permutations([(q, f, float(q % 7)) for q, f in enumerate(freqs)]), label="arrival")
+    cuts = sorted(data.draw(st.lists(st.integers(0, len(rows)), max_size=3), label="cuts"))
+    columns = "stream_id string, seq long, ts timestamp, freq double, intensity double"
+    groups = {}
+    for lo, hi in zip([0, *cuts], [*cuts, len(rows)]):
+        seen, new = (spark.createDataFrame([("a", q, T0 + dt.timedelta(seconds=q), f, x) for q, f, x in part], columns)
+                     for part in (rows[:lo], rows[lo:hi]))
+        known = spark.createDataFrame([("a", g, r.n, r.start_seq, r.end_seq) for g, r in groups.items()],
+                                      "stream_id string, group_seq long, n long, start_seq long, end_seq long")
+        touched = stretches.touched_stretches(new, known, n_bins)
+        parts = stretches.stretch_parts(new.unionByName(stretches.earlier_readings(touched, seen)), touched)
+        found = stretches.stretch_groups(parts, touched, n_bins)
+        groups |= {r.group_seq: r for r in found.collect()}
+    got = {(f"a_freqs_{r.start_seq}", tuple(r.intensities)) for r in groups.values() if r.intensities}
+    expected, _ = frames_by_rule([("a", q, f, x) for q, f, x in sorted(rows)], n_bins)
     assert got == expected
-    assert not [r for r in out if r.kind == "late"]
+    assert sum(r.n for r in groups.values()) == len(rows)

@@ -34,6 +34,10 @@ def _batch_frames(spark, tables_dir, n_bins):
     return frames.collect()
 
 
+def _live_frames(spark, out):
+    return live.live_frames(spark, out).drop("prediction", "probability").collect()
+
+
 def _two_streams():
     a = _rows("a", FIXTURE, junk=[4])
     b = _rows("b", {q: [0, 1, 2][q % 3] for q in range(30)}, seconds_per_seq=0.5)
@@ -47,9 +51,9 @@ def test_stream_frames_equal_batch_for_every_cut(spark, parts):
     write_table(d, "spectrum_lines", _two_streams(), parts=parts)
     out = live.fresh_tables(spark, "frames-cut")
     live.run_live(spark, d, out, None, n_bins=3, max_files_per_trigger=1)
-    ok, why = rows_match(out.frames.rows(spark).collect(), _batch_frames(spark, d, 3), 1)
+    ok, why = rows_match(_live_frames(spark, out), _batch_frames(spark, d, 3), 1)
     assert ok, why
-    rejects = sorted((r.stream_id, r.start_seq, r.n, r.reason) for r in out.rejects.rows(spark).collect())
+    rejects = sorted((r.stream_id, r.start_seq, r.n, r.reason) for r in live.frame_rejects(spark, out).collect())
     assert ("a", 0, 1, "size") in rejects and ("a", 7, 4, "size") in rejects
 
 
@@ -60,30 +64,45 @@ def test_restart_resumes_mid_frame(spark):
     for i, chunk in enumerate([rows[:9], rows[9:23], rows[23:]]):
         append_part(d, "spectrum_lines", chunk, i)
         live.run_live(spark, d, out, None, n_bins=3)
-    ok, why = rows_match(out.frames.rows(spark).collect(), _batch_frames(spark, d, 3), 1)
+    ok, why = rows_match(_live_frames(spark, out), _batch_frames(spark, d, 3), 1)
     assert ok, why
-    # The redelivered copies arrive after their stream moved on: counted, not consumed.
-    assert {r.stream_id: r.n for r in live.late_readings(spark, out).collect()} == {"a": 1, "b": 1}
+    # The redelivered copies arrive after their stream moved on.
+    assert {r.stream_id: r.n for r in out.late.rows(spark).collect()} == {"a": 1, "b": 1}
 
 
-def test_hold_back_lets_late_rows_slot_in(spark):
-    freqs = {q: [0, 1, 2][q % 3] for q in range(24)}
-    rows = _rows("s", freqs)
-    late, rest = rows[6:9], rows[:6] + rows[9:]
-    # Two sentinel readings far in the future push event time past the hold-back.
-    tail = [("s", 1000, T0 + dt.timedelta(seconds=5000), "0.000000  1.000000"),
-            ("s", 1001, T0 + dt.timedelta(seconds=9000), "1.000000  1.000000")]
+def test_late_readings_reach_their_frames(spark):
+    rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(24)})
+    # A whole frame, a marker and the stream's first readings arrive after later ones.
+    late = [*rows[:4], *rows[6:9], rows[12]]
     d = new_tables_dir()
-    for i, chunk in enumerate([rest[:12], late, rest[12:], tail]):
+    for i, chunk in enumerate([[r for r in rows[:18] if r not in late], late[4:], rows[18:], late[:4]]):
         append_part(d, "spectrum_lines", chunk, i)
-    strict = live.fresh_tables(spark, "no-hold-back")
-    live.run_live(spark, d, strict, None, n_bins=3, max_files_per_trigger=1)
-    assert live.late_readings(spark, strict).first().n == 3
-    held = live.fresh_tables(spark, "hold-back")
-    live.run_live(spark, d, held, None, n_bins=3, hold_back_seconds=120, max_files_per_trigger=1)
-    ok, why = rows_match(held.frames.rows(spark).collect(), _batch_frames(spark, d, 3), 1)
+    out = live.fresh_tables(spark, "late")
+    live.run_live(spark, d, out, None, n_bins=3, max_files_per_trigger=1)
+    ok, why = rows_match(_live_frames(spark, out), _batch_frames(spark, d, 3), 1)
+    assert ok, why
+    assert len(_live_frames(spark, out)) == 7 and live.frame_rejects(spark, out).count() == 0
+    assert sum(r.n for r in out.late.rows(spark).collect()) == len(late)
+
+
+def test_frames_of_shuffled_table_equal_batch(spark, sf001):
+    rows = read_table(spark, sf001, "spectrum_lines").orderBy("ts", "seq").toPandas()
+    rows["ts"] = rows["ts"].dt.tz_localize("UTC")
+    rows = list(rows.itertuples(index=False, name=None))
+    d = new_tables_dir()
+    write_table(d, "spectrum_lines", rows[::2] + rows[1::2], parts=8)
+    out = live.fresh_tables(spark, "shuffled")
+    live.run_live(spark, d, out, max_files_per_trigger=1)
+    ok, why = rows_match(_live_frames(spark, out), capture.frame_by_marker(spark, sf001).collect(), 1)
     assert ok, why
-    assert live.late_readings(spark, held).count() == 0
+
+
+@pytest.mark.parametrize("parts,chunk_rows", [(1, 1 << 18), (1, 2), (3, 2)])
+def test_late_readings_are_counted_by_arrival(spark, parts, chunk_rows):
+    rows = [("s", q, T0 + dt.timedelta(seconds=q), "1.000000  1.000000") for q in [1, 5, 3, 4, 6, 2, 5, 7]]
+    d = new_tables_dir()
+    write_table(d, "spectrum_lines", rows, parts=parts)
+    assert [tuple(r) for r in live.late_readings(spark, d, chunk_rows).collect()] == [("s", 4)]
 
 
 def test_line_table_is_exactly_once(spark):
@@ -107,10 +126,10 @@ def test_window_counts_fill_empty_windows(spark):
     out = live.fresh_tables(spark, "windows")
     live.run_live(spark, d, out, None, n_bins=3)
     counts = [(r.window_start - T0.replace(tzinfo=None)).seconds for r in
-              live.filled_votes(out.votes.read(spark)).orderBy("window_start").collect()]
+              live.filled_votes(live.window_votes(spark, out)).orderBy("window_start").collect()]
     assert counts == [0, 4, 8, 12, 16, 20, 24, 28]
     n = {(r.window_start - T0.replace(tzinfo=None)).seconds: r.n_frames
-         for r in live.filled_votes(out.votes.read(spark)).collect()}
+         for r in live.filled_votes(live.window_votes(spark, out)).collect()}
     assert n[0] == 1 and n[4] == 1 and n[8] == 0 and n[24] == 1 and n[28] == 1
     assert sum(n.values()) == 4
 
@@ -168,7 +187,7 @@ def test_running_live_query_votes_as_files_arrive(spark):
     rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(20)})
     append_part(d, "spectrum_lines", rows[:10], 0)
     out = live.fresh_tables(spark, "running")
-    query = live.start_live_decisions(spark, f"{d}/spectrum_lines.parquet", out, model_path,
+    query = live.start_live_decisions(spark, live.lines_source(spark, d), out, model_path,
                                       n_bins=3, trigger="1 second")
     try:
         query.processAllAvailable()
@@ -176,7 +195,7 @@ def test_running_live_query_votes_as_files_arrive(spark):
         query.processAllAvailable()
     finally:
         query.stop()
-    decisions = live.mute_decisions(out.votes.read(spark)).collect()
+    decisions = live.mute_decisions(live.window_votes(spark, out)).collect()
     assert sum(r.n_frames for r in decisions) == 6
     assert {r.action for r in decisions} <= {"mute", "unmute"}
 
@@ -205,18 +224,19 @@ def test_closed_windows_are_appended_once(spark):
     write_table(d, "tagged_lines", train)
     pm.train_ad_model(spark, d, n_bins=3)
     model_path = m.latest_model_path(spark, pm.source_workspace(spark, d).models, "ad-model")
-    rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(60)})
+    # A long gap leaves empty windows; one frame arrives after its window was decided.
+    rows = _rows("s", {q: [0, 1, 2][q % 3] for q in [*range(30), *range(60, 90)]})
+    late, rest = rows[9:12], rows[:9] + rows[12:]
     out = live.fresh_tables(spark, "closed")
-    for i, chunk in enumerate([rows[:20], rows[20:40], rows[40:]]):
+    for i, chunk in enumerate([rest[:20], rest[20:40], late, rest[40:]]):
         append_part(d, "spectrum_lines", chunk, i)
         complete = live.live_mute_decisions(spark, d, n_bins=3, model_path=model_path, out=out).collect()
-    appended = out.decisions.rows(spark).collect()
-    keys = [(r.stream_id, r.window_start) for r in appended]
-    assert len(keys) == len(set(keys)) and len(keys) >= 10
-    full = {(r.stream_id, r.window_start): (r.n_frames, r.action) for r in complete}
-    assert all(full[(r.stream_id, r.window_start)] == (r.n_frames, r.action) for r in appended)
-    last_end = max(r.window_end for r in complete)
-    assert all((last_end - r.window_end).total_seconds() >= 8 for r in appended)
+    decided = live.decision_table(spark, out).collect()
+    latest = max(r[2] for r in rows).replace(tzinfo=None)
+    assert sorted(decided) == sorted(r for r in complete if r.window_end + dt.timedelta(seconds=8) <= latest)
+    assert any(r.n_frames == 0 for r in decided)
+    # Only the windows that the late frame changed were appended again.
+    assert 0 < out.decisions.rows(spark).count() - len(decided) <= 2
 
 
 def test_live_rejects_equal_batch_closed_rejects(spark):
