@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from hushline.plans import audio, capture, corpus, live, models, training_text
+from hushline.plans import audio, broadcasts, capture, corpus, live, models, training_text
 from hushline.session import build_session
 
-MODULES = [capture, training_text, models, audio, corpus, live]
+MODULES = [capture, training_text, models, audio, corpus, live, broadcasts]
 
 
 def jobs() -> dict[str, object]:

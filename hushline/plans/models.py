@@ -2,8 +2,8 @@
 
 Every job builds the example table once (training text -> 2,048-wide examples -> hash split),
 cuts its lineage with a reliable checkpoint in the shared folder, fits the scaler on training
-rows only, and keeps the scaled examples cached for all fits that follow. The test part is
-never read. Fitted models are saved together with their scaler under timestamped names in the
+rows only, and keeps the scaled examples cached for all fits that follow. The test part takes no
+part in fitting or in the reported measures. Fitted models are saved together with their scaler under timestamped names in the
 workspace of the training source, and every fit appends a row to the metrics log.
 """
 
@@ -55,6 +55,8 @@ class Prepared:
     validation: DataFrame
     n_train: int
     n_validation: int
+    n_ad: int
+    n_game: int
     workspace: Workspace
     run_id: str
 
@@ -67,18 +69,22 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> Prepared:
-    examples = training_text.with_split(training_text.training_examples(spark, tables_dir, n_bins))
-    examples = m.with_features(examples.where(F.col("part") != "test")).select(
-        "sample_id", "label", "part", "file_name", m.FEATURES).checkpoint()
+    return prepare_examples(training_text.training_examples(spark, tables_dir, n_bins),
+                            source_workspace(spark, tables_dir))
+
+
+def prepare_examples(examples: DataFrame, workspace: Workspace) -> Prepared:
+    """Split and scale examples (``sample_id, label, intensities``) of any source."""
+    examples = m.with_features(training_text.with_split(examples)).select(
+        "sample_id", "label", "part", m.FEATURES).checkpoint()
     train = examples.where(F.col("part") == "train")
     scaler_model = m.scaler().fit(train)
     scaled = scaler_model.transform(examples)
     train_s = scaled.where(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     validation_s = scaled.where(F.col("part") == "validation").persist(StorageLevel.MEMORY_AND_DISK)
-    counts = examples.groupBy().agg(F.count_if(F.col("part") == "train").alias("t"),
-                                    F.count_if(F.col("part") == "validation").alias("v")).first()
-    return Prepared(scaler_model, train_s, validation_s, int(counts.t), int(counts.v),
-                    source_workspace(spark, tables_dir), uuid.uuid4().hex)
+    counts = examples.agg(*[F.count_if(c) for c in (
+        F.col("part") == "train", F.col("part") == "validation", F.col("label") == 1.0, F.col("label") == 0.0)]).first()
+    return Prepared(scaler_model, train_s, validation_s, *counts, workspace, uuid.uuid4().hex)
 
 
 def _auc_pair(fitted, train: DataFrame, validation: DataFrame) -> tuple:
@@ -113,12 +119,7 @@ def train_ad_model(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
     """Train the logistic ad classifier, save it with its scaler, log and report its AUCs."""
     p = prepare(spark, tables_dir, n_bins)
     try:
-        r = _fit_logistic(p, reg_param, elastic_net_param, max_iter, save=AD_MODEL)
-        params = {"elasticNetParam": elastic_net_param, "maxIter": max_iter, "regParam": reg_param}
-        _log(spark, p, [{"run_id": p.run_id, "model": "logistic", "n_train": p.n_train,
-                         "metric": "areaUnderROC", "train_value": r["train_auc"],
-                         "validation_value": r["validation_auc"],
-                         "params": m.sorted_params(params), "model_path": r["model_path"]}])
+        r = fit_ad_model(spark, p, reg_param, elastic_net_param, max_iter)
         return spark.createDataFrame(
             [("logistic", p.n_train, r["train_auc"], r["validation_auc"], float(reg_param),
               float(elastic_net_param))],
@@ -128,6 +129,18 @@ def train_ad_model(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
         p.release()
 
 
+def fit_ad_model(spark: SparkSession, p: Prepared, reg_param: float = 0.0001,
+                 elastic_net_param: float = 0.0, max_iter: int = 3000) -> dict:
+    """Fit the logistic ad classifier, save it with its scaler and log its AUCs."""
+    r = _fit_logistic(p, reg_param, elastic_net_param, max_iter, save=AD_MODEL)
+    params = {"elasticNetParam": elastic_net_param, "maxIter": max_iter, "regParam": reg_param}
+    _log(spark, p, [{"run_id": p.run_id, "model": "logistic", "n_train": p.n_train,
+                     "metric": "areaUnderROC", "train_value": r["train_auc"],
+                     "validation_value": r["validation_auc"],
+                     "params": m.sorted_params(params), "model_path": r["model_path"]}])
+    return r
+
+
 def _logistic_sweep(spark, p: Prepared, reg_params: list[float], elastic_net: float,
                     max_iter: int) -> list[dict]:
     def one(reg):
@@ -299,6 +312,43 @@ def model_comparison(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS)
         p.release()
 
 
+def cross_channel_errors(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
+    """Errors on each channel's examples by a model of all other channels.
+
+    The channel is the sample id up to its first ``_``. One model is fitted per channel, so the
+    number of channels bounds the driver's list; examples stay distributed. Errors are null
+    where the other channels lack a class.
+    """
+    examples = m.with_features(training_text.training_set(spark, tables_dir, n_bins)).select(
+        F.substring_index("sample_id", "_", 1).alias("channel"), "label", m.FEATURES).checkpoint()
+    channels = examples.groupBy("channel").agg(F.count_if(F.col("label") == 1.0).alias("n_ad"),
+                                               F.count_if(F.col("label") == 0.0).alias("n_game")).collect()
+    all_ads, all_games = sum(c.n_ad for c in channels), sum(c.n_game for c in channels)
+
+    def one(c):
+        n_ad, n_game = all_ads - c.n_ad, all_games - c.n_game
+        if not (n_ad and n_game):
+            return c.channel, n_ad + n_game, c.n_ad, c.n_game, None, None
+        others = examples.where(F.col("channel") != c.channel)
+        scaler_model = m.scaler().fit(others)
+        fitted = m.logistic().fit(scaler_model.transform(others))
+        own = fitted.transform(scaler_model.transform(examples.where(F.col("channel") == c.channel)))
+        wrong = own.agg(F.count_if(F.expr("label = 1 and prediction = 0")).alias("ads"),
+                        F.count_if(F.expr("label = 0 and prediction = 1")).alias("games")).first()
+        return c.channel, n_ad + n_game, c.n_ad, c.n_game, wrong.ads, wrong.games
+
+    with ThreadPoolExecutor(FIT_PARALLELISM) as pool:
+        rows = list(pool.map(one, channels))
+    run_id = uuid.uuid4().hex
+    m.append_metrics(spark, source_workspace(spark, tables_dir).metrics, [
+        {"run_id": run_id, "model": "logistic", "n_train": n_train, "metric": "errorRate",
+         "validation_value": (missed + false) / (n_ad + n_game),
+         "params": m.sorted_params({**m.LOGISTIC_DEFAULTS, "heldOutChannel": channel})}
+        for channel, n_train, n_ad, n_game, missed, false in rows if missed is not None])
+    return spark.createDataFrame(rows, "channel string, n_train bigint, n_ad bigint, n_game bigint, "
+                                       "missed_ads bigint, false_ads bigint")
+
+
 def scale_features(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
     """Every example of every part scaled by the deviations of the training part.
 
@@ -353,18 +403,34 @@ def clip_decisions(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
                    threshold: float = decisions.MUTE_THRESHOLD,
                    model_path: str | None = None) -> DataFrame:
     """Replay the mute vote over every labelled training clip with the saved model."""
+    votes = clip_votes(spark, tables_dir, training_text.training_examples(spark, tables_dir, n_bins), model_path)
+    return votes.select("clip_id", "label", "n_frames", "ad_ratio",
+                        decisions.threshold_action(F.col("ad_ratio"), threshold).alias("action"))
+
+
+def clip_votes(spark: SparkSession, tables_dir: str, examples: DataFrame, model_path: str | None) -> DataFrame:
+    """Per clip of the examples: label, frames and the share of them predicted ad."""
     model = m.load_pipeline(model_path or ad_model_path(spark, tables_dir))
-    examples = training_text.training_examples(spark, tables_dir, n_bins).withColumn(
-        "clip_id", paths.strip_suffix(F.col("file_name"), "_freqs-labeled.txt"))
-    scored = score_vectors(model, examples.select("clip_id", "label", "intensities"))
-    votes = scored.groupBy("clip_id").agg(
-        F.max("label").alias("label"),
-        F.count(F.lit(1)).alias("n_frames"),
-        F.sum("prediction").alias("n_ad"),
-    )
-    ratio = decisions.safe_ratio(F.col("n_ad"), F.col("n_frames"))
-    return votes.select("clip_id", "label", "n_frames", ratio.alias("ad_ratio"),
-                        decisions.threshold_action(ratio, threshold).alias("action"))
+    clip = paths.strip_suffix(F.col("file_name"), "_freqs-labeled.txt")
+    scored = score_vectors(model, examples.select(clip.alias("clip_id"), "label", "intensities"))
+    return scored.groupBy("clip_id").agg(
+        F.max("label").alias("label"), F.count(F.lit(1)).alias("n_frames"),
+        decisions.safe_ratio(F.sum("prediction"), F.count(F.lit(1))).alias("ad_ratio"))
+
+
+def mute_threshold_errors(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
+                          model_path: str | None = None) -> DataFrame:
+    """Ads left audible and games muted at each threshold 0.0, 0.1 .. 1.0.
+
+    Only examples that the model wasn't trained on vote; clips without any are left out.
+    """
+    unseen = training_text.with_split(training_text.training_examples(spark, tables_dir, n_bins)).where("part <> 'train'")
+    ad, muted = F.col("label") == 1.0, lambda t: F.col("ad_ratio") >= F.lit(t)
+    errors = clip_votes(spark, tables_dir, unseen, model_path).agg(F.array(*[
+        F.struct(F.lit(t).alias("threshold"), F.count_if(ad).alias("n_ad"), F.count_if(~ad).alias("n_game"),
+                 F.count_if(ad & ~muted(t)).alias("missed_ads"), F.count_if(~ad & muted(t)).alias("false_mutes"))
+        for t in (k / 10 for k in range(11))]).alias("rows"))
+    return errors.select(F.inline("rows"))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
@@ -404,6 +470,8 @@ JOBS = (
     "train_gbt",
     "train_mlp",
     "model_comparison",
+    "cross_channel_errors",
+    "mute_threshold_errors",
     "model_roundtrip",
     "batch_score_frames",
     "clip_decisions",

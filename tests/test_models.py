@@ -67,7 +67,7 @@ def learnable():
             name = f"c_{cls}{clip}_freqs-labeled.txt"
             lines = []
             for chunk in range(10):
-                tag = f"c_{cls}{clip}_freqs{chr(97 + chunk // 26)}{chr(97 + chunk % 26)}"
+                tag = f"c{clip % 3}_{cls}{clip}_freqs{chr(97 + chunk // 26)}{chr(97 + chunk % 26)}"
                 for b in range(BINS):
                     x = rng.uniform(1.0, 2.0) + (0.6 if cls == "ad" and b >= 8 else 0.0)
                     lines.append(f"{b * 11.71875:.6f}  {x:.6f}  {tag}")
@@ -146,6 +146,22 @@ def test_clip_decisions_follow_labels(spark, learnable):
     assert sum(r.action == "unmute" for r in games) >= 0.85 * len(games)
 
 
+def test_errors_on_channels_left_out(spark, learnable):
+    rows = pm.cross_channel_errors(spark, learnable, BINS).collect()
+    assert sorted((r.channel, r.n_ad, r.n_game) for r in rows) == [("c0", 20, 19), ("c1", 20, 20), ("c2", 20, 20)]
+    assert {r.n_train + r.n_ad + r.n_game for r in rows} == {119}
+    assert all(r.missed_ads + r.false_ads <= 6 for r in rows)
+
+
+def test_mute_threshold_errors(spark, learnable):
+    pm.train_ad_model(spark, learnable, BINS)
+    rows = pm.mute_threshold_errors(spark, learnable, BINS).collect()
+    assert [r.threshold for r in rows] == [k / 10 for k in range(11)]
+    assert rows[0].missed_ads == 0 and rows[0].false_mutes == rows[0].n_game
+    assert [r.missed_ads for r in rows] == sorted(r.missed_ads for r in rows)
+    assert [r.false_mutes for r in rows] == sorted((r.false_mutes for r in rows), reverse=True)
+
+
 def test_scaled_features_have_unit_training_deviation(spark, learnable):
     rows = pm.scale_features(spark, learnable, BINS).where("part = 'train'").collect()
     x = np.array([r.scaled for r in rows])
