@@ -140,30 +140,36 @@ def _block_sums(batches):
 
 # ----------------------------------------------------------------------------- frames
 
-def frames_from_blocks(mono: DataFrame, frame_size: int, hop: int, lead: int,
-                       n_frames: Column, block_samples: int | None = None) -> DataFrame:
+def frames_from_blocks(mono: DataFrame, frame_size: int, hop: int, lead: int, n_frames: Column,
+                       block_samples: int | None = None, overlap: int = 0) -> DataFrame:
     """Frames of ``frame_size`` samples taken every ``hop`` samples from a signal padded with
     ``lead`` zeros in front and zeros past its end.
 
     Input: ``path, sample_rate, n_samples, start_sample, samples``; output: ``path,
-    sample_rate, n_samples, frame, samples``. When frames never straddle blocks (disjoint,
-    unpadded frames whose size divides ``block_samples``) they are cut inside each block with
-    no shuffle; otherwise each block sends its slice to every frame it overlaps and frames are
-    regrouped (at most ``frame_size / block + 2`` slices each).
+    sample_rate, n_samples, frame, samples``. When every frame ends in the block where it begins
+    (blocks that hold ``overlap`` further samples, or disjoint frames whose size divides
+    ``block_samples``) frames are cut inside each block with no shuffle; otherwise each block
+    sends its slice to every frame it overlaps and frames are regrouped (at most
+    ``frame_size / block + 2`` slices each).
     """
     N, H, lead = int(frame_size), int(hop), int(lead)
     base = mono.withColumn("_frames", n_frames)
-    if lead == 0 and H == N and block_samples and block_samples % N == 0:
-        j = F.col("_j")
-        cut = base.select(
-            "path", "sample_rate", "n_samples", "start_sample", "samples",
-            F.explode(F.sequence(F.lit(0), ((F.size("samples") + N - 1) / N).cast("int") - 1)).alias("_j"))
-        piece = F.slice("samples", j * N + 1, N)
-        return cut.select(
-            "path", "sample_rate", "n_samples",
-            (F.col("start_sample") / N + j).cast("long").alias("frame"),
-            F.concat(piece, F.array_repeat(F.lit(0.0), (F.lit(N) - F.size(piece)).cast("int"))).alias("samples"),
-        )
+    if block_samples and (overlap >= N - 1 or lead == 0 and H == N and block_samples % N == 0):
+        begin = F.col("start_sample")
+        first = F.when(begin == 0, 0).otherwise(F.ceil((begin + lead) / H)).cast("long")
+        last = F.least(F.col("_frames"), F.ceil((begin + block_samples + lead) / H)).cast("long") - 1
+
+        def cut(frame: Column) -> Column:
+            at = (frame * H - lead - begin).cast("int")  # below 0 in the padding before the signal
+            head = F.greatest(-at, F.lit(0))
+            piece = F.slice("samples", F.greatest(at, F.lit(0)) + 1, N - head)
+            return F.struct(frame.alias("frame"), F.concat(
+                F.array_repeat(F.lit(0.0), head), piece,
+                F.array_repeat(F.lit(0.0), N - head - F.size(piece))).alias("samples"))
+
+        return base.where(first <= last).select(
+            "path", "sample_rate", "n_samples", F.explode(F.transform(F.sequence(first, last), cut)).alias("f")).select(
+            "path", "sample_rate", "n_samples", "f.frame", "f.samples")
     p0 = F.col("start_sample") + lead  # padded position of the block's first sample
     n = F.size("samples").cast("long")
     first = F.greatest(F.lit(0).cast("long"), F.ceil((p0 - N + 1) / H).cast("long"))
@@ -243,11 +249,14 @@ def stft_frame_count(n_samples: Column, frame_size: int, hop: int) -> Column:
 
 
 def stft_frames(mono: DataFrame, frame_size: int = 1024, overlap: float = 0.5,
-                block_samples: int | None = None) -> DataFrame:
-    """``path, sample_rate, n_samples, n_frames, frame, re, im`` (arrays of N/2 + 1 bins)."""
+                block_samples: int | None = None, overlap_samples: int = 0) -> DataFrame:
+    """``path, sample_rate, n_samples, n_frames, frame, re, im`` (arrays of N/2 + 1 bins).
+
+    Blocks that hold ``frame_size - 1`` further samples (``overlap_samples``) need no shuffle."""
     hop = frame_size - int(math.floor(overlap * frame_size))
     n_frames = stft_frame_count(F.col("n_samples"), frame_size, hop)
-    frames = frames_from_blocks(mono, frame_size, hop, frame_size // 2, n_frames, block_samples)
+    frames = frames_from_blocks(mono, frame_size, hop, frame_size // 2, n_frames, block_samples,
+                                overlap_samples)
     spec = stft_udf(frame_size)(F.col("samples"))
     return frames.select("path", "sample_rate", "n_samples",
                          stft_frame_count(F.col("n_samples"), frame_size, hop).alias("n_frames"),
@@ -270,25 +279,29 @@ def log_bands(n_bins: int, factor: float) -> list[tuple[int, int, int, float]]:
     return bands
 
 
+def band_sums_udf(starts: list[int]):
+    """Pandas UDF: (re, im) -> struct(re, im) of their sums over bands that begin at ``starts``."""
+    @pandas_udf(STFT_SCHEMA)
+    def band_sums(re: pd.Series, im: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({name: list(np.add.reduceat(_stack(part), starts, axis=1)) if len(part) else []
+                             for name, part in (("re", re), ("im", im))})
+    return band_sums
+
+
 def rebin(spectra: DataFrame, n_bins: int, factor: float = 20.0) -> DataFrame:
-    """Sum complex bins into log-spaced bands, per frame, in the JVM.
+    """Sum complex bins into log-spaced bands, per frame.
 
     Input has ``re``/``im`` arrays of ``n_bins`` values and ``sample_rate``; output adds
     ``bands``: array of struct(band, center_hz, re, im). The band table comes from the rule in
     ``log_bands`` (at most ``n_bins`` entries, a parameter, not data).
     """
-    table = F.array(*[F.struct(F.lit(j).alias("band"), F.lit(s + 1).alias("start"),
-                               F.lit(n).alias("len"), F.lit(mk).alias("mean_k"))
-                      for j, s, n, mk in log_bands(n_bins, factor)])
+    table = log_bands(n_bins, factor)
     step = F.col("sample_rate").cast("double") / (2.0 * n_bins)
-
-    def band_sum(arr: str, band):
-        return F.aggregate(F.slice(arr, band["start"], band["len"]), F.lit(0.0).cast("double"),
-                           lambda acc, x: acc + x)
-
-    return spectra.withColumn("bands", F.transform(table, lambda band: F.struct(
-        band["band"].alias("band"), (band["mean_k"] * step).alias("center_hz"),
-        band_sum("re", band).alias("re"), band_sum("im", band).alias("im"))))
+    centres = F.transform(F.lit([mean_k for *_, mean_k in table]), lambda k: k * step)
+    sums = spectra.withColumn("_sums", band_sums_udf([start for _, start, *_ in table])("re", "im"))
+    zipped = F.arrays_zip(F.lit([band for band, *_ in table]).alias("band"), centres.alias("center_hz"),
+                          F.col("_sums.re").alias("re"), F.col("_sums.im").alias("im"))
+    return sums.withColumn("bands", zipped).drop("_sums")
 
 
 # Reference amplitude of the decibel scale.

@@ -100,7 +100,9 @@ def power_spectrum(spark: SparkSession, tables_dir: str, frame_size: int = SPECT
 
 def stft_arrays(spark: SparkSession, tables_dir: str, frame_size: int = 1024,
                 overlap: float = 0.5) -> DataFrame:
-    return signal.stft_frames(mono_blocks(spark, tables_dir), frame_size, overlap, BLOCK_SAMPLES)
+    shared = frame_size - 1
+    mono = signal.downmix(audio.audio_blocks(wav_files(spark, tables_dir), BLOCK_SAMPLES, shared))
+    return signal.stft_frames(mono, frame_size, overlap, BLOCK_SAMPLES, shared)
 
 
 def stft(spark: SparkSession, tables_dir: str, frame_size: int = 1024,

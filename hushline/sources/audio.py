@@ -122,10 +122,11 @@ def decode_rejects(headers: DataFrame) -> DataFrame:
     return headers.where(F.col("reason").isNotNull()).select("path", "reason")
 
 
-def audio_blocks(wav_files: DataFrame, block_samples: int = BLOCK_SAMPLES) -> DataFrame:
+def audio_blocks(wav_files: DataFrame, block_samples: int = BLOCK_SAMPLES, overlap: int = 0) -> DataFrame:
     """Decoded blocks with all channels: ``path, sample_rate, channels, n_samples,
     start_sample, samples`` where ``samples[c]`` holds channel c+1 of the block and
-    ``n_samples`` is the file's length in samples per channel.
+    ``n_samples`` is the file's length in samples per channel. With ``overlap``, a block ends with
+    the first ``overlap`` samples of what follows, so that windows which begin in it are whole.
 
     The file bytes stay in the JVM next to the parsed header (no join back to the corpus), and
     byte ranges are cut there so that Python receives at most one block per row.
@@ -141,7 +142,7 @@ def audio_blocks(wav_files: DataFrame, block_samples: int = BLOCK_SAMPLES) -> Da
             "path", "sample_rate", "channels", F.col("n_frames").alias("n_samples"),
             (F.col("block") * b).alias("start_sample"),
             F.expr(f"substring(content, cast(data_offset + block * {b} * channels * 2 + 1 as int), "
-                   f"cast(least({b}, n_frames - block * {b}) * channels * 2 as int))").alias("raw"),
+                   f"cast(least({b + int(overlap)}, n_frames - block * {b}) * channels * 2 as int))").alias("raw"),
         )
     )
     return cut.select("path", "sample_rate", "channels", "n_samples", "start_sample",

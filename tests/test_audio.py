@@ -154,8 +154,8 @@ def test_mix_divides_by_files_without_samples_too(spark):
     assert np.array_equal(np.concatenate([r.samples for r in sorted(rows, key=lambda r: r.start_sample)]), MONO / 2)
 
 
-def _mono_df(spark, x, rate, block):
-    rows = [("/s.wav", rate, len(x), s, [float(v) for v in x[s:s + block]]) for s in range(0, len(x), block)]
+def _mono_df(spark, x, rate, block, overlap=0):
+    rows = [("/s.wav", rate, len(x), s, [float(v) for v in x[s:s + block + overlap]]) for s in range(0, len(x), block)]
     return spark.createDataFrame(rows, "path string, sample_rate int, n_samples long, start_sample long, "
                                        "samples array<double>")
 
@@ -184,10 +184,13 @@ def test_power_spectrum_matches_direct_dft(spark, block):
         assert np.allclose(r.power, ref, rtol=1e-9, atol=1e-9 * ref.max())
 
 
-@pytest.mark.parametrize("block", [5, 64])
-def test_stft_frames_match_direct_dft(spark, block):
+@pytest.mark.parametrize("overlap", [0, 15])
+@pytest.mark.parametrize("block", [5, 7, 64])
+def test_stft_frames_match_direct_dft(spark, block, overlap):
     x = RNG.normal(size=64) * 1000
-    frames = sorted(signal.stft_frames(_mono_df(spark, x, 16, block), 16, 0.5).collect(), key=lambda r: r.frame)
+    spectra = signal.stft_frames(_mono_df(spark, x, 16, block, overlap), 16, 0.5, block, overlap)
+    assert ("Exchange" in spectra._jdf.queryExecution().executedPlan().toString()) == (overlap == 0)
+    frames = sorted(spectra.collect(), key=lambda r: r.frame)
     assert len(frames) == 8 and all(len(f.re) == 9 for f in frames)
     padded = np.concatenate([np.zeros(8), x, np.zeros(16)])
     window = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(16) / 15)
