@@ -39,15 +39,6 @@ ANNOTATIONS_SCHEMA = T.StructType([
     T.StructField("pressed_at", T.TimestampType()),
 ])
 
-# Row keys used to spread a table over cores (hash partitioning needs no sort, unlike
-# round-robin, which sorts rows to stay deterministic on retry).
-SPREAD_KEYS = {
-    "spectrum_lines": ["stream_id", "seq"],
-    "tagged_lines": ["path", "line_no"],
-    "wav_files": ["path"],
-    "annotations": ["clip_id", "pressed_at"],
-}
-
 SCHEMAS = {
     "spectrum_lines": SPECTRUM_LINES_SCHEMA,
     "tagged_lines": TAGGED_LINES_SCHEMA,
@@ -60,24 +51,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, fan_out: bool = True) -> DataFrame:
-    """Read one project table with its declared schema (columns in declared order).
-
-    A table stored as fewer splits than the session has cores (one large row group, one
-    unsplittable file) is spread round-robin over the cores, so CPU-heavy first stages such
-    as parsing do not run in a single task. Large tables have many splits and are left as
-    they are; the check is made when planning, without running a job.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
-    return spread(spark, df, SPREAD_KEYS[name]) if fan_out else df
-
-
-def spread(spark: SparkSession, df: DataFrame, keys: list[str]) -> DataFrame:
-    """``df`` hash-distributed over the default parallelism if it has fewer partitions."""
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one project table with its declared schema (columns in declared order)."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,

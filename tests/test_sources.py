@@ -1,4 +1,4 @@
-"""Table sources: fan-out of single-split tables, file-source locations, workspaces."""
+"""Table sources and workspaces."""
 
 from __future__ import annotations
 
@@ -6,12 +6,6 @@ from hushline.sources.tables import read_table
 from hushline.workspace import Workspace
 
 
-def test_single_split_tables_are_spread_over_cores(spark, sf001):
-    cores = spark.sparkContext.defaultParallelism
-    assert read_table(spark, sf001, "spectrum_lines", fan_out=False).rdd.getNumPartitions() < cores
-    assert read_table(spark, sf001, "spectrum_lines").rdd.getNumPartitions() == cores
-
-
 def test_workspace_of_a_source_is_stable():
     ws = Workspace("/shared/hushline")
     assert ws.for_source("s3://bucket/tables").root == ws.for_source("s3://bucket/tables/").root
@@ -19,14 +13,15 @@ def test_workspace_of_a_source_is_stable():
     assert ws.for_source("/data/tables").root == ws.for_source("/data/tables/").root
 
 
-def test_tables_with_enough_splits_are_left_alone(spark):
+def test_tables_are_read_without_a_shuffle(spark):
     import datetime as dt
 
     from tables import new_tables_dir, write_table
-    d = new_tables_dir()
     t = dt.datetime(2026, 11, 4, tzinfo=dt.timezone.utc)
     rows = [("s", q, t, f"{q}.000000  1.000000") for q in range(400)]
-    write_table(d, "spectrum_lines", rows, parts=2 * spark.sparkContext.defaultParallelism)
-    df = read_table(spark, d, "spectrum_lines")
-    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
-    assert df.count() == 400
+    for parts in (1, 2 * spark.sparkContext.defaultParallelism):
+        d = new_tables_dir()
+        write_table(d, "spectrum_lines", rows, parts=parts)
+        df = read_table(spark, d, "spectrum_lines")
+        assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+        assert df.count() == 400
