@@ -1,10 +1,10 @@
 """Run a hushline job from the command line and write its result as Parquet.
 
-    python -m hushline <job> <tables_dir> <output> [--overwrite] [--checkpoint-dir DIR] [--master URL]
+    python -m hushline <job> <tables_dir> <output> [--checkpoint-dir DIR] [--master URL]
     python -m hushline --list
 
 The checkpoint folder defaults to the session's ``spark.checkpoint.dir``; it must be a folder
-every executor can reach. An existing output is replaced only with ``--overwrite``.
+every executor can reach. The output must not exist yet.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--checkpoint-dir")
     parser.add_argument("--master")
-    parser.add_argument("--overwrite", action="store_true", help="replace an existing output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -46,8 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"hushline-{args.job}", master=args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    mode = "overwrite" if args.overwrite else "errorifexists"
-    available[args.job](spark, args.tables_dir).write.mode(mode).parquet(args.output)
+    available[args.job](spark, args.tables_dir).write.parquet(args.output)
     return 0
 
 

@@ -396,8 +396,8 @@ def write_frames(spark: SparkSession, tables_dir: str, location: str, n_bins: in
     parts, groups = capture_groups(spark, tables_dir, bucket_width)
     framing.frames_from_groups(parts, groups, n_bins).select(
         "frame_id", "stream_id", "start_seq", "end_seq", "ts", "intensities",
-    ).write.mode("overwrite").parquet(f"{location}/frames")
-    framing.rejects_from_groups(groups, n_bins).write.mode("overwrite").parquet(f"{location}/frame_rejects")
+    ).write.parquet(f"{location}/frames")
+    framing.rejects_from_groups(groups, n_bins).write.parquet(f"{location}/frame_rejects")
 
 
 FRAME_ZSCORES_SQL = "WITH" + MARKER_GROUPS_CTE + r""",

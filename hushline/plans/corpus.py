@@ -195,7 +195,7 @@ def spectrum_tag(clip_id, frame) -> F.Column:
 
 def write_corpus_spectra(spark: SparkSession, tables_dir: str, location: str) -> None:
     """Write tagged spectrum text ``freq  intensity  tag`` per class folder, and the reject
-    table of clip files that do not decode, replacing any earlier output."""
+    table of clip files that do not decode, to a new location."""
     rows = corpus_spectra(spark, tables_dir)
     lines = rows.select(
         "category", "clip_id", "frame", "bin",
@@ -203,11 +203,11 @@ def write_corpus_spectra(spark: SparkSession, tables_dir: str, location: str) ->
                         spectrum_tag(F.col("clip_id"), F.col("frame"))).alias("line"))
     (lines.repartitionByRange("category", "clip_id", "frame", "bin")
      .sortWithinPartitions("category", "clip_id", "frame", "bin")
-     .select("category", "line").write.mode("overwrite").partitionBy("category")
+     .select("category", "line").write.partitionBy("category")
      .text(f"{location}/spectra"))
     chosen = labelled_clip_files(spark, tables_dir)
     files = read_table(spark, tables_dir, "wav_files").join(chosen.select("path"), "path", "left_semi")
-    audio.decode_rejects(audio.wav_headers(files)).write.mode("overwrite").parquet(f"{location}/rejects")
+    audio.decode_rejects(audio.wav_headers(files)).write.parquet(f"{location}/rejects")
 
 
 def wav_clip_suggestions(spark: SparkSession, tables_dir: str,

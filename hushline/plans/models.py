@@ -357,7 +357,7 @@ def scale_features(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -
     examples = m.with_features(training_text.with_split(
         training_text.training_set(spark, tables_dir, n_bins))).checkpoint()
     fitted = m.scaler().fit(examples.where(F.col("part") == "train"))
-    fitted.write().overwrite().save(source_workspace(spark, tables_dir).path("scaler", "latest"))
+    fitted.write().save(source_workspace(spark, tables_dir).path("scaler", m.timestamped_name("scaler")))
     return fitted.transform(examples).select(
         "sample_id", "part", "label", vector_to_array(F.col(m.SCALED)).alias("scaled"))
 
@@ -373,12 +373,12 @@ def metrics_log(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> D
 
 # ----------------------------------------------------------------------------- applying models
 
-def ad_model_path(spark: SparkSession, tables_dir: str) -> str:
+def ad_model_path(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> str:
     """Path of the newest model of ``train_ad_model`` on these tables; trains one if none."""
     ws = source_workspace(spark, tables_dir)
     path = m.latest_model_path(spark, ws.models, AD_MODEL)
     if path is None:
-        train_ad_model(spark, tables_dir).collect()
+        train_ad_model(spark, tables_dir, n_bins).collect()
         path = m.latest_model_path(spark, ws.models, AD_MODEL)
     return path
 
@@ -393,7 +393,7 @@ def score_vectors(model: PipelineModel, df: DataFrame, values: str = "intensitie
 def batch_score_frames(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
                        model_path: str | None = None) -> DataFrame:
     """Score every complete captured frame with the saved ad model."""
-    model = m.load_pipeline(model_path or ad_model_path(spark, tables_dir))
+    model = m.load_pipeline(model_path or ad_model_path(spark, tables_dir, n_bins))
     frames = capture.frame_by_marker(spark, tables_dir, n_bins).select(
         "frame_id", "stream_id", "ts", "intensities")
     return score_vectors(model, frames)
@@ -403,14 +403,15 @@ def clip_decisions(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
                    threshold: float = decisions.MUTE_THRESHOLD,
                    model_path: str | None = None) -> DataFrame:
     """Replay the mute vote over every labelled training clip with the saved model."""
-    votes = clip_votes(spark, tables_dir, training_text.training_examples(spark, tables_dir, n_bins), model_path)
+    votes = clip_votes(training_text.training_examples(spark, tables_dir, n_bins),
+                       model_path or ad_model_path(spark, tables_dir, n_bins))
     return votes.select("clip_id", "label", "n_frames", "ad_ratio",
                         decisions.threshold_action(F.col("ad_ratio"), threshold).alias("action"))
 
 
-def clip_votes(spark: SparkSession, tables_dir: str, examples: DataFrame, model_path: str | None) -> DataFrame:
+def clip_votes(examples: DataFrame, model_path: str) -> DataFrame:
     """Per clip of the examples: label, frames and the share of them predicted ad."""
-    model = m.load_pipeline(model_path or ad_model_path(spark, tables_dir))
+    model = m.load_pipeline(model_path)
     clip = paths.strip_suffix(F.col("file_name"), "_freqs-labeled.txt")
     scored = score_vectors(model, examples.select(clip.alias("clip_id"), "label", "intensities"))
     return scored.groupBy("clip_id").agg(
@@ -426,7 +427,7 @@ def mute_threshold_errors(spark: SparkSession, tables_dir: str, n_bins: int = N_
     """
     unseen = training_text.with_split(training_text.training_examples(spark, tables_dir, n_bins)).where("part <> 'train'")
     ad, muted = F.col("label") == 1.0, lambda t: F.col("ad_ratio") >= F.lit(t)
-    errors = clip_votes(spark, tables_dir, unseen, model_path).agg(F.array(*[
+    errors = clip_votes(unseen, model_path or ad_model_path(spark, tables_dir, n_bins)).agg(F.array(*[
         F.struct(F.lit(t).alias("threshold"), F.count_if(ad).alias("n_ad"), F.count_if(~ad).alias("n_game"),
                  F.count_if(ad & ~muted(t)).alias("missed_ads"), F.count_if(~ad & muted(t)).alias("false_mutes"))
         for t in (k / 10 for k in range(11))]).alias("rows"))

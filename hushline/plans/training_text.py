@@ -290,7 +290,7 @@ def write_compact_training_text(compacted: DataFrame, location: str) -> None:
     (compacted.repartitionByRange("category", "position")
      .sortWithinPartitions("category", "position")
      .select("category", "line")
-     .write.mode("overwrite").partitionBy("category").text(location))
+     .write.partitionBy("category").text(location))
 
 
 def store_line_table(spark: SparkSession, tables_dir: str, location: str) -> None:

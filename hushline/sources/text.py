@@ -40,6 +40,6 @@ def line_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_line_table(table: DataFrame, location: str, mode: str = "overwrite") -> None:
+def write_line_table(table: DataFrame, location: str) -> None:
     """Store a line table as Parquet partitioned by class folder."""
-    table.write.mode(mode).partitionBy("category").parquet(location)
+    table.write.partitionBy("category").parquet(location)

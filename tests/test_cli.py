@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from hushline.__main__ import jobs, main
 
 
 def test_every_job_is_listed_and_callable():
     listed = jobs()
-    assert len(listed) == 65 and all(callable(f) for f in listed.values())
+    assert len(listed) == 70 and all(callable(f) for f in listed.values())
 
 
 def test_runs_a_job(spark, sf001, tmp_path):
     assert main(["line_grammar_counts", sf001, str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
-    assert main(["line_grammar_counts", sf001, str(tmp_path / "out"), "--overwrite"]) == 0
+    with pytest.raises(AnalysisException):
+        main(["line_grammar_counts", sf001, str(tmp_path / "out")])

@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from conftest import assert_matches_sql, duck_for
 from hushline.plans import corpus, live
@@ -130,7 +131,8 @@ def test_corpus_spectra_rows_and_text(spark, odd_corpus, tmp_path):
     assert max(r.intensity for r in rows if r.clip_id == "g1") == 0.0
     assert max(r.intensity for r in rows if r.clip_id == "u1") > 0.0
     corpus.write_corpus_spectra(spark, odd_corpus, str(tmp_path))
-    corpus.write_corpus_spectra(spark, odd_corpus, str(tmp_path))
+    with pytest.raises(AnalysisException):  # an existing output is left alone
+        corpus.write_corpus_spectra(spark, odd_corpus, str(tmp_path))
     text = spark.read.text(str(tmp_path / "spectra")).collect()
     assert len(text) == 2 * 2 * 2048
     from hushline.functions import grammar

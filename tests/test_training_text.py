@@ -77,8 +77,8 @@ def test_chunk_names(spark, odd_text):
 
 def test_compacted_text_is_written_in_order(spark, odd_text, tmp_path):
     compacted = tt.compact_training_text(spark, odd_text)
-    tt.write_compact_training_text(compacted, str(tmp_path))
-    ad_dir = tmp_path / "category=ad"
+    tt.write_compact_training_text(compacted, str(tmp_path / "text"))
+    ad_dir = tmp_path / "text" / "category=ad"
     parts = sorted(p for p in os.listdir(ad_dir) if p.startswith("part-"))
     text = [line.rstrip("\n") for p in parts for line in open(ad_dir / p, encoding="utf-8")]
     expected = [r.line for r in compacted.where("category = 'ad'").orderBy("position").collect()]
@@ -92,7 +92,7 @@ def test_text_files_keep_line_order(spark, tmp_path):
     (folder / "t_freqs-labeled.txt").write_text("\n".join(content) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        lines = read_text_lines(spark, str(tmp_path)).orderBy("line_no").collect()
+        lines = read_text_lines(spark, str(tmp_path / "text")).orderBy("line_no").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r.line for r in lines] == content and [r.line_no for r in lines] == list(range(1, 5001))
