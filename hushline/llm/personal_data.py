@@ -20,7 +20,7 @@ from hushline.llm.text import slices
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ENTITIES = re.compile(
-    r"""(?i:token|secret|password|passwd|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?(?P<secret>[\w+/-]{8,200})"""
+    r"""(?i:token|secret|password|passwd|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?(?P<secret>[\w+/~-][\w+/.=~@-]{6,}[\w+/=~@-])"""
     r"|(?<![A-Za-z0-9])(?P<access_key>AKIA[0-9A-Z]{16})(?![A-Za-z0-9])"
     r"|(?<![\w.+%-])(?P<email>[A-Za-z0-9][\w.+%-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})"
     rf"|(?<![\d.])(?P<ip>(?:{_OCTET}\.){{3}}{_OCTET})(?!\.?\d)"
@@ -47,6 +47,10 @@ PEOPLE = re.compile("(?:" + "|".join(map(re.escape, _NAMED)) + r")(?= [A-ZÀ-Þ
 _SURNAME = re.compile(r" ([^\W\d_]+(?:-[^\W\d_]+)?)")
 
 
+#: Characters permuted at once, few enough for the keyed numbers to reach all of them.
+PART = 128
+
+
 class Surrogates:
     """Keyed replacements for one value at a time."""
 
@@ -94,22 +98,31 @@ class Surrogates:
         inner = text[begin:end]
         symbols = "0123456789abcdef" if kind == "secret" and re.fullmatch(r"(?=.*\d)[0-9a-f]+", inner) else ""
         symbols = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ" if kind in ("access_key", "iban") else symbols
+        # Each part depends on all before it, so long values that differ anywhere stay different.
+        out, before = [], text[:begin]
+        for i in range(0, len(inner), PART):
+            part = inner[i : i + PART]
+            out.append(self._part(f"{kind}:{before}", part, symbols, text[end:].lower()))
+            before = blake2b((before + part.lower()).encode(), digest_size=16).hexdigest()
+        return text[:begin] + "".join(out) + text[end:]
+
+    def _part(self, label: str, part: str, symbols: str, after: str) -> str:
         value, size, radices = 0, 1, []
-        for c in inner:
+        for c in part:
             known = symbols or ("0123456789" if c.isdigit() else "abcdefghijklmnopqrstuvwxyz")
             at = known.find(c if symbols else c.lower())
             radices.append((known if at >= 0 else "", c))
             if at >= 0:
                 value, size = value + at * size, size * len(known)
         shape = "".join(str(len(known)) if known else c for known, c in radices)
-        value = self.permuted(f"{kind}:{text[:begin]}:{shape}:{text[end:].lower()}", value, size)
+        value = self.permuted(f"{label}:{shape}:{after}", value, size)
         out = []
         for known, c in radices:
             if known:
                 value, at = divmod(value, len(known))
                 c = known[at].upper() if c.isupper() else known[at]
             out.append(c)
-        return text[:begin] + "".join(out) + text[end:]
+        return "".join(out)
 
 
 def _luhn(digits: str) -> int:

@@ -147,6 +147,20 @@ def test_surrogates_keep_type_and_identity():
     assert {surrogates.permuted("x", i, 777) for i in range(777)} == set(range(777))
 
 
+def test_long_secrets_are_replaced_to_their_end():
+    # Secrets made up for the test.
+    symbols = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    run = lambda n: "".join(RANDOM.choice(symbols) for _ in range(n))
+    surrogates = personal_data.Surrogates(b"key")
+    for secret in (run(300), run(20_000), f"{run(36)}.{run(120)}.{run(43)}", f"{run(30)}~{run(9)}=="):
+        new, entities = personal_data.replace(f'token="{secret}". More text.', surrogates)
+        assert entities == [("secret", 7, len(secret))] and new.endswith('". More text.')
+        assert not any(secret[i:i + 8] in new for i in range(len(secret) - 7) if secret[i:i + 8].isalnum())
+        other = personal_data.replace(f'token="{secret[:-3]}x{secret[-2:]}". More text.', surrogates)[0]
+        assert other != new or secret[-3] == "x"
+    assert personal_data.replace("password: abcdefgh12. Next", surrogates)[1] == [("secret", 10, 10)]
+
+
 def test_layout_places_every_piece_once():
     for counts in (np.zeros(65, int), np.bincount([RANDOM.randint(1, 64) for _ in range(5000)], minlength=65)):
         used, filled = defaultdict(set), defaultdict(int)
