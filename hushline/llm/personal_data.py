@@ -1,8 +1,8 @@
 """Replace personal data and secrets by keyed surrogates of the same type and format.
 
 A surrogate is a keyed permutation of all values of one format, so different values never get the
-same one and a value gets the same one everywhere, without a shared table. Names come from lists by
-script and gender. Within a document every surrogate is also checked against the values found there.
+same one and a value gets the same one everywhere, without a shared table. People are found by common
+given names, titles and phrases that introduce them; their new names keep script and gender. Within a document every surrogate is also checked against the values found there.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hushline.llm.given_names import GIVEN
 from hushline.llm.text import slices
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -29,22 +30,24 @@ ENTITIES = re.compile(
     r"|(?<![A-Za-z0-9])(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])"
     r"|(?<!\d)(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)", re.ASCII)
 
-#: Common given names by script and gender; both what is detected and what replaces it.
-GIVEN = {
-    ("latin", "f"): ["Anna", "Maria", "Julia", "Sophie", "Laura", "Emma", "Claire", "Elena", "Mary", "Susan", "Carmen", "Ingrid"],
-    ("latin", "m"): ["Thomas", "Peter", "Michael", "David", "Carlos", "Pierre", "Hans", "Robert", "James", "Pablo", "Stefan", "Louis"],
-    ("cyrillic", "f"): ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна"],
-    ("cyrillic", "m"): ["Иван", "Сергей", "Дмитрий", "Андрей", "Николай", "Михаил"],
-}
 #: Titles before a surname, by gender.
-TITLES = {"Mr.": "m", "Mrs.": "f", "Ms.": "f", "Herr": "m", "Frau": "f", "Mme": "f", "Sra.": "f", "Sr.": "m"}
+TITLES = {"Mr": "m", "Mister": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Sir": "m", "Dr": "m", "Doctor": "m", "Prof": "m", "Professor": "m", "Herr": "m", "Herrn": "m", "Frau": "f",
+          "Monsieur": "m", "Mme": "f", "Madame": "f", "Mlle": "f", "Sr": "m", "Señor": "m", "Sra": "f", "Señora": "f", "Srta": "f", "Господин": "m", "Госпожа": "f"}
+#: Words that begin a sentence or stand in a heading rather than being a surname.
+NO_SURNAME = set("""The And But For In On At To Of By He She It Is Was Has We You They This That With Und Der Die Das Ist Hat Er Sie Mit Et Les Il Elle Est Dans
+                    El Los Las Un Una En Es Con И В На Он Она Они Это""".split())
 SURNAMES = {
     "latin": ["Walker", "Keller", "Moreau", "Navarro", "Fischer", "Bennett", "Girard", "Ortega", "Lindner", "Carter", "Dupont", "Serrano", "Vogel", "Hughes", "Lambert", "Campos"],
     "cyrillic": ["Орлов", "Волков", "Зайцев", "Соколов", "Морозов", "Лебедев", "Козлов", "Новиков"],
 }
-_NAMED = {name: kind for kind, names in GIVEN.items() for name in names} | {t: ("latin", g) for t, g in TITLES.items()}
-PEOPLE = re.compile("(?:" + "|".join(map(re.escape, _NAMED)) + r")(?= [A-ZÀ-ÞА-Я][^\W\d_]{2,})")
-_SURNAME = re.compile(r" ([^\W\d_]+(?:-[^\W\d_]+)?)")
+_NAMED = {name: kind for kind, names in GIVEN.items() for name in names}
+_CAPITAL = "[A-ZÀ-ÖØ-ÞĆČŁŚŞŠŻŽА-ЯЁ]"
+_SURNAME = rf"(?:[DO]['’])?{_CAPITAL}[^\W\d_]+(?:-[^\W\d_]+)?"
+#: A capitalised word before another one; initials and words like "von" can stand between them.
+PEOPLE = re.compile(rf"({_CAPITAL}(?<!\w.)[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)?)(\.?)"
+                    rf"(?= (?:{_CAPITAL}\. ?)*(?:(?:van|von|der|den|de|del|della|di|da|dos|la|le|ten|zu|bin|al|el) )*({_SURNAME})(?: ({_SURNAME}))?)")
+INTRODUCED = re.compile(r"(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут) "
+                        rf"({_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)?)(?: ({_SURNAME}))?")
 
 
 #: Characters permuted at once, few enough for the keyed numbers to reach all of them.
@@ -138,26 +141,49 @@ def _different(value: str, again: Callable[[str], str], known: set[str], used: s
     return found
 
 
+def _given(name: str, kind: tuple[str, str], surrogates: Surrogates) -> Iterator[str]:
+    """Given names to replace one by, best first: all of its kind, then pairs of them."""
+    names, label = GIVEN[kind], "/".join(kind)
+    at = names.index(name) if name in names else surrogates.number("given", *name.encode()) % len(names)
+    order = [surrogates.permuted(label, at, len(names)), *((at + i) % len(names) for i in range(len(names)))]
+    yield from (names[i] for i in order)
+    yield from (f"{names[i]}-{names[j]}" for i in order for j in order if i != j)
+
+
 def _people(text: str, surrogates: Surrogates) -> list[tuple[int, int, str, str]]:
-    """(begin, end, kind, surrogate) of given names and surnames; a surname also on its own."""
-    found, given, surnames = [], {}, {}
+    """(begin, end, kind, surrogate) of given names and surnames, also where they stand on their own."""
+    found, given, surnames, second = [], {}, {}, {}
+    matches = []
     for m in PEOPLE.finditer(text):
-        if m.start() and (text[m.start() - 1].isalnum() or text[m.start() - 1] == "_"):
+        kind = None if m[2] else _NAMED.get(m[1]) or _NAMED.get(m[1].partition("-")[0])
+        title = TITLES.get(m[1])
+        if (kind or title) and m[3] not in NO_SURNAME:
+            matches.append((m, kind, title))
+    names = {m.start() for m, kind, _ in matches if kind}
+    for m, kind, title in matches:
+        if kind:
+            given.setdefault(m[1], kind)
+        if m.start(3) in names:  # a further given name
             continue
-        script, gender = _NAMED[m[0]]
-        if m[0] not in TITLES:
-            given.setdefault(m[0], (script, gender))
-            found.append((m.start(), m.end(), "given_name", m[0]))
-        surnames.setdefault(_SURNAME.match(text, m.end())[1], (script, gender))
-    if not surnames:
+        kind = kind or ("cyrillic" if m[3][0] >= "Ѐ" else "latin", title)
+        surnames.setdefault(m[3], kind)
+        if m[4] and m[4] not in NO_SURNAME:  # often a second surname, but not surely one elsewhere
+            second.setdefault(m[4], kind)
+            found.append((*m.span(4), "surname", m[4]))
+    for m in INTRODUCED.finditer(text):
+        kind = _NAMED.get(m[1]) or ("cyrillic" if m[1][0] >= "Ѐ" else "latin", "f" if m[1][-1] in "aая" else "m")
+        given.setdefault(m[1], kind)
+        if m[2] and m[2] not in NO_SURNAME:
+            surnames.setdefault(m[2], kind)
+    if not given and not surnames:
         return []
     used: set[str] = set()
+    everywhere = {*given, *surnames}
+    surnames = {name: kind for name, kind in (second | surnames).items() if name not in given}
     known = {x.lower() for x in (*given, *surnames)}
     new = {}
     for name, kind in sorted(given.items()):
-        names = GIVEN[kind]
-        chosen = [names[surrogates.permuted("/".join(kind), (names.index(name) + i) % len(names), len(names))] for i in range(len(names))]
-        new[name] = next((x for x in chosen if x.lower() not in known and x not in used), chosen[0])
+        new[name] = next(x for x in _given(name, kind, surrogates) if x.lower() not in known and x not in used)
         used.add(new[name])
     for name, (script, gender) in sorted(surnames.items()):
         ending = "а" if script == "cyrillic" and gender == "f" else ""
@@ -169,8 +195,8 @@ def _people(text: str, surrogates: Surrogates) -> list[tuple[int, int, str, str]
                   for x in [names[(at + i) % len(names)] + (f"-{names[(at + i // len(names)) % len(names)]}" if i >= len(names) else "")])
         new[name] = next(x for x in chosen if x.lower() not in known and x not in used)
         used.add(new[name])
-    for m in re.finditer(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(surnames, key=len, reverse=True))) + r")(?!\w)", text):
-        found.append((m.start(), m.end(), "surname", m[0]))
+    for m in re.finditer(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(everywhere, key=len, reverse=True))) + r")(?!\w)", text):
+        found.append((m.start(), m.end(), "given_name" if m[0] in given else "surname", m[0]))
     return [(b, e, kind, new[name]) for b, e, kind, name in found]
 
 
@@ -187,7 +213,7 @@ def replace(text: str, surrogates: Surrogates, values: bool = True) -> tuple[str
                 new[kind, value] = _different(value, lambda v, k=kind: surrogates.value(k, v), known, used)
             spans.append((begin, end, kind, new[kind, value]))
     out, entities, done = [], [], 0
-    for begin, end, kind, other in sorted(spans):
+    for begin, end, kind, other in sorted(spans, key=lambda s: (s[0], -s[1])):
         if begin >= done:
             out += [text[done:begin], other]
             entities.append((kind, begin, end - begin))

@@ -161,6 +161,25 @@ def test_long_secrets_are_replaced_to_their_end():
     assert personal_data.replace("password: abcdefgh12. Next", surrogates)[1] == [("secret", 10, 10)]
 
 
+def test_people_of_many_names():
+    # People made up for the test.
+    surrogates = personal_data.Surrogates(b"key")
+    text = ("John Smith met Jennifer Brown, Dr. Miller, Mary O'Brien, Ludwig van Houten, Karen P. Lindgren and Pablo Ruiz Campo. Then John left. "
+            "My name is Zuri Okafor. Светлана Белова. I saw Anna. The end, smith@mail.example.com")
+    new, entities = personal_data.replace(text, surrogates)
+    assert not re.search("John|Smith|Jennifer|Brown|Miller|Mary|Brien|Ludwig|Houten|Karen|Lindgren|Pablo|Ruiz|Campo|Zuri|Okafor|Светлана|Белов|smith@", new)
+    assert "Dr. " in new and " I saw Anna. The end, " in new and len(entities) == 20
+
+
+@pytest.mark.parametrize("kind", [("latin", "f"), ("cyrillic", "m")])
+def test_given_names_stay_distinct_beyond_the_list(kind):
+    names = personal_data.GIVEN[kind]
+    surname = "Quandt" if kind[0] == "latin" else "Щукин"
+    new = personal_data.replace(", ".join(f"{name} {surname}" for name in names), personal_data.Surrogates(b"key"))[0]
+    found = [person.rpartition(" ")[0] for person in new.split(", ")]
+    assert len(set(found)) == len(names) and not set(found) & set(names)
+
+
 def test_layout_places_every_piece_once():
     for counts in (np.zeros(65, int), np.bincount([RANDOM.randint(1, 64) for _ in range(5000)], minlength=65)):
         used, filled = defaultdict(set), defaultdict(int)
