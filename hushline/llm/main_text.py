@@ -9,6 +9,7 @@ and nothing below a removed part comes back.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -23,6 +24,10 @@ ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "select", "button", "textarea", "title", "object", "canvas"}
+#: Skipped elements in which nothing but their end tag counts as markup.
+RAW = {"script", "style", "textarea", "title"}
+#: Skipped elements that a slash at the end of the start tag closes.
+SELF_CLOSING = {"svg", "title"}
 EMPTY = {"br", "hr", "img", "meta", "link", "input", "wbr", "source", "col", "area", "base", "embed", "track", "param"}
 BLOCKS = {"html", "head", "body", "div", "p", "article", "main", "section", "nav", "aside", "header", "footer", "form", "ul", "ol", "li", "dl", "dt", "dd",
           "table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "blockquote", "pre", "figure", "figcaption", "address", "details", "summary",
@@ -51,13 +56,55 @@ class Element:
     children: list[int] = field(default_factory=list)
 
 
+def _raw_end(html: str, tag: str, begin: int) -> int:
+    end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, begin)
+    close = html.find(">", end.start()) if end else -1
+    return close + 1 if close >= 0 else len(html)
+
+
+def _closed(html: str) -> dict[int, int]:
+    """Where skipped elements end, by the end of their start tag, if they do so within their parent block."""
+    ends: dict[int, int] = {}
+    stack: list[tuple[str, int]] = []
+    unended: Counter[str] = Counter()
+    m = TOKEN.search(html)
+    while m:
+        begin = m.end()
+        tag = (m[2] or "").lower()
+        if m[1]:
+            while unended[tag]:
+                last, start = stack.pop()
+                unended[last] -= 1
+                if last == tag:
+                    ends[start] = begin
+                    break
+        elif tag in SELF_CLOSING and m[0].endswith("/>"):
+            pass
+        elif tag in RAW:
+            begin = _raw_end(html, tag, begin)
+        elif tag in SKIPPED or tag in BLOCKS:
+            stack.append((tag, begin))
+            unended[tag] += 1
+        m = TOKEN.search(html, begin)
+    return ends
+
+
+def _next_block(html: str, begin: int) -> int:
+    """Where the next tag of a block is."""
+    return next((m.start() for m in TOKEN.finditer(html, begin) if (m[2] or "").lower() in BLOCKS), len(html))
+
+
 def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
-    """The block elements of a page in order, and (element, text) of each block of text."""
+    """The block elements of a page in order, and (element, text) of each block of text.
+
+    A skipped element without an end tag ends where the next block begins or its own one ends.
+    """
     elements = [Element("", -1, 0, frozenset())]
     blocks: list[tuple[int, str]] = []
     stack = [(0, "")]  # (element, tag); inline elements share the number of their block
     parts: list[str] = []
     link, begin = 0, 0
+    ends: dict[int, int] | None = None
 
     def flush() -> None:
         if parts:
@@ -80,9 +127,13 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
         if tag == "br":
             parts.append(" ")
         elif tag in SKIPPED and not m[1]:
-            end = re.compile(rf"</{tag}[\s/>]", re.I).search(html, begin)
-            close = html.find(">", end.start()) if end else -1
-            begin = close + 1 if close >= 0 else len(html)
+            if tag in SELF_CLOSING and m[0].endswith("/>"):
+                pass
+            elif tag in RAW:
+                begin = _raw_end(html, tag, begin)
+            else:
+                ends = _closed(html) if ends is None else ends
+                begin = ends.get(begin) or _next_block(html, begin)
         elif tag and m[1]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == tag), 0)
             if at and (tag in BLOCKS or not any(t in BLOCKS for _, t in stack[at:])):

@@ -17,3 +17,11 @@ def test_articles_with_and_without_names(spark):
     found = {r.page_id: r.text for r in main_text.main_text(pages, main_text.train(pages), keep=("page_id",)).collect()}
     assert found == {i: WANTED for i in [*range(20), 100]} | {101: "", 102: "", 103: ""}
     assert main_text.main_text(pages.where("false"), None, keep=("page_id",)).count() == 0
+
+
+def test_unclosed_elements_do_not_hide_what_follows():
+    for odd in ('<svg class="icon"/>', "<svg><path d=''>", "<button>Share", "<select><option>One", "<object data=x>", "<canvas>", "<button>Share<p></p><button>Like</button>"):
+        for page in (f"<article>{odd}<p>First.</p><p>Second.</p></article><p>Last.</p>", f"<div>{odd}</div><article><p>First.</p><p>Second.</p></article><svg></svg><p>Last.</p>"):
+            assert [text for _, text in main_text.parse(page)[1]] == ["First.", "Second.", "Last."], page
+    closed = "<p>First.</p><button><div>Menu</div></button><svg><title/><text>Icon</text></svg><object><object>a</object>b</object><p>Last.</p><script>var a = '<p>';"
+    assert [text for _, text in main_text.parse(closed)[1]] == ["First.", "Last."]
