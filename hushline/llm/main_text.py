@@ -41,6 +41,9 @@ OTHER = {"nav", "navigation", "menu", "header", "footer", "aside", "sidebar", "f
          "social", "related", "recommended", "breadcrumb", "breadcrumbs", "newsletter", "subscribe", "subscription", "signup", "login", "search", "pagination",
          "copyright", "toolbar", "widget", "tags", "complementary", "contentinfo", "dialog", "skip"}
 
+#: The score (log odds) from which on an element clearly isn't part of an article.
+UNWANTED = -1.0
+
 
 @dataclass
 class Element:
@@ -273,9 +276,11 @@ def decide(elements: list[Element], score: np.ndarray) -> list[bool]:
     """Whether each element is part of the article, by the best consistent choice for all.
 
     An element is before, in, or removed from the article. Below a removed one everything is
-    removed. Beginning or removing a part costs as much as a few words.
+    removed. Beginning or removing a part costs as much as a few words, but removing one that
+    clearly doesn't belong costs nothing, however short it is.
     """
     change = 25.0
+    removal = np.where(score <= UNWANTED, 0.0, change).tolist()
     best = [[0.0, 0.0, 0.0] for _ in elements]
     for i in range(len(elements) - 1, -1, -1):
         e = elements[i]
@@ -284,14 +289,14 @@ def decide(elements: list[Element], score: np.ndarray) -> list[bool]:
         if e.parent >= 0:
             above = best[e.parent]
             above[0] += max(own[0], own[1] - change)
-            above[1] += max(own[1], own[2] - change)
+            above[1] += max(own[1], own[2] - removal[i])
     state = [0] * len(elements)
     for i, e in enumerate(elements):
         own, above = best[i], state[e.parent] if i else 0
         if above == 0:
             state[i] = int(own[1] - change > own[0])
         elif above == 1:
-            state[i] = 1 if own[1] >= own[2] - change else 2
+            state[i] = 1 if own[1] >= own[2] - removal[i] else 2
         else:
             state[i] = 2
     return [s == 1 for s in state]

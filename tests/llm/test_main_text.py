@@ -25,3 +25,11 @@ def test_unclosed_elements_do_not_hide_what_follows():
             assert [text for _, text in main_text.parse(page)[1]] == ["First.", "Second.", "Last."], page
     closed = "<p>First.</p><button><div>Menu</div></button><svg><title/><text>Icon</text></svg><object><object>a</object>b</object><p>Last.</p><script>var a = '<p>';"
     assert [text for _, text in main_text.parse(closed)[1]] == ["First.", "Last."]
+
+
+def test_short_parts_are_removed_from_articles(spark):
+    short = "<div class=ad>Ad</div><div class=share>Share</div><nav>Menu</nav><ul class=menu><li>A<li>B</ul>"
+    pages = spark.createDataFrame([(i, PAGE.format("article", "article").replace("<br>", "<br>" + short * (i % 2) + "<p>Yes." * (i % 3 == 0))) for i in range(20)], "page_id long, html string")
+    for model in (None, main_text.train(pages)):
+        for r in main_text.main_text(pages, model, keep=("page_id",)).collect():
+            assert r.text == (WANTED if r.page_id % 3 else WANTED.replace("\n\nMore", "\n\nYes.\n\nMore"))
