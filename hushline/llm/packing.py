@@ -1,9 +1,10 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Only the histogram of piece lengths, one number per possible length, decides the packing. A linear
-program over configurations (sets of lengths that fit into a sequence) is solved by multiplicative
-weights: lengths that are covered lose weight, and a knapsack finds the heaviest configuration.
-The solution is rounded down and the rest goes where it fits best. The result is a short list of
+Only the histogram of piece lengths, one number per possible length, decides the packing. With many
+different lengths, a knapsack finds configurations (sets of lengths) that fill sequences exactly.
+Where that leaves room unused, as a few frequent lengths can, the linear program over all
+configurations is solved by the simplex method, with a knapsack that finds the next configuration.
+Its solution is rounded down. In both cases the rest goes where it fits best. The result is a short list of
 runs, each placing many equal pieces at once, so its size depends on the sequence length alone.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +29,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 END = 0
 #: How fast a covered length loses weight.
 COVERED = 1e-4
+#: Lengths in the linear program, those with most tokens; others are filled in after it.
+PROGRAM_LENGTHS = 256
 #: What a piece costs, so that of equally full sequences the one with fewer, longer pieces wins.
 PIECE = 0.05
 
@@ -92,7 +95,7 @@ def _knapsack(weights: np.ndarray) -> np.ndarray:
 
 
 def configurations(counts: np.ndarray, rounds: int = 24) -> list[tuple[list[int], int]]:
-    """(lengths, times) of sequences that hold most of ``counts[i]`` pieces of each length i.
+    """(lengths, times) of full sequences that hold most of ``counts[i]`` pieces of each length i.
 
     Each round solves the knapsack once under the present weights and takes, from the longest
     length to the shortest, the heaviest configuration with that length for a share of what is
@@ -127,14 +130,88 @@ def configurations(counts: np.ndarray, rounds: int = 24) -> list[tuple[list[int]
     return found
 
 
+def _filled(last: np.ndarray, room: int) -> list[int]:
+    """The lengths that ``_knapsack`` puts into a room."""
+    chosen = []
+    while last[room]:
+        chosen.append(int(last[room]))
+        room -= chosen[-1]
+    return chosen
+
+
+def fewest(counts: np.ndarray, gap: float = 1e-4) -> list[tuple[list[int], int]]:
+    """(lengths, times) by the linear program for the fewest sequences, which needn't be full.
+
+    Column generation: the basis begins with sequences of one length each. The knapsack under the
+    dual prices finds the configuration to enter, until none can save more than ``gap``.
+    """
+    capacity = len(counts) - 1
+    lengths = np.flatnonzero(counts)
+    lengths = np.sort(lengths[np.argsort(-counts[lengths] * lengths, kind="stable")[:PROGRAM_LENGTHS]])
+    size = len(lengths)
+    each = capacity // lengths
+    basis = [[int(x)] * int(n) for x, n in zip(lengths, each)]
+    inverse, times, cost = np.diag(1 / each), counts[lengths] / each, np.ones(size)
+    for _ in range(4 * size + 20):
+        prices = cost @ inverse
+        low = int(prices.argmin())
+        column, chosen = np.zeros(size), []
+        if prices[low] < -1e-9:  # more pieces of this length than there are do no harm
+            column[low] = -1
+        else:
+            weights = np.zeros(capacity + 1)
+            weights[lengths] = np.where(prices > 1e-9, prices, 0)
+            chosen = _filled(_knapsack(weights), capacity)
+            np.add.at(column, np.searchsorted(lengths, chosen), 1)
+            if prices @ column <= 1 + gap:
+                break
+        step = inverse @ column
+        ratio = np.where(step > 1e-9, times / np.where(step > 1e-9, step, 1), np.inf)
+        out = int(ratio.argmin())
+        times = np.maximum(times - ratio[out] * step, 0)
+        times[out] = ratio[out]
+        row = inverse[out] / step[out]
+        inverse -= np.outer(step, row)
+        inverse[out] = row
+        basis[out], cost[out] = chosen, float(bool(chosen))
+    left, found = counts.astype(np.int64).copy(), []
+    for chosen, most in zip(basis, np.floor(times + 1e-6).astype(np.int64).tolist()):
+        while chosen and most:
+            copies = Counter(chosen)
+            count = min(most, *(int(left[x]) // n for x, n in copies.items()))
+            if count:
+                for x, n in copies.items():
+                    left[x] -= n * count
+                found.append((chosen, count))
+                most -= count
+            chosen = [x for x, n in copies.items() for _ in range(min(n, int(left[x])))]
+    return found
+
+
 def layout(counts: np.ndarray, rounds: int = 24) -> np.ndarray:
     """Where ``counts[i]`` pieces of each length i go, as runs sorted by length and first.
 
     A run (length, first, count, sequence, offset) places the pieces ``first`` to ``first + count``
     of a length at ``offset`` in as many consecutive sequences from ``sequence`` on.
     """
-    capacity = len(counts) - 1
     counts = counts.astype(np.int64)
+    runs, used = _placed(counts, configurations(counts, rounds))
+    least = -(-int(counts @ np.arange(len(counts))) // (len(counts) - 1))
+    if used > 1.001 * least + 1:
+        program = fewest(counts)
+        left = counts.copy()
+        for chosen, times in program:
+            np.subtract.at(left, chosen, times)
+        for chosen in (program, program + configurations(left, rounds)):
+            other, n = _placed(counts, chosen)
+            if n < used:
+                runs, used = other, n
+    return runs
+
+
+def _placed(counts: np.ndarray, chosen_times: list[tuple[list[int], int]]) -> tuple[np.ndarray, int]:
+    """The runs of given configurations and of the rest by best fit, and the number of sequences."""
+    capacity = len(counts) - 1
     used, runs, sequence = np.zeros_like(counts), [], 0
     free: dict[int, list[tuple[int, int]]] = defaultdict(list)
 
@@ -142,7 +219,7 @@ def layout(counts: np.ndarray, rounds: int = 24) -> np.ndarray:
         runs.append((length, int(used[length]), count, first, offset))
         used[length] += count
 
-    for chosen, times in configurations(counts, rounds):
+    for chosen, times in chosen_times:
         count, offset = times, 0
         for length in chosen:
             put(length, count, sequence, offset)
@@ -170,7 +247,7 @@ def layout(counts: np.ndarray, rounds: int = 24) -> np.ndarray:
                 rooms[room - length] = True
     out = np.array(runs, np.int64).reshape(-1, 5)
     out = out[out[:, 2] > 0]
-    return out[np.lexsort((out[:, 1], out[:, 0]))]
+    return out[np.lexsort((out[:, 1], out[:, 0]))], sequence
 
 
 def pack(found: DataFrame, length: int = 2048) -> DataFrame:

@@ -192,6 +192,21 @@ def test_layout_places_every_piece_once():
         assert sum(filled.values()) == (np.arange(65) * counts).sum() and len(filled) <= 1.02 * sum(filled.values()) / 64 + 1
 
 
+@pytest.mark.parametrize("pieces, fewest", [
+    ({1000: 3000, 520: 6000}, 3000), ({1030: 900, 600: 300, 330: 2100}, 900), ({1500: 700, 1100: 500}, 1200),
+    ({1000: 3000, 520: 6000} | {n: 3 for n in range(1, 9)}, 3000)])
+def test_few_frequent_lengths_need_the_fewest_sequences(pieces, fewest):
+    counts = np.zeros(2049, int)
+    counts[list(pieces)] = list(pieces.values())
+    used, filled = Counter(), Counter()
+    for length, first, count, sequence, offset in packing.layout(counts).tolist():
+        assert first == used[length] and offset + length <= 2048
+        used[length] += count
+        filled.update({s: length for s in range(sequence, sequence + count)})
+    assert used == pieces and max(filled.values()) <= 2048
+    assert len(filled) <= 1.002 * fewest + 1
+
+
 def test_repeated_passages_survive_edits(spark):
     fresh = lambda n: ["".join(RANDOM.choice("mnopqrst") for _ in range(7)) for _ in range(n)]
     passage = fresh(60)
