@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushline.llm import decontamination, language_id, language_model, main_text, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages
+from hushline.llm import decontamination, fill_in_middle, language_id, language_model, main_text, near_duplicates, packing, personal_data, quality_classifier, quality_rules, repeated_passages, token_alignment, vector_search
 from hushline.llm.graph import saved
 
 
@@ -97,3 +97,30 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of every web page, without what surrounds it."""
     pages = _table(spark, tables_dir, "pages")
     return main_text.main_text(pages, main_text.train(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one, among all others.
+
+    Components are whole multiples of 1/64, rounded down. Vectors with a null, a component that isn't
+    finite or one of 2^20 and more take no part.
+    """
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float(1 << 20), F.floor(x.cast("double") * 64).cast("int")))
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", steps.alias("values"))
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file in ``folder``, by default TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece BPE line up in every document."""
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged to train filling in the middle, and rebuilt from that, as digests."""
+    rows = fill_in_middle.restore(fill_in_middle.rearrange(fill_in_middle.cuts(_table(spark, tables_dir, "documents").select("doc_id", "text"))))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
