@@ -7,54 +7,51 @@ the number of copies as weight, and the measures of a text go to all documents t
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hushline.llm.graph import saved
-from hushline.llm.segments import Numbered, gathered
+from hushline.llm.segments import BytePairs, Numbered, gathered
+from hushline.llm.text import sums
 
 #: Characters of text that share one list of linked pairs.
 BLOCK = 1 << 23
 
 
-def byte_level_characters() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+class Bytes:
+    """The bytes of numbered strings, one after the other."""
+
+    def __init__(self, strings: list[bytes]) -> None:
+        self.data = np.frombuffer(b"".join(strings), np.uint8)
+        self.first = np.append(0, np.cumsum([len(s) for s in strings], dtype=np.int64))
+        self.sizes = np.diff(self.first)
+
+    def of(self, numbers: np.ndarray) -> np.ndarray:
+        return gathered(self.data, self.first, numbers)
 
 
 class Pair:
     """Two tokenizers with the bytes of each of their tokens."""
 
     def __init__(self, first: bytes, second: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(first.decode())
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=second)
-        known = byte_level_characters()
-        self.a_bytes = {i: bytes(known[c] for c in token) if all(c in known for c in token) else token.encode()
-                        for token, i in self.a.get_vocab().items()}
-        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                        for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]]
 
-    def encode(self, segments: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Token ids of segments, each of which begins with a space that the second tokenizer adds itself."""
-        for i in range(0, len(segments), 4096):
-            part = segments[i : i + 4096]
-            first = self.a.encode_batch(part, add_special_tokens=False)
-            yield from zip((e.ids for e in first), self.b.encode([s[1:] for s in part], num_threads=1))
+        self.a, self.b = BytePairs(first, special=False), SentencePieceProcessor(model_proto=second)
+        self.a_bytes = Bytes([self.a.tokens.get(i, b"") for i in range(max(self.a.tokens) + 1)])
+        self.b_bytes = Bytes([bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
+                              for i in range(self.b.get_piece_size()) for piece in [self.b.id_to_piece(i)]])
+        #: Each number as text, with room for what follows it.
+        self.digits = Bytes([b"%d," % i for i in range(max(len(self.a_bytes.sizes), len(self.b_bytes.sizes)))])
 
 
 @lru_cache(maxsize=1)
@@ -62,72 +59,96 @@ def _pair(first: bytes, second: bytes) -> Pair:
     return Pair(first, second)
 
 
-def aligned(a: list[int], b: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Links and groups of two lists of token lengths with the same sum.
+def _listed(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of some lists, and where each list begins."""
+    first = np.append(0, np.cumsum([len(x) for x in lists], dtype=np.int64))
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(first[-1])), first
+
+
+def _right(ids: np.ndarray, first: np.ndarray, known: Bytes, segments: Bytes) -> np.ndarray:
+    """Whether the tokens of each segment have exactly its bytes."""
+    right = sums(known.sizes[ids], first) == segments.sizes
+    chosen = np.flatnonzero(right)
+    differs = known.of(gathered(ids, first, chosen)) != segments.of(chosen)
+    return right & (np.bincount(np.repeat(chosen, segments.sizes[chosen]), differs, len(right)) == 0)
+
+
+@dataclass
+class Described:
+    """What is known of numbered segments: ``links`` are pairs a << 32 | b, in the order of ``first``."""
+
+    right: np.ndarray
+    counts: np.ndarray
+    links: np.ndarray
+    first: np.ndarray
+    groups: list[bytes]
+
+
+def describe(pair: Pair, segments: list[str]) -> Described:
+    """Align the tokens of segments, each of which begins with a space that the second tokenizer adds itself.
 
-    Links are all (i, j) whose bytes overlap. A group ends, at (i, j), wherever both lists have an end.
+    Two tokens are linked if their bytes overlap. A group ends wherever both tokenizers end a token.
     """
-    links, groups = [], []
-    i = j = a_end = b_end = 0
-    while i < len(a) and j < len(b):
-        links.append((i, j))
-        if a_end + a[i] == b_end + b[j]:
-            a_end, b_end = a_end + a[i], b_end + b[j]
-            i, j = i + 1, j + 1
-            groups.append((i, j))
-        elif a_end + a[i] < b_end + b[j]:
-            a_end, i = a_end + a[i], i + 1
-        else:
-            b_end, j = b_end + b[j], j + 1
-    return links, groups
-
-
-def _described(pair: Pair, segments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """(right, tokens a, tokens b, groups) per segment, all links as a << 32 | b, their bounds, and group texts."""
-    counts = np.zeros((len(segments), 4), np.int64)
-    links, first, texts = [], np.zeros(len(segments) + 1, np.int64), []
-    for k, (segment, (a, b)) in enumerate(zip(segments, pair.encode(segments))):
-        own, pieces = [pair.a_bytes[i] for i in a], [pair.b_bytes[i] for i in b]
-        raw = segment.encode()
-        text = ""
-        if b"".join(own) == raw == b"".join(pieces):
-            found, ends = aligned([len(x) for x in own], [len(x) for x in pieces])
-            links += [a[i] << 32 | b[j] for i, j in found]
-            begins = [(0, 0), *ends]
-            text = ";".join(f"{','.join(map(str, a[i:m]))}|{','.join(map(str, b[j:n]))}" for (i, j), (m, n) in zip(begins, ends))
-            counts[k] = 1, len(a), len(b), len(ends)
-        first[k + 1] = len(links)
-        texts.append(text)
-    return counts, np.array(links, np.int64), first, texts
-
-
-def _block(pair: Pair, texts: list[str], copies: list[int], numbered: Numbered, parts: list[np.ndarray]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-    """Rows of a block's texts, and its distinct linked pairs with the number of documents that hold them."""
-    counts, links, first, groups = _described(pair, list(numbered.numbers))
-    pairs, place = np.unique(links, return_inverse=True)
-    place = place.astype("<i4")
+    texts = Bytes([s.encode() for s in segments])
+    a, a_first = _listed([pair.a.encode(s) for s in segments])
+    b, b_first = _listed(pair.b.encode([s[1:] for s in segments], num_threads=1))
+    right = _right(a, a_first, pair.a_bytes, texts) & _right(b, b_first, pair.b_bytes, texts)
+    chosen = np.flatnonzero(right)
+    a, b = gathered(a, a_first, chosen), gathered(b, b_first, chosen)
+    n_a, n_b = np.where(right, np.diff(a_first), 0), np.where(right, np.diff(b_first), 0)
+    a_first, b_first = np.append(0, np.cumsum(n_a)), np.append(0, np.cumsum(n_b))
+
+    a_ends, b_ends = np.cumsum(pair.a_bytes.sizes[a]), np.cumsum(pair.b_bytes.sizes[b])
+    low = np.searchsorted(b_ends, a_ends - pair.a_bytes.sizes[a], "right")
+    high = np.searchsorted(b_ends, a_ends)
+    overlaps = high - low + 1
+    skipped = np.repeat(low - np.cumsum(overlaps) + overlaps, overlaps)
+    links = np.repeat(a, overlaps) << 32 | b[skipped + np.arange(len(skipped))]
+
+    a_last = b_ends[high] == a_ends if len(b) else np.zeros(0, bool)
+    b_last = np.zeros(len(b), bool)
+    b_last[high[a_last]] = True
+    group = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
+    order = np.argsort(group, kind="stable")
+    ids = np.concatenate([a, b])[order]
+    written, ends = pair.digits.of(ids), np.cumsum(pair.digits.sizes[ids])
+    after = np.concatenate([np.where(a_last, ord("|"), ord(",")), np.where(b_last, ord(";"), ord(","))])[order]
+    written[ends - 1] = after
+    length = sums(pair.digits.sizes[a], a_first) + sums(pair.digits.sizes[b], b_first)
+    bounds, written = np.append(0, np.cumsum(length)).tolist(), written.tobytes()
+    return Described(right, np.stack([n_a, n_b, sums(a_last, a_first)], 1), links, np.append(0, np.cumsum(sums(overlaps, a_first))),
+                     [written[i:j] for i, j in zip(bounds, bounds[1:])])
+
+
+def _block(pair: Pair, texts: list[str], copies: list[int], numbered: Numbered, parts: list[np.ndarray]) -> list[tuple]:
+    """A row for each text with its segments, and one with the links of all segments and how many documents hold each pair."""
+    known = describe(pair, list(numbered.numbers))
+    pairs, place = np.unique(known.links, return_inverse=True)
+    place = place.astype(np.min_scalar_type(len(pairs)))  # the fewest bytes that hold them
     documents = np.zeros(len(pairs), np.int64)
     rows = []
     for text, n, own in zip(texts, copies, parts):
-        if not counts[own, 0].all():
+        if not known.right[own].all():
             continue
-        found = gathered(place, first, own)
+        found = gathered(place, known.first, own)
         documents[np.unique(found)] += n
         digest = sha256()
         for i in range(0, len(own), 1 << 16):
-            digest.update((";" * bool(i) + ";".join([groups[k] for k in own[i : i + (1 << 16)].tolist()])).encode())
-        rows.append((sha256(text.encode()).digest(), *counts[own, 1:].sum(0).tolist(), len(found), digest.hexdigest(), found.tobytes()))
-    return rows, pairs, documents
+            written = b"".join([known.groups[k] for k in own[i : i + (1 << 16)].tolist()])
+            digest.update(written if i + (1 << 16) < len(own) else written[:-1])
+        rows.append((sha256(text.encode()).digest(), *known.counts[own].sum(0).tolist(), len(found), digest.hexdigest(), own.astype("<i4").tobytes(), None, None, None))
+    sizes = np.diff(known.first).astype("<i4")
+    return [*rows, (*[None] * 6, place.tobytes(), sizes.tobytes(), pairs, documents)]
 
 
 MEASURES = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
 def _texts(texts: DataFrame, first: bytes, second: bytes) -> DataFrame:
-    """Aligned texts by block, and for each block one row with its pairs and the documents that hold them."""
+    """Aligned texts by block, as ``_block`` gives them."""
     held = texts.sparkSession.sparkContext.broadcast((first, second))
-    schema = f"block long, key binary, {MEASURES}, links binary, pairs array<long>, documents array<long>"
-    types = [pa.int64(), pa.binary(), *[pa.int64()] * 4, pa.string(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+    schema = f"block long, key binary, {MEASURES}, numbers binary, sizes binary, pairs array<long>, documents array<int>"
+    types = [pa.int64(), pa.binary(), *[pa.int64()] * 4, pa.string(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
     names = [c.split()[0] for c in schema.split(", ")]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +159,7 @@ def _texts(texts: DataFrame, first: bytes, second: bytes) -> DataFrame:
         numbered, size = Numbered(), 0
 
         def finished() -> Iterator[pa.RecordBatch]:
-            rows, pairs, documents = _block(pair, own, copies, numbered, parts)
-            rows = [(block, *row, None, None) for row in rows] + [(block, *[None] * 7, pairs, documents)]
+            rows = [(block, *row) for row in _block(pair, own, copies, numbered, parts)]
             for i in range(0, len(rows), 1024):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 1024]), types)], names=names)
 
@@ -158,19 +178,20 @@ def _texts(texts: DataFrame, first: bytes, second: bytes) -> DataFrame:
     return texts.mapInArrow(align, schema)
 
 
-def _measured(key: tuple, texts: pa.Table, pairs: pa.Table) -> pa.Table:
+def _measured(key: tuple, rows: pa.Table, pairs: pa.Table) -> pa.Table:
     """The texts of a block with what the corpus-wide counts of its pairs say about their links."""
-    size = pairs.num_rows
-    count, best = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    count, best = np.zeros((2, pairs.num_rows), np.int64)
     place = pairs.column("place").to_numpy()
-    count[place], best[place] = pairs.column("count").to_numpy(), pairs.column("best").to_numpy(zero_copy_only=False)
-    n_best, total = [], []
-    for links in texts.column("links"):
-        found = np.frombuffer(links.as_buffer(), "<i4")
-        n_best.append(int(best[found].sum()))
-        total.append(int(count[found].sum()))
-    kept = texts.drop_columns(["block", "links"])
-    return kept.append_column("n_best", pa.array(n_best, pa.int64())).append_column("count_sum", pa.array(total, pa.int64()))
+    count[place], best[place] = pairs.column("count").to_numpy(), pairs.column("best").to_numpy()
+    links = rows.filter(pc.is_valid(rows.column("sizes")))
+    texts = rows.filter(pc.is_valid(rows.column("key"))).drop_columns(["block", "sizes"])
+    numbers, sizes = (links.column(c)[0].as_buffer() for c in ("numbers", "sizes"))
+    first = np.append(0, np.cumsum(np.frombuffer(sizes, "<i4"), dtype=np.int64))
+    place = np.frombuffer(numbers, f"<u{numbers.size // max(first[-1], 1) or 1}")
+    of_segment = np.stack([sums(best[place], first), sums(count[place], first)], 1)
+    totals = [of_segment[np.frombuffer(x.as_buffer(), "<i4")].sum(0) for x in texts.column("numbers")]
+    n_best, count_sum = np.array(totals, np.int64).reshape(-1, 2).T
+    return texts.drop_columns(["numbers"]).append_column("n_best", pa.array(n_best)).append_column("count_sum", pa.array(count_sum))
 
 
 def aligned_pairs(blocks: DataFrame) -> DataFrame:
@@ -194,10 +215,9 @@ def align_tokens(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
     texts = rows.where("text <> ''").groupBy("text").agg(F.count("*").alias("n"))
     blocks = saved(_texts(texts, first, second))
     counts = aligned_pairs(blocks)
-    counts = counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("a"))).select("pair", "count", "best")
+    counts = counts.withColumn("best", (F.col("count") == F.max("count").over(Window.partitionBy("a"))).cast("long")).select("pair", "count", "best")
     places = blocks.where("pairs is not null").select(F.col("block").alias("of"), F.posexplode("pairs").alias("place", "pair")).join(counts, "pair").drop("pair")
-    aligned_texts = blocks.where("key is not null").drop("pairs", "documents")
-    measures = aligned_texts.groupBy("block").cogroup(places.groupBy("of")).applyInArrow(
+    measures = blocks.drop("pairs", "documents").groupBy("block").cogroup(places.groupBy("of")).applyInArrow(
         _measured, f"key binary, {MEASURES}, n_best long, count_sum long")
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     found = rows.select("doc_id", F.unhex(F.sha2("text", 256)).alias("key")).join(measures, "key", "left")

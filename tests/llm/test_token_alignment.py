@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from hushline.llm import jobs, segments, token_alignment
@@ -15,12 +16,12 @@ def tokens(text, pair):
     """(ids, byte ranges) of both tokenizers for a whole text, or None if bytes get lost."""
     out = []
     raw = (" " + text).encode()
-    for ids, known in ((pair.a.encode(" " + text, add_special_tokens=False).ids, pair.a_bytes), (pair.b.encode(text), pair.b_bytes)):
-        if b"".join(known[i] for i in ids) != raw:
+    for ids, known in ((pair.a.whole.encode(" " + text, add_special_tokens=False).ids, pair.a_bytes), (pair.b.encode(text), pair.b_bytes)):
+        if known.of(np.array(ids, int)).tobytes() != raw:
             return None
         ends = [0]
         for i in ids:
-            ends.append(ends[-1] + len(known[i]))
+            ends.append(ends[-1] + int(known.sizes[i]))
         out.append((ids, ends))
     return out
 
