@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>", re.S)
+#: Comments, tags (end, name, attributes) and declarations. As in a browser, quotes only count after an equals sign.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?][^>]*>""", re.S)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -108,6 +109,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
     parts: list[str] = []
     link, begin = 0, 0
     ends: dict[int, int] | None = None
+    blocks_open: Counter[str] = Counter()
+    inline_open = [Counter[str]()]  # for each open block
 
     def flush() -> None:
         if parts:
@@ -119,6 +122,17 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
                 at.stops += sum(map(text.count, ".,;:!?"))
                 blocks.append((stack[-1][0], text))
 
+    def close(at: int) -> None:
+        nonlocal link
+        while len(stack) > at:
+            _, last = stack.pop()
+            link -= last == "a"
+            if last in BLOCKS:
+                blocks_open[last] -= 1
+                inline_open.pop()
+            else:
+                inline_open[-1][last] -= 1
+
     m = TOKEN.search(html)
     while m:
         if m.start() > begin:
@@ -138,19 +152,16 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
                 ends = _closed(html) if ends is None else ends
                 begin = ends.get(begin) or _next_block(html, begin)
         elif tag and m[1]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == tag), 0)
-            if at and (tag in BLOCKS or not any(t in BLOCKS for _, t in stack[at:])):
+            if (blocks_open if tag in BLOCKS else inline_open[-1])[tag]:
                 if tag in BLOCKS:
                     flush()
-                link -= sum(t == "a" for _, t in stack[at:])
-                del stack[at:]
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][1] == tag))
         elif tag and tag not in EMPTY:
             if tag in BLOCKS:
                 flush()
                 for at in range(len(stack) - 1, 0, -1):
                     if stack[at][1] in ENDED_BY and tag in ENDED_BY[stack[at][1]]:
-                        link -= sum(t == "a" for _, t in stack[at:])
-                        del stack[at:]
+                        close(at)
                         break
                     if stack[at][1] in BLOCKS:
                         break
@@ -161,8 +172,11 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
                 elements.append(Element(tag, parent, elements[parent].depth + 1, frozenset(tokens)))
                 elements[parent].children.append(len(elements) - 1)
                 stack.append((len(elements) - 1, tag))
+                blocks_open[tag] += 1
+                inline_open.append(Counter())
             else:
                 link += tag == "a"
+                inline_open[-1][tag] += 1
                 stack.append((stack[-1][0], tag))
         elif tag == "hr":
             flush()
@@ -306,6 +320,7 @@ def main_text(pages: DataFrame, model: BoostedTrees | None, keep: tuple[str, ...
     """The columns ``keep`` and ``text``, the main text of the whole ``html``, of every row.
 
     Blocks are joined by an empty line. Null pages and pages without an article have an empty text.
+    Repeated rows are each kept. Time grows in proportion to a page's length, however it is nested.
     """
     chosen = pages.select(*keep, F.col("html").cast("string").alias("_html"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-1]), "text string"])

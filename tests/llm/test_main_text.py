@@ -33,3 +33,38 @@ def test_short_parts_are_removed_from_articles(spark):
     for model in (None, main_text.train(pages)):
         for r in main_text.main_text(pages, model, keep=("page_id",)).collect():
             assert r.text == (WANTED if r.page_id % 3 else WANTED.replace("\n\nMore", "\n\nYes.\n\nMore"))
+
+
+def test_lone_quotes_leave_no_markup():
+    for tag in ("<a title=Don't href=x>", '<a title=5" href=x>', "<a ' href=x>", '<a href="x" ">', '<a title="a > b" href=\'"\'>', "<a\nhref = 'x>y'>", "<a <b>"):
+        assert main_text.parse(f"<p>One {tag}two</a> three.</p>")[1] == [(1, "One two three.")], tag
+    assert [text for _, text in main_text.parse("<p>One</p><p>Two</p><p class='x")[1]] == ["One", "Two"]
+
+
+def test_time_grows_with_the_page():
+    from time import process_time
+    for start, end in (("<b>", "</i>"), ("<i><div>" + "<b>", "</i>"), ("<b>", "</b>"), ("<p><b>", "</div>")):
+        begin = process_time()
+        main_text.parse(start * 60_000 + "text" + end * 60_000)
+        assert process_time() - begin < 20
+
+
+def test_pages_without_telling_names(spark):
+    """Trained on pages that name their parts, the trees find articles on pages whose names say nothing."""
+    import random
+    words = random.Random(4)
+    sentence = lambda: " ".join(words.choice("river stone garden window letter paper morning".split()) for _ in range(words.randint(8, 20))).capitalize() + ", and so on."
+
+    def page(named: bool) -> tuple[str, str]:
+        name = (lambda kind: f" class={kind}") if named else (lambda kind: f" class=c{words.randint(100, 999)}")
+        blocks = [" ".join(sentence() for _ in range(words.randint(2, 5))) for _ in range(words.randint(2, 7))]
+        links = "".join(f"<li><a href=/{i}>{words.choice(['Home', 'News', 'Sport', 'Contact us'])}</a></li>" for i in range(words.randint(4, 9)))
+        html = (f"<body><div{name('menu')}><ul>{links}</ul></div><div{name('article')}>" + "".join(f"<p>{b}</p>" for b in blocks)
+                + f"</div><div{name('sidebar')}><ul>{links}</ul></div><div{name('footer')}>(c) 2026 <a href=/x>Terms</a></div></body>")
+        return html, "\n\n".join(blocks)
+
+    named, plain = [page(True) for _ in range(60)], [page(False) for _ in range(40)]
+    learned = spark.createDataFrame([(i, html) for i, (html, _) in enumerate(named)], "page_id long, html string")
+    asked = spark.createDataFrame([(i, html) for i, (html, _) in enumerate(plain)], "page_id long, html string")
+    found = {r.page_id: r.text for r in main_text.main_text(asked, main_text.train(learned), keep=("page_id",)).collect()}
+    assert sum(found[i] == text for i, (_, text) in enumerate(plain)) >= 36
