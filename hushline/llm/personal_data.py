@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,11 @@ INTRODUCED = re.compile(r"(?:[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e
                         rf"({_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)?)(?: ({_SURNAME}))?")
 
 
+#: A capitalised word with all that hyphens and apostrophes join to it.
+CAPITALISED = re.compile(rf"(?<!\w){_CAPITAL}[^\W\d_]*(?:[-'’][^\W\d_]+)*(?!\w)")
+
+#: Surrogates tried in one format, or with one number of names, before a longer one.
+ATTEMPTS = 16
 #: Characters permuted at once, few enough for the keyed numbers to reach all of them.
 PART = 128
 
@@ -59,6 +65,13 @@ class Surrogates:
 
     def __init__(self, key: bytes) -> None:
         self.key = blake2b(key, digest_size=32).digest()
+        self.others: list[Surrogates] = []
+
+    def attempt(self, number: int) -> Surrogates:
+        """Independent replacements for each attempt; those of attempt 0 are its own."""
+        while len(self.others) < number:
+            self.others.append(Surrogates(self.key + b"%d" % len(self.others)))
+        return self.others[number - 1] if number else self
 
     def number(self, label: str, *values: int) -> int:
         text = f"{label}:{':'.join(map(str, values))}".encode()
@@ -132,22 +145,59 @@ def _luhn(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
-def _different(value: str, again: Callable[[str], str], known: set[str], used: set[str]) -> str:
-    """The first surrogate that is neither a value of the document nor taken in it."""
-    found = again(value)
-    while found.lower() in known or found in used:
-        found = again(found)
-    used.add(found)
-    return found
+def _different(kind: str, value: str, surrogates: Surrogates, known: set[str], used: set[str]) -> str:
+    """The first surrogate that is neither a value of the document nor taken in it.
+
+    Each attempt has its own permutation. A short address, whose format a document can use up, grows.
+    """
+    for attempt in count():
+        longer = "a" * (attempt // ATTEMPTS if kind == "email" else 0)
+        found = surrogates.attempt(attempt).value(kind, longer + value)
+        if found.lower() not in known and found not in used:
+            used.add(found)
+            return found
+
+
+def _combined(names: list[str], surrogates: Surrogates, label: str, name: str, ending: str = "") -> Iterator[str]:
+    """Names to replace one by, without end: single ones first, then ever more of them joined by hyphens."""
+    for size in count(1):
+        total = len(names) ** size
+        at = surrogates.number(f"{label}{size}", *name.encode()) % total
+        for i in range(min(total, ATTEMPTS)):
+            number, parts = (at + i) % total, []
+            for _ in range(size):
+                number, own = divmod(number, len(names))
+                parts.append(names[own] + ending)
+            yield "-".join(parts)
 
 
 def _given(name: str, kind: tuple[str, str], surrogates: Surrogates) -> Iterator[str]:
-    """Given names to replace one by, best first: all of its kind, then pairs of them."""
-    names, label = GIVEN[kind], "/".join(kind)
-    at = names.index(name) if name in names else surrogates.number("given", *name.encode()) % len(names)
-    order = [surrogates.permuted(label, at, len(names)), *((at + i) % len(names) for i in range(len(names)))]
-    yield from (names[i] for i in order)
-    yield from (f"{names[i]}-{names[j]}" for i in order for j in order if i != j)
+    """Given names to replace one by, best first."""
+    names = GIVEN[kind]
+    if name in names:
+        yield names[surrogates.permuted("/".join(kind), names.index(name), len(names))]
+    yield from _combined(names, surrogates, "given", name)
+
+
+def _free(names: Iterator[str], name: str, known: set[str], used: set[str]) -> str:
+    """The first of the names that is free; one that contains the old name only if others are hard to find."""
+    for i, found in enumerate(names):
+        if found.lower() not in known and found not in used and (i > 4 * ATTEMPTS or name.lower() not in found.lower()):
+            used.add(found)
+            return found
+    raise ValueError("no name is left")
+
+
+def _mentions(text: str, names: set[str]) -> Iterator[tuple[int, int]]:
+    """Where names stand as whole words, the longest one that begins at a place."""
+    for m in CAPITALISED.finditer(text):
+        parts = [p.span() for p in re.finditer(r"[^\W\d_]+", m[0])]
+        at = 0
+        while at < len(parts):
+            end = next((j for j in range(min(at + 3, len(parts)), at, -1) if m[0][parts[at][0] : parts[j - 1][1]] in names), 0)
+            if end:
+                yield m.start() + parts[at][0], m.start() + parts[end - 1][1]
+            at = max(end, at + 1)
 
 
 def _people(text: str, surrogates: Surrogates) -> list[tuple[int, int, str, str]]:
@@ -183,20 +233,15 @@ def _people(text: str, surrogates: Surrogates) -> list[tuple[int, int, str, str]
     known = {x.lower() for x in (*given, *surnames)}
     new = {}
     for name, kind in sorted(given.items()):
-        new[name] = next(x for x in _given(name, kind, surrogates) if x.lower() not in known and x not in used)
-        used.add(new[name])
+        new[name] = _free(_given(name, kind, surrogates), name, known, used)
     for name, (script, gender) in sorted(surnames.items()):
         ending = "а" if script == "cyrillic" and gender == "f" else ""
         base = name[:-1] if ending and name.endswith("а") else name
-        names = SURNAMES[script]
-        at = surrogates.number("surname", *base.encode()) % len(names)
-        # Beyond the list, double-barrelled names keep many people apart.
-        chosen = (x + ending for i in range(len(names) * (len(surnames) + 1))
-                  for x in [names[(at + i) % len(names)] + (f"-{names[(at + i // len(names)) % len(names)]}" if i >= len(names) else "")])
-        new[name] = next(x for x in chosen if x.lower() not in known and x not in used)
-        used.add(new[name])
-    for m in re.finditer(r"(?<!\w)(?:" + "|".join(map(re.escape, sorted(everywhere, key=len, reverse=True))) + r")(?!\w)", text):
-        found.append((m.start(), m.end(), "given_name" if m[0] in given else "surname", m[0]))
+        chosen = _combined(SURNAMES[script], surrogates, "surname", base, ending)
+        new[name] = _free(chosen, base, known, used)
+    for begin, end in _mentions(text, everywhere):
+        name = text[begin:end]
+        found.append((begin, end, "given_name" if name in given else "surname", name))
     return [(b, e, kind, new[name]) for b, e, kind, name in found]
 
 
@@ -210,7 +255,7 @@ def replace(text: str, surrogates: Surrogates, values: bool = True) -> tuple[str
         new: dict[tuple[str, str], str] = {}
         for begin, end, kind, value in matches:
             if (kind, value) not in new:
-                new[kind, value] = _different(value, lambda v, k=kind: surrogates.value(k, v), known, used)
+                new[kind, value] = _different(kind, value, surrogates, known, used)
             spans.append((begin, end, kind, new[kind, value]))
     out, entities, done = [], [], 0
     for begin, end, kind, other in sorted(spans, key=lambda s: (s[0], -s[1])):
