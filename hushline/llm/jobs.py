@@ -78,14 +78,14 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
     return personal_data.replace_personal_data(docs, surrogate_key(spark))
 
 
-def byte_pair_ranks(folder: str | None = None) -> bytes:
-    """The byte-level BPE vocabulary in ``folder``, by default the one in TOKENIZER_DIR."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file in ``folder``, by default TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token piece of every document goes in sequences of 2,048 tokens."""
-    return packing.pack(packing.pieces(_table(spark, tables_dir, "documents"), byte_pair_ranks()))
+    return packing.pack(packing.pieces(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json")))
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,11 +110,6 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> bytes:
-    """A vocabulary file in ``folder``, by default TOKENIZER_DIR."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
-
-
 def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level BPE and of a piece BPE line up in every document."""
     return token_alignment.align_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

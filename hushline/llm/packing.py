@@ -1,16 +1,17 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Only the histogram of piece lengths, one number per possible length, decides the packing. With many
-different lengths, a knapsack finds configurations (sets of lengths) that fill sequences exactly.
-Where that leaves room unused, as a few frequent lengths can, the linear program over all
-configurations is solved by the simplex method, with a knapsack that finds the next configuration.
-Its solution is rounded down. In both cases the rest goes where it fits best. The result is a short list of
-runs, each placing many equal pieces at once, so its size depends on the sequence length alone.
+Only the histogram of piece lengths, one number per possible length, decides the packing. The linear
+program over all configurations (sets of lengths that fit a sequence) is solved by multiplicative
+weights: a knapsack finds the configurations worth most at the present prices, and the price of a length
+falls exponentially with the share of its pieces that is covered. At first a length is priced by its
+tokens, so every configuration is full; prices move on only while more sequences are used than they
+prove to be needed. Amounts are rounded down, and the rest goes into full sequences and then where it
+fits best. The result is a short list of runs, each placing many equal pieces at once, so its size
+depends on the sequence length alone.
 """
 
 from __future__ import annotations
 
-import base64
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -23,35 +24,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hushline.llm.graph import saved
+from hushline.llm.segments import BytePairs
 
-#: How byte-level BPE splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 0
 #: How fast a covered length loses weight.
 COVERED = 1e-4
-#: Lengths in the linear program, those with most tokens; others are filled in after it.
-PROGRAM_LENGTHS = 256
+#: Share of a length covered in one round at most, and how fast a covered length loses value.
+STEP, FALL = 1 / 32, 15.0
+#: Rounds of the linear program at most; what isn't covered by then is filled in after it.
+ROUNDS = 400
+#: How far from the best a configuration may be, and from the lower bound the number of sequences.
+NEAR, GAP = 0.005, 0.001
 #: What a piece costs, so that of equally full sequences the one with fewer, longer pieces wins.
 PIECE = 0.05
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: bytes):
-    import tiktoken
+@lru_cache(maxsize=1)
+def _encoding(vocabulary: bytes) -> BytePairs:
+    return BytePairs(vocabulary)
 
-    return tiktoken.Encoding("documents", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())})
 
-
-def pieces(docs: DataFrame, ranks: bytes, length: int = 2048, with_ids: bool = False) -> DataFrame:
+def pieces(docs: DataFrame, vocabulary: bytes, length: int = 2048, with_ids: bool = False) -> DataFrame:
     """Token pieces of at most ``length`` of every document, whose last token is ``END``.
 
-    ``ranks`` is a byte-level BPE vocabulary, a line with a base64 token and its number each. Only
+    ``vocabulary`` is the JSON file of a byte-level BPE, whose added tokens are found in texts. Only
     longer documents are cut; the first piece takes what is over. A null text is empty. Rows have
     doc_id, piece, start, length, ids_crc32 and on request ids, beside ``task`` and ``nth``, which
     number the pieces of each length.
     """
-    held = docs.sparkSession.sparkContext.broadcast(ranks)
+    held = docs.sparkSession.sparkContext.broadcast(vocabulary)
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth", *["ids"] * with_ids]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +62,7 @@ def pieces(docs: DataFrame, ranks: bytes, length: int = 2048, with_ids: bool = F
             for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
                 rows = []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), END], "<u4")
+                    ids = np.array([*encoding.encode(text or ""), END], "<u4")
                     cuts = range(len(ids) % length or length, len(ids) + 1, length)
                     start = 0
                     for piece, end in enumerate(cuts):
@@ -78,8 +79,8 @@ def pieces(docs: DataFrame, ranks: bytes, length: int = 2048, with_ids: bool = F
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, schema + ", ids binary" * with_ids)
 
 
-def _knapsack(weights: np.ndarray) -> np.ndarray:
-    """For each room, the length to put into it first for the largest total weight; 0 for none.
+def _knapsack(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each room, the largest total weight in it and the length to put there first; 0 for none.
 
     ``weights[i]`` belongs to length i; lengths of no weight are not used.
     """
@@ -91,7 +92,7 @@ def _knapsack(weights: np.ndarray) -> np.ndarray:
         total = best[room - lengths[:fit]] + values[:fit]
         k = int(total.argmax())
         best[room], last[room] = total[k], lengths[k]
-    return last
+    return best, last
 
 
 def configurations(counts: np.ndarray, rounds: int = 24) -> list[tuple[list[int], int]]:
@@ -110,13 +111,10 @@ def configurations(counts: np.ndarray, rounds: int = 24) -> list[tuple[list[int]
         if not left.any():
             break
         covered = 1 - left / np.maximum(counts, 1)
-        last = _knapsack(np.where(left > 0, np.arange(capacity + 1) * np.exp(-COVERED * covered) - PIECE, 0))
+        _, last = _knapsack(np.where(left > 0, np.arange(capacity + 1) * np.exp(-COVERED * covered) - PIECE, 0))
         for length in np.flatnonzero(left)[::-1].tolist():
-            chosen, room = [length], capacity - length
-            while last[room]:
-                chosen.append(int(last[room]))
-                room -= chosen[-1]
-            if room:  # only full sequences; the rest is placed by best fit
+            chosen = [length, *_filled(last, capacity - length)]
+            if sum(chosen) < capacity:  # only full sequences; the rest is placed by best fit
                 continue
             copies: dict[int, int] = {}
             for x in chosen:
@@ -139,53 +137,32 @@ def _filled(last: np.ndarray, room: int) -> list[int]:
     return chosen
 
 
-def fewest(counts: np.ndarray, gap: float = 1e-4) -> list[tuple[list[int], int]]:
-    """(lengths, times) by the linear program for the fewest sequences, which needn't be full.
+def program(counts: np.ndarray) -> tuple[dict[tuple[int, ...], float], int]:
+    """Amounts of configurations that cover all pieces, and how many sequences the prices prove to be needed.
 
-    Column generation: the basis begins with sequences of one length each. The knapsack under the
-    dual prices finds the configuration to enter, until none can save more than ``gap``.
+    In each round all configurations near the best one are used, each so much that no length is
+    covered by more than ``STEP``. A covered length is worth nothing more.
     """
     capacity = len(counts) - 1
-    lengths = np.flatnonzero(counts)
-    lengths = np.sort(lengths[np.argsort(-counts[lengths] * lengths, kind="stable")[:PROGRAM_LENGTHS]])
-    size = len(lengths)
-    each = capacity // lengths
-    basis = [[int(x)] * int(n) for x, n in zip(lengths, each)]
-    inverse, times, cost = np.diag(1 / each), counts[lengths] / each, np.ones(size)
-    for _ in range(4 * size + 20):
-        prices = cost @ inverse
-        low = int(prices.argmin())
-        column, chosen = np.zeros(size), []
-        if prices[low] < -1e-9:  # more pieces of this length than there are do no harm
-            column[low] = -1
-        else:
-            weights = np.zeros(capacity + 1)
-            weights[lengths] = np.where(prices > 1e-9, prices, 0)
-            chosen = _filled(_knapsack(weights), capacity)
-            np.add.at(column, np.searchsorted(lengths, chosen), 1)
-            if prices @ column <= 1 + gap:
-                break
-        step = inverse @ column
-        ratio = np.where(step > 1e-9, times / np.where(step > 1e-9, step, 1), np.inf)
-        out = int(ratio.argmin())
-        times = np.maximum(times - ratio[out] * step, 0)
-        times[out] = ratio[out]
-        row = inverse[out] / step[out]
-        inverse -= np.outer(step, row)
-        inverse[out] = row
-        basis[out], cost[out] = chosen, float(bool(chosen))
-    left, found = counts.astype(np.int64).copy(), []
-    for chosen, most in zip(basis, np.floor(times + 1e-6).astype(np.int64).tolist()):
-        while chosen and most:
-            copies = Counter(chosen)
-            count = min(most, *(int(left[x]) // n for x, n in copies.items()))
-            if count:
-                for x, n in copies.items():
-                    left[x] -= n * count
-                found.append((chosen, count))
-                most -= count
-            chosen = [x for x, n in copies.items() for _ in range(min(n, int(left[x])))]
-    return found
+    lengths, pieces = np.arange(capacity + 1), np.maximum(counts, 1).astype(float)
+    covered, amounts, needed = np.where(counts > 0, 0.0, 1.0), defaultdict(float), 0.0
+    for _ in range(ROUNDS):
+        if (covered >= 1).all():
+            break
+        worth = np.where(covered < 1, lengths * np.exp(-FALL * covered), 0)
+        best, last = _knapsack(worth)
+        needed = max(needed, float(counts @ worth / best[-1]))
+        near = np.flatnonzero((covered < 1) & (worth + best[::-1] >= (1 - NEAR) * best[-1]))
+        chosen = [Counter((int(x), *_filled(last, capacity - int(x)))) for x in near]
+        together = np.zeros(capacity + 1)
+        for x in chosen:
+            together[list(x)] += list(x.values())
+        for x in chosen:
+            own = list(x)
+            amount = STEP * float((pieces[own] / together[own]).min())
+            amounts[tuple(sorted(x.elements()))] += amount
+            covered[own] += amount * np.array(list(x.values())) / pieces[own]
+    return amounts, int(np.ceil(needed - 1e-6))
 
 
 def layout(counts: np.ndarray, rounds: int = 24) -> np.ndarray:
@@ -196,16 +173,19 @@ def layout(counts: np.ndarray, rounds: int = 24) -> np.ndarray:
     """
     counts = counts.astype(np.int64)
     runs, used = _placed(counts, configurations(counts, rounds))
-    least = -(-int(counts @ np.arange(len(counts))) // (len(counts) - 1))
-    if used > 1.001 * least + 1:
-        program = fewest(counts)
-        left = counts.copy()
-        for chosen, times in program:
-            np.subtract.at(left, chosen, times)
-        for chosen in (program, program + configurations(left, rounds)):
-            other, n = _placed(counts, chosen)
-            if n < used:
-                runs, used = other, n
+    needed = -(-int(counts @ np.arange(len(counts))) // (len(counts) - 1))
+    if used > (1 + GAP) * needed + 1:
+        amounts, _ = program(counts)
+        left, chosen = counts.copy(), []
+        for lengths, amount in sorted(amounts.items(), key=lambda x: -x[1]):
+            own = Counter(lengths)
+            times = min(int(amount), *(int(left[x]) // n for x, n in own.items()))
+            if times:
+                left[list(own)] -= times * np.array(list(own.values()))
+                chosen.append((list(lengths), times))
+        other, n = _placed(counts, chosen + configurations(left, rounds))
+        if n < used:
+            runs = other
     return runs
 
 

@@ -180,6 +180,57 @@ def test_given_names_stay_distinct_beyond_the_list(kind):
     assert len(set(found)) == len(names) and not set(found) & set(names)
 
 
+def test_every_short_address_gets_another():
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    for key in range(10):
+        surrogates = personal_data.Surrogates(b"%d" % key)
+        for name, host in zip(letters * 36, [y for y in letters for _ in letters]):
+            address = f"{name}@{host}.co"
+            new, entities = personal_data.replace(address, surrogates)
+            assert new != address and new.endswith(".co") and len(entities) == 1
+    # A document with all addresses of one format, made up for the test.
+    every = [f"{a}@{b}.co" for a in letters[:26] for b in letters[:26]]
+    new = personal_data.replace(" ".join(every), personal_data.Surrogates(b"key"))[0].split()
+    assert len(set(new)) == len(every) and not set(new) & set(every)
+
+
+@pytest.mark.parametrize("title, letters", [("Mr.", "abcdefghij"), ("Господин", "абвгдежзик")])
+def test_thousands_of_surnames_stay_distinct(title, letters):
+    names = ["".join(letters[int(d)] for d in f"{i:05}").capitalize() for i in range(5000)]
+    title = title.rstrip(".")
+    new = personal_data.replace(", ".join(f"{title} {name}" for name in names), personal_data.Surrogates(b"key"))[0]
+    found = [x.removeprefix(f"{title} ") for x in new.split(", ")]
+    assert len(set(found)) == len(names) and not set(found) & set(names)
+
+
+def test_pieces_match_the_whole_tokenizer(spark):
+    from zlib import crc32
+
+    from tokenizers import Tokenizer
+
+    from hushline.llm import jobs
+
+    file = jobs.tokenizer_file("byte_bpe_50k.json")
+    whole = Tokenizer.from_str(file.decode())
+    texts = [None, "", "a<|endoftext|> b", " " * 1_000_000 + "x", "\n" * 3000, "a" * 3000, "it's 12345 ---- ümlaut 日本語 " * 40, prose(3000), "x" * 999 + " y"]
+    rows = packing.pack(packing.pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file, 256), 256).collect()
+    filled = defaultdict(list)
+    for i, text in enumerate(texts):
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 0]
+        own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
+        assert [r.piece for r in own] == list(range(len(own))) and sum(r.length for r in own) == len(ids)
+        for r in own:
+            assert crc32(np.array(ids[r.start : r.start + r.length], "<u4").tobytes()) == r.ids_crc32
+            filled[r.sequence_id].append((r.offset, r.length))
+    for parts in filled.values():
+        ends = [0]
+        for offset, length in sorted(parts):
+            assert offset == ends[-1]
+            ends.append(offset + length)
+        assert ends[-1] <= 256
+    assert packing.pack(packing.pieces(spark.createDataFrame([], "doc_id long, text string"), file)).count() == 0
+
+
 def test_layout_places_every_piece_once():
     for counts in (np.zeros(65, int), np.bincount([RANDOM.randint(1, 64) for _ in range(5000)], minlength=65)):
         used, filled = defaultdict(set), defaultdict(int)
