@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushline.llm import decontamination, near_duplicates, packing, personal_data, quality_classifier
-from hushline.llm.jobs import byte_pair_ranks, surrogate_key
+from hushline.llm.jobs import surrogate_key, tokenizer_file
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def anonymous_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where every token piece of every document goes in the training sequences."""
-    return packing.pack(packing.pieces(docs, byte_pair_ranks()))
+    return packing.pack(packing.pieces(docs, tokenizer_file("byte_bpe_50k.json")))
 
 
 STAGES = [
