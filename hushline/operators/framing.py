@@ -29,7 +29,7 @@ same aggregation, so later per-element work such as z-scores reads them as plain
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 N_BINS = 2048
@@ -81,9 +81,11 @@ def marker_groups(readings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> Data
     )
 
 
-def partial_groups(grouped: DataFrame) -> DataFrame:
+def partial_groups(grouped: DataFrame, *more: Column) -> DataFrame:
     """The part of every group inside each bucket, aggregated where the rows already are.
 
+    ``more`` are further aggregates to compute on the way.
+
     Columns: ``stream_id, group_seq, n, start_seq, end_seq, closes_seq, marker_ts,
     readings`` (struct(freq, intensity) sorted), ``mean, m2, lo, hi`` (moments of intensity).
     A group has one marker (its opener), so ``closes_seq``/``marker_ts`` describe it when the
@@ -100,16 +102,19 @@ def partial_groups(grouped: DataFrame) -> DataFrame:
         (F.var_pop("intensity") * F.count(F.lit(1))).alias("m2"),
         F.min("intensity").alias("lo"),
         F.max("intensity").alias("hi"),
+        *more,
     ).drop("_bucket")
 
 
-def group_table(parts: DataFrame) -> DataFrame:
+def group_table(parts: DataFrame, *more: Column) -> DataFrame:
     """One row per non-empty group: size, seq range, and the closing marker's ts if closed.
 
+    ``more`` are further aggregates over a group's parts.
+
     Columns: ``stream_id, group_seq, n, start_seq, end_seq, closed, closing_ts``.
     """
     sizes = parts.groupBy("stream_id", "group_seq").agg(
-        F.sum("n").alias("n"), F.min("start_seq").alias("start_seq"), F.max("end_seq").alias("end_seq"))
+        F.sum("n").alias("n"), F.min("start_seq").alias("start_seq"), F.max("end_seq").alias("end_seq"), *more)
     closers = parts.where(F.col("marker_ts").isNotNull()).select(
         "stream_id", F.col("closes_seq").alias("group_seq"), F.col("marker_ts").alias("closing_ts"),
         F.lit(True).alias("closed"))

@@ -193,10 +193,10 @@ def spectrum_tag(clip_id, frame) -> F.Column:
     return F.format_string("%s_freqs%05d", clip_id, frame)
 
 
-def write_corpus_spectra(spark: SparkSession, tables_dir: str, location: str) -> None:
+def write_corpus_spectra(spark: SparkSession, tables_dir: str, location: str, rows: DataFrame | None = None) -> None:
     """Write tagged spectrum text ``freq  intensity  tag`` per class folder, and the reject
-    table of clip files that do not decode, to a new location."""
-    rows = corpus_spectra(spark, tables_dir)
+    table of clip files that do not decode, to a new location. ``rows`` are spectra computed before."""
+    rows = corpus_spectra(spark, tables_dir) if rows is None else rows
     lines = rows.select(
         "category", "clip_id", "frame", "bin",
         F.format_string("%.6f  %.6f  %s", "freq", "intensity",

@@ -92,3 +92,7 @@ def train_from_audio_folder(spark: SparkSession, corpus_dir: str) -> DataFrame:
             F.lit(LABELS[name]).alias("label"), F.col("power").alias("intensities"))
         for name, folder in folders.items()])
     return _trained(spark, corpus_dir, examples, (headers.count() - n_rejected, n_rejected), "n_clips bigint, n_rejected bigint")
+
+
+# Jobs of this module that take (spark, corpus_dir) and return a DataFrame.
+JOBS = ("train_from_text_folder", "train_from_audio_folder")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,13 +28,20 @@ from hushline.plans import capture, corpus
 from hushline.plans import models as pm
 from hushline.sources.tables import SPECTRUM_LINES_SCHEMA, stream_parquet, stream_table, table_path
 from hushline.streaming import stretches
-from hushline.streaming.sinks import BatchLog, exists, run_until_caught_up
+from hushline.streaming.sinks import BatchLog, BatchWork, exists, run_until_caught_up
 from hushline.workspace import Workspace
 
 N_BINS = 2048
-WINDOW = "4 seconds"
+WINDOW_SECONDS = 4
+WINDOW = f"{WINDOW_SECONDS} seconds"
 # Event time past a window's end after which its mute decision is appended.
 DECISION_DELAY = "8 seconds"
+# Event time past a window's end after which its totals leave the open windows.
+TOTALS_DELAY = "1 minute"
+# Lines tables merge their batch folders after so many batches.
+MERGE_EVERY = 64
+# Event time before a decision is due for which groups and decisions stay at hand. Later lines are looked up in the full tables.
+AT_HAND = "10 minutes"
 
 READING_SCHEMA = T.StructType([
     T.StructField("stream_id", T.StringType()), T.StructField("seq", T.LongType()),
@@ -48,6 +55,11 @@ GROUP_SCHEMA = T.StructType([
     T.StructField("closing_ts", T.TimestampType()), T.StructField("is_frame", T.BooleanType()),
     T.StructField("intensities", T.ArrayType(T.DoubleType())),
     T.StructField("prediction", T.DoubleType()), T.StructField("probability", T.DoubleType()),
+    T.StructField("batches", T.ArrayType(T.LongType())),
+])
+RECENT_SCHEMA = T.StructType([f for f in GROUP_SCHEMA.fields if f.name not in ("intensities", "probability")])
+SPAN_SCHEMA = T.StructType([
+    T.StructField("stream_id", T.StringType()), T.StructField("first", T.TimestampType()), T.StructField("last", T.TimestampType()),
 ])
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampType())])
 LATE_SCHEMA = T.StructType([
@@ -69,6 +81,7 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("window_end", T.TimestampType()), T.StructField("freq", T.DoubleType()),
     T.StructField("total", T.DoubleType()), T.StructField("n", T.LongType()),
 ])
+TOTALS_KEYS = ("stream_id", "window_start", "window_end", "freq")
 SPECTRUM_DECISION_SCHEMA = T.StructType([
     T.StructField("stream_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()), T.StructField("n_readings", T.LongType()),
@@ -101,6 +114,20 @@ class LiveTables:
     def groups(self) -> BatchLog:
         return self.log("marker_groups", GROUP_SCHEMA)
 
+    @property
+    def recent(self) -> BatchLog:
+        """The recent groups of every stream, as each batch left them."""
+        return self.log("recent_groups", RECENT_SCHEMA)
+
+    @property
+    def recent_decisions(self) -> BatchLog:
+        return self.log("recent_decisions", DECISION_SCHEMA)
+
+    @property
+    def spans(self) -> BatchLog:
+        """First and last window with a frame of every stream, as each batch left them."""
+        return self.log("frame_spans", SPAN_SCHEMA)
+
     @property
     def late(self) -> BatchLog:
         return self.log("late_readings", LATE_SCHEMA)
@@ -118,8 +145,18 @@ class LiveTables:
         return self.log("lines", LINE_TABLE_SCHEMA)
 
     @property
-    def totals(self) -> BatchLog:
-        return self.log("window_totals", TOTALS_SCHEMA)
+    def open_totals(self) -> BatchLog:
+        """Totals of the windows that are open, as each batch left them."""
+        return self.log("open_totals", TOTALS_SCHEMA)
+
+    @property
+    def closed_totals(self) -> BatchLog:
+        """Totals of closed windows; a window that late readings change is written again, whole."""
+        return self.log("closed_totals", TOTALS_SCHEMA)
+
+    @property
+    def totals_progress(self) -> BatchLog:
+        return self.log("totals_progress", PROGRESS_SCHEMA)
 
     @property
     def spectrum_decisions(self) -> BatchLog:
@@ -141,11 +178,12 @@ def lines_source(spark: SparkSession, tables_dir: str, max_files_per_trigger: in
 
 # ----------------------------------------------------------------------------- lines
 
-def line_table_writer(spark: SparkSession, lines: DataFrame, out: LiveTables):
+def line_table_writer(spark: SparkSession, lines: DataFrame, out: LiveTables, merge_every: int = MERGE_EVERY):
     """Append each batch's new distinct lines to the line table, dropping redelivered copies.
 
     A copy repeats its original exactly, ts included, so earlier batches are only probed in
-    the batch's ts range (Parquet statistics skip the rest).
+    the batch's ts range. Batches are merged now and then into files sorted by ts, whose statistics
+    are the index for that.
     """
     table = out.lines
 
@@ -160,6 +198,8 @@ def line_table_writer(spark: SparkSession, lines: DataFrame, out: LiveTables):
             fresh = distinct
         table.write(fresh, batch_id)
         distinct.unpersist()
+        if batch_id % merge_every == merge_every - 1:
+            table.merge(spark, batch_id, "ts")
 
     return lines.writeStream.foreachBatch(handle)
 
@@ -189,18 +229,27 @@ def live_writer(spark: SparkSession, lines: DataFrame, out: LiveTables, model=No
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        out.progress.write(batch.agg(F.max("ts").alias("max_ts")), batch_id)
-        new = readings.lenient_readings(batch).dropDuplicates(["stream_id", "seq"])
-        out.readings.write(new, batch_id)
-        new = out.readings.read(spark).where(F.col("batch") == batch_id).drop("batch")
-        known = out.groups.latest(spark, stretches.GROUP_KEYS, batch_id, ["n", "start_seq", "end_seq"])
-        touched = stretches.touched_stretches(new, known, n_bins).checkpoint()
+        with BatchWork() as work:
+            update(batch, batch_id, work)
+
+    def update(batch: DataFrame, batch_id: int, work: BatchWork) -> None:
+        batch = work.kept(batch)
+        reached = out.progress.only(spark, batch_id - 1).select("max_ts")
+        work.start(out.progress.write, batch.select(F.col("ts").alias("max_ts")).unionByName(reached).agg(
+            F.max("max_ts").alias("max_ts")), batch_id)
+        out.readings.write(readings.lenient_readings(batch).dropDuplicates(["stream_id", "seq"]), batch_id)
+        new = out.readings.only(spark, batch_id)
+        known = out.recent.only(spark, batch_id - 1).drop("batch")
+        behind = [r.stream_id for r in stretches.streams_behind(new, known).collect()] if batch_id else []
+        if behind:
+            known = known.where(~F.col("stream_id").isin(behind)).unionByName(
+                out.groups.latest(spark, stretches.GROUP_KEYS, batch_id, RECENT_SCHEMA.names, F.col("stream_id").isin(behind)).select(known.columns))
+        touched = work.kept(stretches.touched_stretches(new, known, n_bins))
         seen = known.groupBy("stream_id").agg(F.max("end_seq").alias("last_seq"))
-        out.late.write(new.join(seen, "stream_id").where("seq <= last_seq").groupBy("stream_id").agg(
+        work.start(out.late.write, new.join(seen, "stream_id").where("seq <= last_seq").groupBy("stream_id").agg(
             F.count(F.lit(1)).alias("n")), batch_id)
-        earlier = stretches.earlier_readings(touched, out.readings.read(spark, batch_id).drop("batch"))
-        parts = stretches.stretch_parts(new.unionByName(earlier), touched).checkpoint()
+        earlier = stretches.earlier_readings(touched, out.readings.only(spark, stretches.batches_to_read(touched, known)))
+        parts = work.kept(stretches.stretch_parts(new.unionByName(earlier), touched))
         found = stretches.stretch_groups(parts, touched, n_bins)
         found = found.withColumn("is_frame", F.col("intensities").isNotNull())
         if model is None:
@@ -212,30 +261,65 @@ def live_writer(spark: SparkSession, lines: DataFrame, out: LiveTables, model=No
             found = found.join(scores.select(*stretches.GROUP_KEYS, "prediction", "probability"),
                                list(stretches.GROUP_KEYS), "left")
         out.groups.write(found, batch_id)
+        found = out.groups.only(spark, batch_id).select(known.columns)
+        since = (F.col("max_ts") - F.expr(f"INTERVAL {delay}") - F.expr(f"INTERVAL {AT_HAND}")).alias("since")
+        since = reached.agg(F.max("max_ts").alias("max_ts")).select(since)
+        others = known.join(found.select(*stretches.GROUP_KEYS), list(stretches.GROUP_KEYS), "left_anti")
+        recent = work.kept(stretches.recent_groups(others.unionByName(found), since.scalar()))
+        work.start(out.recent.write, recent, batch_id)
         if model is not None:
-            append_decisions(spark, out, batch_id, delay, threshold)
-        batch.unpersist()
+            append_decisions(spark, out, batch_id, work, known, found, recent, since, delay, threshold)
 
     return lines.writeStream.foreachBatch(handle)
 
 
-def append_decisions(spark: SparkSession, out: LiveTables, batch_id: int, delay: str, threshold: float) -> None:
+def append_decisions(spark: SparkSession, out: LiveTables, batch_id: int, work: BatchWork, known: DataFrame, found: DataFrame,
+                     recent: DataFrame, since: DataFrame, delay: str, threshold: float) -> None:
     """Append the decisions that a batch closed or changed.
 
     A window is closed once the latest ts received is ``delay`` past its end. A late line can
     change a decision, which is then appended again, or take its window away, which is
     appended with a null action.
+
+    Windows from ``since`` on are voted on from the recent groups. The full tables are read for streams
+    in which ``found`` changes groups ``known`` from before that, or whose frames go on or end there.
     """
     keys = ["stream_id", "window_start"]
-    now = out.progress.read(spark, batch_id + 1).agg(F.max("max_ts").alias("max_ts"))
-    closed = mute_decisions(window_votes(spark, out, batch_id + 1), threshold).where(
-        F.col("window_end") + F.expr(f"INTERVAL {delay}") <= now.scalar())
+    edge = window_start(F.coalesce(since.scalar(), F.lit(0).cast("timestamp"))) + F.expr(f"INTERVAL {WINDOW}")
+    frames = recent.where("is_frame").withColumn("window_start", window_start(F.col("closing_ts")))
+    frames = frames.where(F.col("window_start") >= edge)
+    spans = out.spans.only(spark, batch_id - 1).drop("batch")
+    now = frames.groupBy("stream_id").agg(F.min("window_start").alias("_lo"), F.max("window_start").alias("_hi"))
+    both = work.kept(spans.join(now, "stream_id", "full").withColumn("_edge", edge))
+    changed = found.select(*stretches.GROUP_KEYS).join(known, list(stretches.GROUP_KEYS)).select("stream_id", "is_frame", "closing_ts").unionByName(
+        found.select("stream_id", "is_frame", "closing_ts")).where(F.col("is_frame") & (F.col("closing_ts") < edge)).select("stream_id")
+    apart = both.where("_hi is null and last >= _edge or _hi is not null and last < _edge - interval 4 seconds").select("stream_id")
+    whole = [r.stream_id for r in changed.unionByName(apart).distinct().collect()]
+
+    rest = ~F.col("stream_id").isin(whole)
+    spans = both.where(rest).select("stream_id", F.when(F.col("first") < F.col("_edge"), F.col("first")).otherwise(F.col("_lo")).alias("first"),
+                                    F.coalesce("_hi", "last").alias("last"))
+    grid = spans.where(F.col("last") >= edge).select("stream_id", F.greatest("first", edge).alias("lo"), F.col("last").alias("hi"))
+    decided = decided_votes(_with_votes(filled_windows(grid), counted_votes(frames.where(rest))), threshold)
+    before = out.recent_decisions.only(spark, batch_id - 1).drop("batch").where(rest & (F.col("window_start") >= edge))
+    if whole:
+        own = F.col("stream_id").isin(whole)
+        votes = window_votes(spark, out, batch_id + 1, own)
+        spans = spans.unionByName(votes.groupBy("stream_id").agg(F.min("window_start").alias("first"), F.max("window_start").alias("last")))
+        decided = decided.unionByName(mute_decisions(votes, threshold))
+        before = before.unionByName(out.decisions.latest(spark, keys, batch_id, among=own).select(before.columns))
+    work.start(out.spans.write, spans, batch_id)
+    work.finish()  # the progress of this batch is read next
+    reached = out.progress.only(spark, batch_id).agg(F.max("max_ts").alias("max_ts"))
+    closed = decided.where(F.col("window_end") + F.expr(f"INTERVAL {delay}") <= reached.scalar())
     values = [c for c in DECISION_SCHEMA.names if c not in keys]
-    before = out.decisions.latest(spark, keys, batch_id).select(*keys, F.struct(*values).alias("_old"))
-    both = closed.select(*keys, F.struct(*values).alias("_new")).join(before, keys, "full")
-    changed = both.where(~F.col("_new").eqNullSafe(F.col("_old"))
-                         & (F.col("_new").isNotNull() | F.col("_old.action").isNotNull()))
-    out.decisions.write(changed.select(*keys, *[F.col(f"_new.{v}").alias(v) for v in values]), batch_id)
+    both = work.kept(closed.select(*keys, F.struct(*values).alias("_new")).join(
+        before.select(*keys, F.struct(*values).alias("_old")), keys, "full"))
+    new = both.where(~F.col("_new").eqNullSafe(F.col("_old"))
+                     & (F.col("_new").isNotNull() | F.col("_old.action").isNotNull()))
+    work.start(out.decisions.write, new.select(*keys, *[F.col(f"_new.{v}").alias(v) for v in values]), batch_id)
+    work.start(out.recent_decisions.write, both.where(F.col("_new").isNotNull() & (F.col("window_start") >= edge)).select(
+        *keys, *[F.col(f"_new.{v}").alias(v) for v in values]), batch_id)
 
 
 def run_live(spark: SparkSession, tables_dir: str, out: LiveTables, model_path: str | None = None,
@@ -271,23 +355,42 @@ def stream_score(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
     return live_frames(spark, out).select("frame_id", "stream_id", "ts", "prediction", "probability")
 
 
-def window_votes(spark: SparkSession, out: LiveTables, before: int | None = None) -> DataFrame:
+def window_start(ts: Column) -> Column:
+    """Start of the window that holds a time; windows are aligned to the epoch."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / (WINDOW_SECONDS * 1_000_000)) * WINDOW_SECONDS)
+
+
+def counted_votes(frames: DataFrame) -> DataFrame:
+    """Frames and ad frames per ``stream_id`` and ``window_start``."""
+    return frames.groupBy("stream_id", "window_start").agg(
+        F.count(F.lit(1)).alias("n_frames"), F.sum("prediction").cast("long").alias("n_ad"))
+
+
+def window_votes(spark: SparkSession, out: LiveTables, before: int | None = None, among: Column | None = None) -> DataFrame:
     """Frames and ad frames per stream and window, by the latest state of every group."""
-    frames = out.groups.latest(spark, stretches.GROUP_KEYS, before, ["is_frame", "closing_ts", "prediction"])
-    return frames.where("is_frame").groupBy("stream_id", window_of("closing_ts")).agg(
-        F.count(F.lit(1)).alias("n_frames"), F.sum("prediction").cast("long").alias("n_ad")).select(
-        "stream_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "n_frames", "n_ad")
+    frames = out.groups.latest(spark, stretches.GROUP_KEYS, before, ["is_frame", "closing_ts", "prediction"], among)
+    return counted_votes(frames.where("is_frame").withColumn("window_start", window_start(F.col("closing_ts")))).select(
+        "stream_id", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"), "n_frames", "n_ad")
+
+
+def filled_windows(spans: DataFrame) -> DataFrame:
+    """Every window from ``lo`` to ``hi`` of each stream, in two steps, so that no long gap becomes one array."""
+    step = F.expr("INTERVAL 1 day")
+    days = spans.select("stream_id", "hi", F.explode(F.sequence("lo", "hi", step)).alias("_day"))
+    last = F.least(F.col("hi"), F.col("_day") + step - F.expr(f"INTERVAL {WINDOW}"))
+    return days.select("stream_id", F.explode(F.sequence("_day", last, F.expr(f"INTERVAL {WINDOW}"))).alias("window_start"))
 
 
 def filled_votes(votes: DataFrame) -> DataFrame:
     """Summed votes per stream and window, with empty windows between a stream's first and
     last window added with zero frames."""
-    summed = votes.groupBy("stream_id", "window_start", "window_end").agg(
-        F.sum("n_frames").alias("n_frames"), F.sum("n_ad").alias("n_ad"))
+    summed = votes.groupBy("stream_id", "window_start").agg(F.sum("n_frames").alias("n_frames"), F.sum("n_ad").alias("n_ad"))
     span = summed.groupBy("stream_id").agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    grid = span.select("stream_id", F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {WINDOW}"))).alias("window_start"))
-    return grid.join(summed.drop("window_end"), ["stream_id", "window_start"], "left").select(
+    return _with_votes(filled_windows(span), summed)
+
+
+def _with_votes(windows: DataFrame, votes: DataFrame) -> DataFrame:
+    return windows.join(votes, ["stream_id", "window_start"], "left").select(
         "stream_id", "window_start", (F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
         F.coalesce("n_frames", F.lit(0)).cast("long").alias("n_frames"),
         F.coalesce("n_ad", F.lit(0)).cast("long").alias("n_ad"))
@@ -301,13 +404,17 @@ def window_frame_counts(spark: SparkSession, tables_dir: str, n_bins: int = N_BI
     return filled_votes(window_votes(spark, out)).drop("n_ad")
 
 
-def mute_decisions(votes: DataFrame, threshold: float = decisions.MUTE_THRESHOLD) -> DataFrame:
-    filled = filled_votes(votes)
+def decided_votes(filled: DataFrame, threshold: float) -> DataFrame:
+    """The decision of each window by its votes."""
     ratio = decisions.safe_ratio(F.col("n_ad"), F.col("n_frames"))
     return filled.select("stream_id", "window_start", "window_end", "n_frames",
                          ratio.alias("ad_ratio"), decisions.threshold_action(ratio, threshold).alias("action"))
 
 
+def mute_decisions(votes: DataFrame, threshold: float = decisions.MUTE_THRESHOLD) -> DataFrame:
+    return decided_votes(filled_votes(votes), threshold)
+
+
 def live_mute_decisions(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
                         threshold: float = decisions.MUTE_THRESHOLD, model_path: str | None = None,
                         out: LiveTables | None = None, delay: str = DECISION_DELAY) -> DataFrame:
@@ -339,31 +446,60 @@ def closed_window_decisions(spark: SparkSession, tables_dir: str, n_bins: int =
 
 # ----------------------------------------------------------------------------- window spectra
 
-def window_totals(log: DataFrame) -> DataFrame:
-    """Totals per stream, window and exact frequency from the partial sums of all batches."""
-    return log.groupBy("stream_id", "window_start", "window_end", "freq").agg(
+def summed_totals(totals: DataFrame) -> DataFrame:
+    """One row per stream, window and exact frequency from partial totals."""
+    return totals.groupBy("stream_id", "window_start", "window_end", "freq").agg(
         F.sum("total").alias("total"), F.sum("n").alias("n"))
 
 
+def live_totals(spark: SparkSession, out: LiveTables) -> DataFrame:
+    """Totals of all windows so far, closed and open."""
+    last = out.open_totals.numbers(spark)[-1:]
+    closed = out.closed_totals.latest(spark, TOTALS_KEYS, None if not last else last[0] + 1)
+    return closed.select(TOTALS_SCHEMA.names).unionByName(out.open_totals.only(spark, last).drop("batch"))
+
+
 def window_totals_writer(spark: SparkSession, line_stream: DataFrame, out: LiveTables, model=None,
-                         n_bins: int = N_BINS):
+                         n_bins: int = N_BINS, delay: str = TOTALS_DELAY):
     """Per stream, window and exact frequency: sum and count of strict readings.
 
-    Each batch appends partial sums, so no state is kept and a row counts however late it is.
-    With a model, the windows touched by a batch are scored again from their mean spectrum.
+    A window closes once the latest line is ``delay`` past its end. Each batch adds to the totals of open
+    windows, which are small, and moves those that close to the table of closed windows. Readings
+    that come later are added there, and their windows are issued again. With a model, the windows
+    touched by a batch are scored again from their mean spectrum.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = readings.strict_readings(batch)
-        out.totals.write(parsed.groupBy("stream_id", window_of(), "freq").agg(
-            F.sum("intensity").alias("total"), F.count(F.lit(1)).alias("n")).select(
-            "stream_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-            "freq", "total", "n"), batch_id)
+    def update(batch: DataFrame, batch_id: int, work: BatchWork) -> None:
+        batch = work.kept(batch)
+        reached = out.totals_progress.only(spark, batch_id - 1).select("max_ts")
+        out.totals_progress.write(batch.select(F.col("ts").alias("max_ts")).unionByName(reached).agg(F.max("max_ts").alias("max_ts")), batch_id)
+
+        def closed(by: DataFrame) -> Column:
+            now = by.agg(F.max("max_ts").alias("max_ts")).scalar()
+            return F.coalesce(F.col("window_end") + F.expr(f"INTERVAL {delay}") <= now, F.lit(False))
+
+        new = work.kept(summed_totals(readings.strict_readings(batch).select(
+            "stream_id", window_start(F.col("ts")).alias("window_start"),
+            (window_start(F.col("ts")) + F.expr(f"INTERVAL {WINDOW}")).alias("window_end"),
+            "freq", F.col("intensity").alias("total"), F.lit(1).cast("long").alias("n"))))
+        windows = ["stream_id", "window_start"]
+        touched = new.select(*windows, closed(reached).alias("_late")).distinct()
+        parts = out.open_totals.only(spark, batch_id - 1).drop("batch").unionByName(new)
+        bounds = touched.where("_late").agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
+        if bounds.lo is not None:
+            earlier = out.closed_totals.latest(spark, TOTALS_KEYS, batch_id, among=F.col("window_start").between(bounds.lo, bounds.hi))
+            parts = parts.unionByName(earlier.join(touched.where("_late"), windows, "left_semi").select(TOTALS_SCHEMA.names))
+        totals = work.kept(summed_totals(parts))
+        done = closed(out.totals_progress.only(spark, batch_id))
+        out.open_totals.write(totals.where(~done), batch_id)
+        work.start(out.closed_totals.write, totals.where(done), batch_id)
         if model is not None:
-            log = out.totals.read(spark, batch_id + 1)
-            touched = log.where(F.col("batch") == batch_id).select("stream_id", "window_start").distinct()
-            totals = window_totals(log.join(touched, ["stream_id", "window_start"], "left_semi"))
-            out.spectrum_decisions.write(score_window_spectra(model, window_spectra(totals), n_bins), batch_id)
+            scored = window_spectra(totals.join(touched, windows, "left_semi"))
+            out.spectrum_decisions.write(score_window_spectra(model, scored, n_bins), batch_id)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with BatchWork() as work:
+            update(batch, batch_id, work)
 
     return line_stream.writeStream.foreachBatch(handle)
 
@@ -382,7 +518,7 @@ def stream_frequency_totals(spark: SparkSession, tables_dir: str, out: LiveTable
     """Sum and count of readings per live stream, 4-second window and frequency."""
     out = out or fresh_tables(spark, "stream_frequency_totals")
     run_window_totals(spark, tables_dir, out)
-    return window_totals(out.totals.rows(spark))
+    return live_totals(spark, out)
 
 
 def window_spectra(totals: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ from hushline.functions import decisions, paths
 from hushline.operators import examples as ex
 from hushline.operators import models as m
 from hushline.plans import capture, training_text
-from hushline.streaming.sinks import exists
+from hushline.sources.tables import table_path
+from hushline.streaming.sinks import exists, fingerprint
 from hushline.workspace import Workspace
 
 N_BINS = training_text.N_BINS
@@ -43,7 +44,9 @@ def regularization_candidates(full: bool = True) -> list[float]:
 
 
 def source_workspace(spark: SparkSession, tables_dir: str) -> Workspace:
-    return Workspace.from_session(spark).for_source(tables_dir)
+    """Models and metrics of these tables. Changed training text begins anew, so that nothing trained on
+    the old one is shown or used for it."""
+    return Workspace.from_session(spark).for_source(tables_dir, fingerprint(spark, table_path(tables_dir, "tagged_lines")))
 
 
 @dataclass

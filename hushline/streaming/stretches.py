@@ -12,14 +12,18 @@ stream:
 3. the groups found replace those of the same key. A group can shrink to nothing when a marker
    turns up before a stream's first one; it is then written with ``n = 0``.
 
+A batch doesn't look at all groups. The *recent* ones of each stream, from some time before the latest
+line to its end, are written anew by every batch, and each group names the batches that hold its
+readings. Only streams with a reading from before their recent groups are looked up in the full table.
+
 In-order batches read again only the open group. Once that group is too long to become a frame,
 only its size and seq range are carried on, so a stream without markers costs no more per batch as
-it grows. A late reading makes its batch read again what arrived since.
+it grows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushline.operators import framing
@@ -27,17 +31,42 @@ from hushline.operators import framing
 GROUP_KEYS = ("stream_id", "group_seq")
 
 
+def streams_behind(new: DataFrame, recent: DataFrame) -> DataFrame:
+    """Streams of ``new`` with a reading from before their ``recent`` groups."""
+    edge = recent.groupBy("stream_id").agg(F.min("group_seq").alias("_edge"))
+    first = new.groupBy("stream_id").agg(F.min("seq").alias("_lo"))
+    return first.join(edge, "stream_id").where("_lo < _edge").select("stream_id")
+
+
+def recent_groups(groups: DataFrame, since: Column) -> DataFrame:
+    """The groups of each stream from its first one that is open or closed at ``since`` or later.
+
+    A null ``since`` keeps all. The last group of a stream is open, so every stream keeps one.
+    """
+    current = ~F.col("closed") | F.coalesce(F.col("closing_ts") >= since, F.lit(True))
+    edge = groups.where(current).groupBy("stream_id").agg(F.min("group_seq").alias("_edge"))
+    return groups.join(edge, "stream_id").where(F.col("group_seq") >= F.col("_edge")).drop("_edge")
+
+
+def batches_to_read(stretches: DataFrame, groups: DataFrame) -> list[int]:
+    """Numbers of the batches that hold earlier readings of the stretches."""
+    near = groups.join(stretches, "stream_id").where(
+        (F.col("group_seq") >= F.col("opener")) & (F.col("to_seq").isNull() | (F.col("group_seq") <= F.col("to_seq")))
+        & ~((F.col("group_seq") == F.col("opener")) & (F.col("kept_n") > 0)))
+    return [r.batch for r in near.select(F.explode("batches").alias("batch")).distinct().collect()]
+
+
 def touched_stretches(new: DataFrame, groups: DataFrame, n_bins: int) -> DataFrame:
     """One row per stream of ``new``: the stretch to cut again.
 
     ``groups`` holds the groups known so far. Columns: ``stream_id, opener`` (key of the stretch's
     first group), ``from_seq`` (first reading to read again), ``to_seq`` (the closing marker, null
-    at the end of the stream) and ``kept_n, kept_start, kept_end``: what is carried on of the first
-    group instead of its readings.
+    at the end of the stream) and ``kept_n, kept_start, kept_end,
+    kept_batches``: what is carried on of the first group instead of its readings.
     """
     span = new.groupBy("stream_id").agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
     around = span.join(groups, "stream_id", "left").groupBy("stream_id", "_lo").agg(
-        F.max_by(F.struct("group_seq", "n", "start_seq", "end_seq"),
+        F.max_by(F.struct("group_seq", "n", "start_seq", "end_seq", "batches"),
                  F.when(F.col("group_seq") <= F.col("_lo"), F.col("group_seq"))).alias("_g"),
         F.min(F.when(F.col("group_seq") > F.col("_hi"), F.col("group_seq"))).alias("to_seq"))
     opener = F.coalesce("_g.group_seq", F.lit(framing.BEFORE_FIRST_MARKER))
@@ -47,27 +76,24 @@ def touched_stretches(new: DataFrame, groups: DataFrame, n_bins: int) -> DataFra
         F.when(carried, F.col("_g.end_seq") + 1).otherwise(opener).alias("from_seq"),
         F.when(carried, F.col("_g.n")).otherwise(F.lit(0)).cast("long").alias("kept_n"),
         F.when(carried, F.col("_g.start_seq")).alias("kept_start"),
-        F.when(carried, F.col("_g.end_seq")).alias("kept_end"))
+        F.when(carried, F.col("_g.end_seq")).alias("kept_end"),
+        F.when(carried, F.col("_g.batches")).alias("kept_batches"))
 
 
 def earlier_readings(stretches: DataFrame, readings: DataFrame) -> DataFrame:
-    """The readings to read again; the overall seq range lets Parquet statistics skip files."""
-    ends = stretches.agg(F.min("from_seq").alias("lo"), F.max("to_seq").alias("hi"),
-                         F.count_if(F.col("to_seq").isNull()).alias("open")).first()
-    if ends.lo is None:
-        return readings.where(F.lit(False))
-    in_range = F.col("seq") >= ends.lo
-    if not ends.open:
-        in_range &= F.col("seq") <= ends.hi
-    return readings.where(in_range).join(stretches.select("stream_id", "from_seq", "to_seq"), "stream_id").where(
+    """The readings of the stretches among ``readings``."""
+    return readings.join(stretches.select("stream_id", "from_seq", "to_seq"), "stream_id").where(
         (F.col("seq") >= F.col("from_seq")) & (F.col("to_seq").isNull() | (F.col("seq") <= F.col("to_seq")))
-    ).select("stream_id", "seq", "ts", "freq", "intensity")
+    ).select(readings.columns)
 
 
 def stretch_parts(readings: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Partial groups (``framing.partial_groups``) of all readings of the stretches, copies allowed."""
+    """Partial groups (``framing.partial_groups``) of all readings of the stretches, copies allowed.
+
+    ``batches`` names the batches that the readings came with.
+    """
     first = F.lit(framing.BEFORE_FIRST_MARKER)
-    found = framing.partial_groups(framing.marker_groups(readings)).join(
+    found = framing.partial_groups(framing.marker_groups(readings), F.collect_set("batch").alias("batches")).join(
         stretches.select("stream_id", "opener"), "stream_id")
     # Readings before the first marker of the cut belong to the group that opens the stretch.
     return found.withColumn(
@@ -79,14 +105,15 @@ def stretch_parts(readings: DataFrame, stretches: DataFrame) -> DataFrame:
 def stretch_groups(parts: DataFrame, stretches: DataFrame, n_bins: int) -> DataFrame:
     """Every group of the stretches, with ``intensities`` where the group is a frame.
 
-    Columns: ``stream_id, group_seq, n, start_seq, end_seq, closed, closing_ts, intensities``.
+    Columns: ``stream_id, group_seq, n, start_seq, end_seq, batches, closed, closing_ts, intensities``.
     """
     kept = stretches.select("stream_id", F.col("opener").alias("group_seq"), F.col("kept_n").alias("n"),
-                            F.col("kept_start").alias("start_seq"), F.col("kept_end").alias("end_seq"))
-    groups = framing.group_table(parts.unionByName(kept, allowMissingColumns=True))
+                            F.col("kept_start").alias("start_seq"), F.col("kept_end").alias("end_seq"), F.col("kept_batches").alias("batches"))
+    groups = framing.group_table(parts.unionByName(kept, allowMissingColumns=True),
+                                 F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches"))
     frames = framing.frames_from_groups(parts, groups, n_bins).select(
         "stream_id", "start_seq", "intensities")
     # The closing marker was read only for its time: its own group is not part of the stretch.
     beyond = stretches.select("stream_id", F.col("to_seq").alias("group_seq"))
     return groups.join(beyond, list(GROUP_KEYS), "left_anti").join(frames, ["stream_id", "start_seq"], "left").select(
-        *GROUP_KEYS, "n", "start_seq", "end_seq", "closed", "closing_ts", "intensities")
+        *GROUP_KEYS, "n", "start_seq", "end_seq", "batches", "closed", "closing_ts", "intensities")

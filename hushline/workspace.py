@@ -63,9 +63,9 @@ class Workspace:
         """A fresh folder for one run of a job, so reruns never mix outputs."""
         return self.path("runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
-    def for_source(self, source: str) -> "Workspace":
+    def for_source(self, source: str, content: str = "") -> "Workspace":
         """A sub-workspace keyed by an input location, so models trained on different
-        corpora never replace each other."""
-        location = source.rstrip("/") if "://" in source else os.path.abspath(source)
+        corpora never replace each other. ``content`` tells changed inputs at one location apart."""
+        location = (source.rstrip("/") if "://" in source else os.path.abspath(source)) + content
         digest = hashlib.sha1(location.encode("utf-8")).hexdigest()[:12]
         return Workspace(self.path("sources", digest))

@@ -247,3 +247,103 @@ def test_live_rejects_equal_batch_closed_rejects(spark):
     _, rejects = framing.frames_by_marker(readings.lenient_readings(lines), 3)
     expected = {(r.stream_id, r.start_seq, r.n) for r in rejects.where("reason = 'size'").collect()}
     assert got == expected
+
+
+@pytest.fixture
+def fixed_model(monkeypatch):
+    """A made-up model that takes every second frame for an ad, by its largest intensity."""
+    from pyspark.sql import functions as F
+
+    def score(model, df, values="intensities"):
+        ad = (F.floor(F.array_max(values)) % 2).cast("double")
+        return df.withColumn("prediction", ad).withColumn("probability", ad).drop(values)
+
+    monkeypatch.setattr(live.pm, "score_vectors", score)
+    return object()
+
+
+def _run(spark, d, out, model, **kwargs):
+    live.run_until_caught_up(live.live_writer(spark, live.lines_source(spark, d, 1), out, model, 3, **kwargs), out.checkpoint("live"))
+
+
+def test_later_batches_read_no_more(spark, fixed_model, monkeypatch):
+    from hushline.streaming.sinks import BatchLog
+    read, only = [], BatchLog.only
+
+    def recorded(self, spark, batches):
+        read.append((self.location.rpartition("/")[2], [batches] if isinstance(batches, int) else sorted(batches)))
+        return only(self, spark, batches)
+
+    monkeypatch.setattr(BatchLog, "only", recorded)
+    monkeypatch.setattr(BatchLog, "read", lambda *a, **k: pytest.fail("a batch in order read a whole table"))
+    monkeypatch.setattr(live, "AT_HAND", "4 seconds")
+    d = new_tables_dir()
+    rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(100)})
+    for i in range(10):
+        append_part(d, "spectrum_lines", rows[10 * i : 10 * i + 10], i)
+    out = live.fresh_tables(spark, "constant")
+    _run(spark, d, out, fixed_model, delay="4 seconds")
+    last = read[next(i for i, x in enumerate(read) if x == ("readings", [9])):]
+    assert all(b >= 8 for _, batches in last for b in batches)
+    # What is kept stays as small. Three batches hold ten whole frames, so batches 6 and 9 end alike.
+    assert only(out.recent, spark, 9).count() == only(out.recent, spark, 6).count() < 10
+
+
+def test_lines_later_than_what_is_at_hand(spark, fixed_model, monkeypatch):
+    """Gaps, late frames and a late first marker, most of them long after their groups were put away."""
+    monkeypatch.setattr(live, "AT_HAND", "4 seconds")
+    rows = _rows("s", {q: [0, 1, 2][q % 3] for q in [*range(40), *range(90, 130)]})
+    other = _rows("t", {q: [0, 1, 2][q % 3] for q in range(60, 130)})
+    late = [rows[:7], rows[15:18], rows[21:22]]
+    rest = [r for r in rows if not any(r in x for x in late)]
+    parts = [rest[:20], late[2], rest[20:40] + other[:20], late[0], rest[40:] + other[20:40], late[1], other[40:]]
+    d = new_tables_dir()
+    for i, part in enumerate(parts):
+        append_part(d, "spectrum_lines", part, i)
+    out = live.fresh_tables(spark, "far-behind")
+    _run(spark, d, out, fixed_model, delay="4 seconds")
+    ok, why = rows_match(_live_frames(spark, out), _batch_frames(spark, d, 3), 1)
+    assert ok, why
+    complete = live.mute_decisions(live.window_votes(spark, out)).collect()
+    latest = max(r[2] for r in rows).replace(tzinfo=None)
+    assert sorted(live.decision_table(spark, out).collect()) == sorted(r for r in complete if r.window_end + dt.timedelta(seconds=4) <= latest)
+
+
+def test_closed_windows_are_issued_again(spark, monkeypatch):
+    d = new_tables_dir()
+    rows = _rows("s", {q: q % 2 for q in range(40)})
+    out = live.fresh_tables(spark, "totals")
+
+    def run(part, index):
+        append_part(d, "spectrum_lines", part, index)
+        lines = live.lines_source(spark, d, 1)
+        live.run_until_caught_up(live.window_totals_writer(spark, lines, out, delay="4 seconds"), out.checkpoint("totals"))
+        first = [r.n for r in live.live_totals(spark, out).where(f"window_start = timestamp_seconds({int(T0.timestamp())})").collect()]
+        return sum(first), out.closed_totals.rows(spark).count(), out.open_totals.only(spark, index).count()
+
+    # Two frequencies for each window.
+    assert run(rows[:1] + rows[3:6], 0) == (2, 0, 4)
+    assert run(rows[6:20], 1) == (2, 6, 4)  # the windows up to 12 s are closed, the two after them open
+    assert run(rows[1:3], 2) == (4, 8, 4)  # the first window again, whole
+    assert run(rows[20:], 3)[0] == 4
+    total = live.live_totals(spark, out)
+    assert total.count() == total.dropDuplicates(["window_start", "freq"]).count() == 20
+    assert sum(r.n for r in total.collect()) == 40
+
+
+def test_readers_see_each_line_once_while_batches_merge(spark):
+    d = new_tables_dir()
+    rows = _two_streams()
+    for i in range(5):
+        append_part(d, "spectrum_lines", rows[7 * i : 7 * i + 9], i)  # overlaps: redelivery
+    out = live.fresh_tables(spark, "merged")
+    writer = live.line_table_writer(spark, live.lines_source(spark, d, 1), out, merge_every=2)
+    live.run_until_caught_up(writer, out.checkpoint("lines"))
+    before = out.lines.rows(spark)
+    expected = readings.distinct_lines(read_table(spark, d, "spectrum_lines")).collect()
+    out.lines.merge(spark, 4, "ts")
+    for table in (before, out.lines.rows(spark)):
+        ok, why = rows_match(table.collect(), expected, 2)
+        assert ok, why
+    assert len(out.lines.rows(spark).inputFiles()) < len(before.inputFiles()) + 1
+    assert out.lines.read(spark, 3).where("batch > 2").count() == 0
