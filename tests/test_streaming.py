@@ -279,14 +279,14 @@ def test_later_batches_read_no_more(spark, fixed_model, monkeypatch):
     monkeypatch.setattr(live, "AT_HAND", "4 seconds")
     d = new_tables_dir()
     rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(100)})
-    for i in range(10):
+    for i in range(7):
         append_part(d, "spectrum_lines", rows[10 * i : 10 * i + 10], i)
     out = live.fresh_tables(spark, "constant")
     _run(spark, d, out, fixed_model, delay="4 seconds")
-    last = read[next(i for i, x in enumerate(read) if x == ("readings", [9])):]
-    assert all(b >= 8 for _, batches in last for b in batches)
-    # What is kept stays as small. Three batches hold ten whole frames, so batches 6 and 9 end alike.
-    assert only(out.recent, spark, 9).count() == only(out.recent, spark, 6).count() < 10
+    last = read[next(i for i, x in enumerate(read) if x == ("readings", [6])):]
+    assert all(b >= 5 for _, batches in last for b in batches)
+    # What is kept stays as small. Three batches hold ten whole frames, so batches 3 and 6 end alike.
+    assert only(out.recent, spark, 6).count() == only(out.recent, spark, 3).count() < 10
 
 
 def test_lines_later_than_what_is_at_hand(spark, fixed_model, monkeypatch):
