@@ -1,9 +1,10 @@
 """Find fuzzy passages that documents share, by chaining matching seeds.
 
-Seeds are short word sequences chosen by winnowing, so that every common stretch of
-``WINDOW + SEED - 1`` words has one. Occurrences of a seed are linked to its first one, never to each
-other. For each pair of documents, linked seeds that keep their order are chained under a gap cost
-with a Fenwick tree, and each chain is aligned on the words around its seeds.
+Seeds are short and long windows of words, chosen by their own hash so that edits nearby don't matter.
+Occurrences of a seed are linked to its first one, never to each other. Short seeds find edited copies; a
+long one leads to a document that shares a whole passage, where others hold only parts of it. For each pair
+of documents, linked seeds that keep their order are chained under a gap cost with a Fenwick tree, and
+each chain is aligned on the words of both texts.
 """
 
 from __future__ import annotations
@@ -18,44 +19,34 @@ from pyspark.sql import functions as F
 from hushline.llm.text import Words, slices, split_words, windows
 
 SEED = 6
-WINDOW = 16
+LONG_SEED = 26
+#: One window in so many is a seed.
+RATE = 7
+#: Of so many windows in a row, one at least is a seed. 49 equal words therefore always hold a long one.
+WINDOW = 24
 #: Cost of each word between two seeds of a chain, on either side.
 GAP = 0.04
-AROUND = WINDOW + SEED + WINDOW
+#: Words that a passage can go on before its first seed and after its last.
+MARGIN = 64
+STEP = 64
 
 
-def _winnowed(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """(first word, hash) of the smallest seed in each window of ``WINDOW`` seeds of a text."""
-    at, value = windows(words, SEED)
-    if not len(at):
-        return at, value
+def _chosen(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, hash) of the windows of ``size`` words that are seeds."""
+    at, value = windows(words, size)
     owner = np.repeat(np.arange(len(words.first) - 1), words.counts)[at]
-    least = value.copy()
-    reach = 1
-    while reach < WINDOW:  # minima of doubled stretches; texts end where the owner changes
-        step = min(reach, WINDOW - reach)
-        same = owner[step:] == owner[:-step]
-        least[:-step] = np.where(same, np.minimum(least[:-step], least[step:]), least[:-step])
-        reach += step
-    chosen = np.zeros(len(value), bool)
-    # A seed is kept if it is the minimum of a window that begins up to WINDOW - 1 seeds earlier.
-    for back in range(WINDOW):
-        begin = np.arange(len(value) - back)
-        chosen[back:] |= (value[back:] == least[begin]) & (owner[back:] == owner[begin])
-    return at[chosen], value[chosen]
-
-
-def _around(words: Words, at: np.ndarray) -> np.ndarray:
-    """One byte for each of the words around a seed; 0 outside of the text."""
-    place = at[:, None] + np.arange(-WINDOW, SEED + WINDOW)
-    text = np.searchsorted(words.first, at, "right") - 1
-    inside = (place >= words.first[text][:, None]) & (place < words.first[text + 1][:, None])
-    byte = np.maximum(words.hashes >> np.uint64(56), 1).astype(np.uint8)
-    return np.where(inside, byte[np.clip(place, 0, len(byte) - 1)], 0).astype(np.uint8)
+    seed = value < np.uint64((1 << 64) // RATE)
+    before = np.append(0, np.cumsum(seed))
+    last = max(len(at) - WINDOW + 1, 0)
+    bare = np.flatnonzero((before[WINDOW:] == before[:last]) & (owner[WINDOW - 1 :] == owner[:last]))
+    for i in range(0, len(bare), STEP * STEP):  # the smallest of each stretch without a seed
+        begin = bare[i : i + STEP * STEP]
+        seed[begin + value[begin[:, None] + np.arange(WINDOW)].argmin(1)] = True
+    return at[seed], value[seed]
 
 
 def _seeds(docs: DataFrame) -> DataFrame:
-    """Seeds (key, doc, at, words), linked to the first of the same batch (other) if there is one.
+    """Seeds (key, doc, at), linked to the first of the same batch (other, other_at) if there is one.
 
     Only the first occurrence in a batch keeps the seed as its key, so that a passage found in very
     many documents is spread out.
@@ -67,36 +58,39 @@ def _seeds(docs: DataFrame) -> DataFrame:
             parts = []
             for begin, end, data, offsets in slices(batch.column(1)):
                 words = split_words(data, offsets)
-                at, value = _winnowed(words)
-                text = np.searchsorted(words.first, at, "right") - 1
-                parts.append((value, ids[begin:end][text], at - words.first[text], _around(words, at)))
+                for size in (SEED, LONG_SEED):
+                    at, value = _chosen(words, size)
+                    text = np.searchsorted(words.first, at, "right") - 1
+                    parts.append((value, ids[begin:end][text], at - words.first[text]))
             if not parts:
                 continue
-            key, doc, at, around = (np.concatenate(x) for x in zip(*parts))
+            key, doc, at = (np.concatenate(x) for x in zip(*parts))
             order = np.lexsort((at, doc, key))
-            key, doc, at, around = key[order], doc[order], at[order], around[order]
+            key, doc, at = key[order], doc[order], at[order]
             new = np.append(True, key[1:] != key[:-1])[: len(key)]
             first = np.flatnonzero(new)[np.cumsum(new) - 1]
+            kept = new | (doc != doc[first])  # repeats within one document are no links
             key = np.where(new, key, key ^ doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
-            for i in range(0, len(key), 50_000):
-                part = slice(i, i + 50_000)
-                linked = pa.array(new[part])
-                own = [pa.array(doc[part]), pa.array(at[part], pa.int32()), _binary(around[part])]
-                other = [pa.array(doc[first[part]], mask=new[part]), pa.array(at[first[part]], pa.int32(), mask=new[part]),
-                         _binary(around[first[part]], ~new[part])]
-                yield pa.RecordBatch.from_arrays([pa.array(key[part]), linked, *own, *other],
-                                                 names=["key", "first", "doc", "at", "words", "other", "other_at", "other_words"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[kept]), pa.array(doc[kept]), pa.array(at[kept], pa.int32()),
+                 pa.array(doc[first][kept], mask=new[kept]), pa.array(at[first][kept], pa.int32(), mask=new[kept])],
+                names=["key", "doc", "at", "other", "other_at"])
 
-    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        find, "key long, first boolean, doc long, at int, words binary, other long, other_at int, other_words binary")
+    return docs.mapInArrow(find, "key long, doc long, at int, other long, other_at int")
 
 
-def _binary(rows: np.ndarray, kept: np.ndarray | None = None) -> pa.Array:
-    """Rows of bytes as an Arrow column; rows that aren't kept are empty."""
-    lengths = np.full(len(rows), AROUND) if kept is None else kept * AROUND
-    rows = rows if kept is None else rows[kept]
-    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
+def _words(docs: DataFrame) -> DataFrame:
+    """Each document (doc) with one byte for each of its words (words)."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end, data, offsets in slices(batch.column(1)):
+                words = split_words(data, offsets)
+                byte = (words.hashes >> np.uint64(56)).astype(np.uint8)
+                column = pa.Array.from_buffers(pa.binary(), end - begin, [None, pa.py_buffer(words.first.astype(np.int32)), pa.py_buffer(byte)])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[begin:end], column], names=["doc", "words"])
+
+    return docs.mapInArrow(find, "doc long, words binary").groupBy("doc").agg(F.max("words").alias("words"))
 
 
 def chains(x: list[int], y: list[int]) -> list[list[int]]:
@@ -138,94 +132,98 @@ def chains(x: list[int], y: list[int]) -> list[list[int]]:
     return out
 
 
-def extended(a: bytes, b: bytes) -> tuple[int, int]:
-    """(words of ``a`` passed, of these equal to ``b``) from the start on, over single edits.
+def agreeing(a: bytes, b: bytes, i: int, j: int) -> tuple[int, int, int]:
+    """(end, other end, equal words) of the stretch from words i and j on that agrees but for single edits.
 
     After a difference, one word replaced, added or left out is accepted if three equal ones follow.
     """
-    i = j = equal = reach = 0
-    while i < len(a) and j < len(b) and a[i] and b[j]:
-        if a[i] == b[j]:
-            i, j, equal = i + 1, j + 1, equal + 1
-            reach = i
-            continue
+    equal, end, other_end = 0, i, j
+    while True:
+        part, other = a[i : i + STEP], b[j : j + STEP]
+        n = len(part) if part == other else next((n for n, (p, q) in enumerate(zip(part, other)) if p != q), min(len(part), len(other)))
+        if n:
+            i, j, equal = i + n, j + n, equal + n
+            end, other_end = i, j
+            if n == STEP:
+                continue
         for k, m in ((1, 1), (1, 0), (0, 1)):
-            if len(part := a[i + k : i + k + 3]) == 3 and part == b[j + m : j + m + 3] and 0 not in part:
+            part = a[i + k : i + k + 3]
+            if len(part) == 3 and part == b[j + m : j + m + 3]:
                 i, j = i + k, j + m
                 break
         else:
-            break
-    return reach, equal
+            return end, other_end, equal
 
 
-def aligned(x: list[int], y: list[int], own: list[bytes], other: list[bytes], chain: list[int]) -> list[tuple[int, int, int, int, int]]:
-    """(start, words, other start, equal words, unseen words) of the pieces of a chain.
+def aligned(a: bytes, b: bytes, matches: list[tuple[int, int]], similarity: float) -> list[tuple[int, int, int, int]]:
+    """(start, end, other start, equal words) of the passages around ``matches`` (word of a, word of b).
 
-    Each seed is aligned with the words around it. Between two seeds that are equal as far as their
-    words reach, the rest is unseen: a seed there was linked to another document. Other gaps differ,
-    and end a piece.
+    Each stretch that agrees is followed to both ends. Stretches are put together as long as
+    ``similarity`` of the words between their ends are equal.
     """
-    pieces: list[list[int]] = []
-    done, whole = -1, False
-    for i in chain:
-        a, b = own[i], other[i]
-        left, left_equal = _side(a[WINDOW - 1 :: -1], b[WINDOW - 1 :: -1])
-        right, right_equal = _side(a[WINDOW + SEED :], b[WINDOW + SEED :])
-        begin, end = x[i] - left, x[i] + SEED + right
-        gap = max(begin - done, 0)
-        if not pieces or gap and not (whole and left == WINDOW):
-            pieces.append([begin, 0, max(y[i] - left, 0), 0, 0])
-            gap = 0
-            done = begin if done < begin else done
-        fresh = max(end - max(begin, done), 0)
-        pieces[-1][3] += round(fresh * (left_equal + SEED + right_equal) / (end - begin))
-        pieces[-1][4] += gap
-        done, whole = max(done, end), right == WINDOW
-        pieces[-1][1] = done - pieces[-1][0]
-    return [tuple(p) for p in pieces]
-
-
-def _side(a: bytes, b: bytes) -> tuple[int, int]:
-    return (WINDOW, WINDOW) if a == b and 0 not in a else extended(a, b)
-
-
-def joined(pieces: list[tuple], similarity: float) -> list[tuple]:
-    """The whole chain where it is similar enough in all, else its pieces."""
-    first, last = pieces[0], pieces[-1]
-    size, equal, unseen = last[0] + last[1] - first[0], sum(p[3] for p in pieces), sum(p[4] for p in pieces)
-    return [(first[0], size, first[2], equal, unseen)] if equal >= similarity * (size - unseen) else pieces
+    back_a, back_b = a[::-1], b[::-1]
+    found: list[tuple[int, int, int, int]] = []
+    done = other_done = 0
+    for x, y in matches:
+        if x < done or y < other_done or a[x : x + SEED] != b[y : y + SEED]:
+            continue
+        left, other_left, before = agreeing(back_a[: len(a) - done], back_b[: len(b) - other_done], len(a) - x, len(b) - y)
+        start, other_start = len(a) - left, len(b) - other_left
+        done, other_done, equal = agreeing(a, b, x, y)
+        equal += before
+        if found and found[-1][3] + equal >= similarity * (done - found[-1][0]):
+            start, _, other_start, before = found.pop()
+            equal += before
+        found.append((start, done, other_start, equal))
+    return found
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that an earlier document has too.
 
     Returns (doc_id, start, n_words, first_doc_id, first_start, n_equal): ``n_words`` words from
-    ``start`` on, of which ``n_equal`` were compared and found the same, in the same order, in the first document.
+    ``start`` on, of which ``n_equal`` are the same, in the same order, in the first document.
     A passage found in many documents has one row for each but the first. Rows without an id, and
-    texts without words, have no passages; rows that repeat an id are one document.
+    texts without words, have no passages. Rows that repeat an id are one document, of which one text is
+    compared. Texts may have any length.
     """
-    seeds = _seeds(docs)
-    first = F.first(F.struct("doc", "at", "words")).over(Window.partitionBy("key").orderBy("doc", "at"))
-    linked = seeds.withColumn("known", first).select(
-        "doc", "at", "words", *(F.when(F.col("first"), F.col(f"known.{a}")).otherwise(F.col(b)).alias(b)
-                                for a, b in (("doc", "other"), ("at", "other_at"), ("words", "other_words"))))
-    pairs = linked.where("doc <> other").groupBy("doc", "other").agg(F.collect_list(F.struct("at", "other_at", "words", "other_words")).alias("seeds"))
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    first = F.first(F.struct("doc", "at")).over(Window.partitionBy("key").orderBy("doc", "at"))
+    linked = _seeds(docs).withColumn("known", first).select(
+        "doc", "at", F.coalesce("other", "known.doc").alias("other"), F.coalesce("other_at", "known.at").alias("other_at"))
+    pairs = linked.where("doc <> other").groupBy("doc", "other").agg(F.collect_set(F.struct("at", "other_at")).alias("seeds"))
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for doc, other, seeds in zip(*(c.to_pylist() for c in batch.columns)):
+                x, y = [s["at"] for s in seeds], [s["other_at"] for s in seeds]
+                found += [(doc, other, [x[i] for i in c], [y[i] for i in c]) for c in chains(x, y)]
+            columns = list(zip(*found)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())))],
+                                             names=["doc", "other", "at", "other_at"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            lists = batch.column(2)
-            bounds = lists.offsets.to_pylist()
-            base = bounds[0]
-            x, y, own, other = (c.to_pylist() for c in lists.flatten().flatten())
-            for row, (doc, first_doc) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
-                part = slice(bounds[row] - base, bounds[row + 1] - base)
-                at, other_at = x[part], y[part]
-                for chain in chains(at, other_at):
-                    for start, size, other_start, equal, unseen in joined(aligned(at, other_at, own[part], other[part], chain), similarity):
-                        if size >= min_words and equal >= similarity * (size - unseen):
-                            found.append((doc, start, size, first_doc, other_start, equal))
+            for doc, other, at, other_at, a, b in zip(*(c.to_pylist() for c in batch.columns)):
+                skipped, other_skipped = max(at[0] - MARGIN, 0), max(other_at[0] - MARGIN, 0)
+                matches = [(x - skipped, y - other_skipped) for x, y in zip(at, other_at)]
+                found += [(doc, start + skipped, end - start, other, other_start + other_skipped, equal)
+                          for start, end, other_start, equal in aligned(a, b, matches, similarity)
+                          if end - start >= min_words and equal >= similarity * (end - start)]
             columns = list(zip(*found)) or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "n_words", "first_doc_id", "first_start", "n_equal"])
 
-    return pairs.mapInArrow(align, "doc_id long, start long, n_words long, first_doc_id long, first_start long, n_equal long")
+    chained = pairs.mapInArrow(chain, "doc long, other long, at array<int>, other_at array<int>")
+    words = _words(docs)
+    both = chained.join(words, "doc").select("doc", "other", "at", "other_at", _around("at").alias("own_words"))
+    both = both.join(words.withColumnRenamed("doc", "other"), "other").select(
+        "doc", "other", "at", "other_at", "own_words", _around("other_at").alias("other_words"))
+    return both.mapInArrow(align, "doc_id long, start long, n_words long, first_doc_id long, first_start long, n_equal long").distinct()
+
+
+def _around(at: str) -> F.Column:
+    """The bytes of ``words`` from ``MARGIN`` words before the first seed to as many after the last."""
+    begin = F.greatest(F.element_at(at, 1) - MARGIN, F.lit(0))
+    return F.substring("words", begin + 1, F.element_at(at, -1) + SEED + MARGIN - begin)
