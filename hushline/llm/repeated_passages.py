@@ -29,6 +29,9 @@ GAP = 0.04
 #: Words that a passage can go on before its first seed and after its last.
 MARGIN = 64
 STEP = 64
+#: Words that one edit changes at most, and the words that edits take from both texts.
+EDIT = 4
+EDITS = [sides for n in range(1, EDIT + 1) for sides in ((n, n), (n, n - 1), (n - 1, n))]
 
 
 def _chosen(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,9 +136,9 @@ def chains(x: list[int], y: list[int]) -> list[list[int]]:
 
 
 def agreeing(a: bytes, b: bytes, i: int, j: int) -> tuple[int, int, int]:
-    """(end, other end, equal words) of the stretch from words i and j on that agrees but for single edits.
+    """(end, other end, equal words) of the stretch from words i and j on that agrees but for small edits.
 
-    After a difference, one word replaced, added or left out is accepted if three equal ones follow.
+    Up to ``EDIT`` words may be replaced, with one more or less on a side, if two more than that are equal after them.
     """
     equal, end, other_end = 0, i, j
     while True:
@@ -146,9 +149,10 @@ def agreeing(a: bytes, b: bytes, i: int, j: int) -> tuple[int, int, int]:
             end, other_end = i, j
             if n == STEP:
                 continue
-        for k, m in ((1, 1), (1, 0), (0, 1)):
-            part = a[i + k : i + k + 3]
-            if len(part) == 3 and part == b[j + m : j + m + 3]:
+        for k, m in EDITS:
+            size = max(k, m) + 2
+            part = a[i + k : i + k + size]
+            if len(part) == size and part == b[j + m : j + m + size]:
                 i, j = i + k, j + m
                 break
         else:
@@ -185,7 +189,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     ``start`` on, of which ``n_equal`` are the same, in the same order, in the first document.
     A passage found in many documents has one row for each but the first. Rows without an id, and
     texts without words, have no passages. Rows that repeat an id are one document, of which one text is
-    compared. Texts may have any length.
+    compared. Texts may have any length. As words are compared by one byte of their hash, one passage in about
+    128 takes in an unequal word at an end.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     first = F.first(F.struct("doc", "at")).over(Window.partitionBy("key").orderBy("doc", "at"))

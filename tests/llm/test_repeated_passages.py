@@ -54,10 +54,10 @@ def test_every_exact_passage_is_found(spark):
     assert {r.doc_id for r in rows} == later
     for r in rows:
         own, other = texts[r.doc_id][r.start :][: r.n_words], texts[r.first_doc_id][r.first_start :][: r.n_words]
-        assert r.n_words >= 50 and own[:6] == other[:6]
+        assert r.n_words >= 50 and sum(map(str.__eq__, own, other)) >= r.n_words - 2  # words at the ends can differ by chance
 
 
-def test_alignment_passes_single_edits():
+def test_alignment_passes_edits():
     a = bytes(range(1, 101))
     b = a[:20] + b"\xff" + a[21:50] + a[51:80] + b"\xfe" + a[80:]
     assert aligned(a, b, [(30, 30)], 0.8) == [(0, 100, 0, 98)]
