@@ -223,7 +223,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     chained = pairs.mapInArrow(chain, "doc long, other long, at array<int>, other_at array<int>")
     words = _words(docs)
     both = chained.join(words, "doc").select("doc", "other", "at", "other_at", _around("at").alias("own_words"))
-    both = both.join(words.withColumnRenamed("doc", "other"), "other").select(
+    # With a key of its own, this join deals the texts anew. Only then can adaptive execution split the links to
+    # the first of very many copies.
+    both = both.withColumn("key", F.bitwise_not("other")).join(words.select(F.bitwise_not("doc").alias("key"), "words"), "key").select(
         "doc", "other", "at", "other_at", "own_words", _around("other_at").alias("other_words"))
     return both.mapInArrow(align, "doc_id long, start long, n_words long, first_doc_id long, first_start long, n_equal long").distinct()
 
