@@ -12,11 +12,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from hushline.plans import audio, broadcasts, capture, corpus, folders, live, models, stored, training_text
+from hushline.plans import audio, broadcasts, capture, corpus, folders, live, models, recordings, stored, training_text
 from hushline.session import build_session
 
 # Jobs that store their result come last, in place of those that only compute it.
-MODULES = [capture, training_text, models, audio, corpus, live, broadcasts, folders, stored]
+MODULES = [capture, training_text, models, audio, corpus, live, broadcasts, folders, recordings, stored]
 
 
 def jobs() -> dict[str, object]:

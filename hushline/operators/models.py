@@ -75,7 +75,7 @@ def ad_probability(scored: DataFrame) -> Column:
     return vector_to_array(F.col("probability")).getItem(1)
 
 
-def _has_both_classes(scored: DataFrame) -> bool:
+def has_both_classes(scored: DataFrame) -> bool:
     row = scored.agg(F.count_if(F.col("label") == 1.0).alias("p"),
                      F.count_if(F.col("label") == 0.0).alias("q")).first()
     return bool(row and row.p > 0 and row.q > 0)
@@ -83,7 +83,7 @@ def _has_both_classes(scored: DataFrame) -> bool:
 
 def area_under_roc(scored: DataFrame, score_col: str = "probability") -> float | None:
     """Exact area under the ROC curve (no score binning); null without both classes."""
-    if not _has_both_classes(scored):
+    if not has_both_classes(scored):
         return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol="label",
                                               metricName="areaUnderROC", numBins=0)

@@ -205,13 +205,17 @@ def _stack(frames: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(f, dtype=np.float64) for f in frames]) if len(frames) else np.zeros((0, 1))
 
 
+def powers(frames: np.ndarray, n_bins: int) -> np.ndarray:
+    """``re^2 + im^2`` of the unwindowed DFT of each row, for bins 0..n_bins-1."""
+    spec = np.fft.rfft(frames, axis=1)[:, :n_bins]
+    return spec.real ** 2 + spec.imag ** 2
+
+
 def power_udf(n_bins: int):
-    """Pandas UDF: frame -> ``re^2 + im^2`` of its unwindowed DFT for bins 0..n_bins-1."""
+    """Pandas UDF: frame -> its ``powers``."""
     @pandas_udf(T.ArrayType(T.DoubleType()))
     def power(frames: pd.Series) -> pd.Series:
-        x = _stack(frames)
-        spec = np.fft.rfft(x, axis=1)[:, :n_bins]
-        return pd.Series(list(spec.real ** 2 + spec.imag ** 2))
+        return pd.Series(list(powers(_stack(frames), n_bins)))
     return power
 
 

@@ -6,11 +6,14 @@ isn't. Readers take the version published last. A run that dies before that leav
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 from hushline.streaming.sinks import create_marker, names
 
@@ -33,3 +36,23 @@ class Output:
         """The folder of the current version, or None before the first one."""
         published = names(self.spark, f"{self.location}/published")
         return f"{self.location}/versions/{max(published)}" if published else None
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row of ``files`` (path, content) as a file of its own below ``folder``.
+
+    Tasks write them, and a task that runs again writes the same files. Paths can't lead out of the folder.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target, base = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for path, content in zip(*batch.columns):
+                inside = re.sub(r"(?<![^/])\.\.?(?![^/])", lambda dots: dots[0].replace(".", "%2E"), path.as_py().lstrip("/"))
+                place = f"{base}/{inside}"
+                target.create_dir(place.rsplit("/", 1)[0], recursive=True)
+                with target.open_output_stream(place) as out:
+                    out.write(content.as_buffer())
+        yield from ()
+
+    files.select("path", "content").mapInArrow(write, "done boolean").count()

@@ -7,6 +7,7 @@
 * ``corpus``: catalogue, labels from key presses, inventory, spectra of labelled clips.
 * ``live``: checkpointed streaming jobs for lines, frames, scores, votes and labels.
 * ``broadcasts``: review of captured broadcasts: ad breaks and drift from the training material.
+* ``recordings``: recorded broadcasts with their ads muted.
 * ``folders``: training from a folder of spectrum text or WAV clips instead of tables.
 
 Each module lists its jobs in ``JOBS``; ``python -m hushline --list`` shows them all.

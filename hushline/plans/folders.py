@@ -72,6 +72,14 @@ def empty_clips(spark: SparkSession, folder: str) -> DataFrame:
         F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))).alias("path"), F.lit("empty").alias("reason"))
 
 
+def clip_examples(files: DataFrame, name: str) -> DataFrame:
+    """Every spectrum frame of the clips of class ``name`` as an example."""
+    mono = signal.downmix(audio.audio_blocks(files, BLOCK_SAMPLES))
+    return signal.power_spectra(mono, SPECTRUM_FRAME, SPECTRUM_BINS, BLOCK_SAMPLES).select(
+        F.concat(F.lit(f"{name}/"), paths.clip_id(F.col("path")), F.lit("_freqs"), F.col("frame")).alias("sample_id"),
+        F.lit(LABELS[name]).alias("label"), F.col("power").alias("intensities"))
+
+
 def train_from_audio_folder(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Train from sorted WAV clips; one row with their counts and the AUCs.
 
@@ -85,12 +93,7 @@ def train_from_audio_folder(spark: SparkSession, corpus_dir: str) -> DataFrame:
     rejects.withColumn("found_at", F.current_timestamp()).write.mode("append").parquet(
         models.source_workspace(spark, corpus_dir).table("clip_rejects"))
     n_rejected = rejects.count()
-    examples = _union([
-        signal.power_spectra(signal.downmix(audio.audio_blocks(clip_files(spark, folder), BLOCK_SAMPLES)),
-                             SPECTRUM_FRAME, SPECTRUM_BINS, BLOCK_SAMPLES).select(
-            F.concat(F.lit(f"{name}/"), paths.clip_id(F.col("path")), F.lit("_freqs"), F.col("frame")).alias("sample_id"),
-            F.lit(LABELS[name]).alias("label"), F.col("power").alias("intensities"))
-        for name, folder in folders.items()])
+    examples = _union([clip_examples(clip_files(spark, folder), name) for name, folder in folders.items()])
     return _trained(spark, corpus_dir, examples, (headers.count() - n_rejected, n_rejected), "n_clips bigint, n_rejected bigint")
 
 

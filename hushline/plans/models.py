@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -51,11 +52,12 @@ def source_workspace(spark: SparkSession, tables_dir: str) -> Workspace:
 
 @dataclass
 class Prepared:
-    """Scaled examples of the training and validation parts, cached for repeated fits."""
+    """Scaled examples by part; those for training and validation are cached for repeated fits."""
 
     scaler: object
     train: DataFrame
     validation: DataFrame
+    test: DataFrame
     n_train: int
     n_validation: int
     n_ad: int
@@ -78,8 +80,16 @@ def prepare(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> Prepa
 
 def prepare_examples(examples: DataFrame, workspace: Workspace) -> Prepared:
     """Split and scale examples (``sample_id, label, intensities``) of any source."""
-    examples = m.with_features(training_text.with_split(examples)).select(
+    return scale_parts(split_examples(examples), workspace)
+
+
+def split_examples(examples: DataFrame) -> DataFrame:
+    """Examples with their part and feature vector, stored once for all that follows."""
+    return m.with_features(training_text.with_split(examples)).select(
         "sample_id", "label", "part", m.FEATURES).checkpoint()
+
+
+def scale_parts(examples: DataFrame, workspace: Workspace) -> Prepared:
     train = examples.where(F.col("part") == "train")
     scaler_model = m.scaler().fit(train)
     scaled = scaler_model.transform(examples)
@@ -87,7 +97,7 @@ def prepare_examples(examples: DataFrame, workspace: Workspace) -> Prepared:
     validation_s = scaled.where(F.col("part") == "validation").persist(StorageLevel.MEMORY_AND_DISK)
     counts = examples.agg(*[F.count_if(c) for c in (
         F.col("part") == "train", F.col("part") == "validation", F.col("label") == 1.0, F.col("label") == 0.0)]).first()
-    return Prepared(scaler_model, train_s, validation_s, *counts, workspace, uuid.uuid4().hex)
+    return Prepared(scaler_model, train_s, validation_s, scaled.where(F.col("part") == "test"), *counts, workspace, uuid.uuid4().hex)
 
 
 def _auc_pair(fitted, train: DataFrame, validation: DataFrame) -> tuple:
@@ -281,40 +291,110 @@ def train_mlp(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS,
         p.release()
 
 
+def _fit_kinds(p: Prepared, n_bins: int) -> list[dict]:
+    """The three classifier kinds fitted on one split, with their validation AUC and F1."""
+    candidates = {
+        "logistic": (m.logistic(), {"elasticNetParam": 0.0, "maxIter": 3000, "regParam": 0.0001}),
+        "gbt": (m.gbt(30), {"maxIter": 30, "seed": m.GBT_SEED}),
+        "mlp": (m.mlp(mlp_layers([100], n_bins)),
+                {"layers": f"{n_bins},100,2", "maxIter": m.MLP_MAX_ITER, "seed": m.MLP_SEED}),
+    }
+
+    def one(item):
+        name, (estimator, params) = item
+        fitted = estimator.fit(p.train)
+        scored = fitted.transform(p.validation)
+        return {"model": name, "fitted": fitted, "params": params,
+                "auc": m.area_under_roc(scored), "f1": m.weighted_f1(scored)}
+
+    with ThreadPoolExecutor(FIT_PARALLELISM) as pool:
+        return list(pool.map(one, candidates.items()))
+
+
 def model_comparison(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
     """Logistic, boosted trees and perceptron on one split, by validation AUC and F1."""
     p = prepare(spark, tables_dir, n_bins)
     try:
-        candidates = {
-            "logistic": (m.logistic(), {"elasticNetParam": 0.0, "maxIter": 3000, "regParam": 0.0001}),
-            "gbt": (m.gbt(30), {"maxIter": 30, "seed": m.GBT_SEED}),
-            "mlp": (m.mlp(mlp_layers([100], n_bins)),
-                    {"layers": f"{n_bins},100,2", "maxIter": m.MLP_MAX_ITER, "seed": m.MLP_SEED}),
-        }
-
-        def one(item):
-            name, (estimator, params) = item
-            fitted = estimator.fit(p.train)
-            scored = fitted.transform(p.validation)
-            auc, f1 = m.area_under_roc(scored), m.weighted_f1(scored)
-            path = m.save_pipeline(p.pipeline(fitted), p.workspace.models, name)
-            return name, auc, f1, params, path
-
-        with ThreadPoolExecutor(FIT_PARALLELISM) as pool:
-            results = list(pool.map(one, candidates.items()))
+        results = _fit_kinds(p, n_bins)
         _log(spark, p, [
-            {"run_id": p.run_id, "model": name, "n_train": p.n_train, "metric": "areaUnderROC",
-             "validation_value": auc, "params": m.sorted_params(params), "model_path": path,
-             "extra_metrics": {"validation_f1": f1}}
-            for name, auc, f1, params, path in results])
+            {"run_id": p.run_id, "model": r["model"], "n_train": p.n_train, "metric": "areaUnderROC",
+             "validation_value": r["auc"], "params": m.sorted_params(r["params"]),
+             "model_path": m.save_pipeline(p.pipeline(r["fitted"]), p.workspace.models, r["model"]),
+             "extra_metrics": {"validation_f1": r["f1"]}}
+            for r in results])
         return spark.createDataFrame(
-            [(name, p.n_train, p.n_validation, auc, f1) for name, auc, f1, _, _ in results],
+            [(r["model"], p.n_train, p.n_validation, r["auc"], r["f1"]) for r in results],
             "model string, n_train bigint, n_validation bigint, validation_auc double, "
             "validation_f1 double")
     finally:
         p.release()
 
 
+# Saved models that passed ``release_model``.
+RELEASED_MODEL = "released-model"
+
+
+def best_kind(results: list[dict]) -> dict:
+    """The result with the greatest AUC, then F1, then the first one; a missing measure counts as least."""
+    return max(results, key=lambda r: tuple(-1.0 if r[k] is None else r[k] for k in ("auc", "f1")))
+
+
+def release_model(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
+    """Choose the best classifier kind on the validation part, judge it once on the test part, and save it
+    for live use (see ``live_model_path``).
+
+    One row with its errors on the test examples, or none if the training part lacks a class.
+    """
+    schema = ("model string, validation_auc double, n_ad bigint, n_game bigint, missed_ads bigint, "
+              "false_ads bigint, test_auc double")
+    examples = split_examples(training_text.training_examples(spark, tables_dir, n_bins))
+    if not m.has_both_classes(examples.where(F.col("part") == "train")):
+        return spark.createDataFrame([], schema)
+    p = scale_parts(examples, source_workspace(spark, tables_dir))
+    try:
+        best = best_kind(_fit_kinds(p, n_bins))
+        scored = best["fitted"].transform(p.test)
+        counts = scored.agg(*[F.count_if(F.expr(c)).alias(name) for name, c in {
+            "n_ad": "label = 1", "n_game": "label = 0", "missed_ads": "label = 1 and prediction = 0",
+            "false_ads": "label = 0 and prediction = 1"}.items()]).first()
+        test_auc = m.area_under_roc(scored)
+        path = m.save_pipeline(p.pipeline(best["fitted"]), p.workspace.models, RELEASED_MODEL)
+        _log(spark, p, [{"run_id": p.run_id, "model": best["model"], "n_train": p.n_train, "metric": "areaUnderROC",
+                         "validation_value": best["auc"], "params": m.sorted_params(best["params"]), "model_path": path,
+                         "extra_metrics": {"test_auc": test_auc, **{k: float(v) for k, v in counts.asDict().items()}}}])
+        return spark.createDataFrame([(best["model"], best["auc"], *counts, test_auc)], schema)
+    finally:
+        p.release()
+
+
+SUSPECT_GROUPS = 5
+
+
+def suspect_labels(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
+    """Per training clip, the share of its examples that models which never heard it put in the other class.
+
+    Clips are dealt into groups by a hash of their name, and each group is judged by a model of the
+    others. The doubt is null where these lack a class.
+    """
+    clip = paths.strip_suffix(F.col("file_name"), "_freqs-labeled.txt")
+    examples = m.with_features(training_text.training_examples(spark, tables_dir, n_bins)).select(
+        clip.alias("clip_id"), (ex.split_bucket(clip) % SUSPECT_GROUPS).alias("group"), "label", m.FEATURES).checkpoint()
+
+    def judged(group: int) -> DataFrame:
+        own, others = examples.where(F.col("group") == group), examples.where(F.col("group") != group)
+        if not m.has_both_classes(others):
+            return own.select("clip_id", "label", F.lit(None).cast("double").alias("wrong"))
+        scaler_model = m.scaler().fit(others)
+        fitted = m.logistic().fit(scaler_model.transform(others))
+        return fitted.transform(scaler_model.transform(own)).select(
+            "clip_id", "label", (F.col("prediction") != F.col("label")).cast("double").alias("wrong"))
+
+    with ThreadPoolExecutor(FIT_PARALLELISM) as pool:
+        rows = reduce(DataFrame.unionByName, pool.map(judged, range(SUSPECT_GROUPS)))
+    return rows.groupBy("clip_id").agg(
+        F.max("label").alias("label"), F.count(F.lit(1)).alias("n_frames"), F.avg("wrong").alias("doubt"))
+
+
 def cross_channel_errors(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> DataFrame:
     """Errors on each channel's examples by a model of all other channels.
 
@@ -386,6 +466,12 @@ def ad_model_path(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) ->
     return path
 
 
+def live_model_path(spark: SparkSession, tables_dir: str, n_bins: int = N_BINS) -> str:
+    """Path of the model for a live run: the one released last, or else that of ``train_ad_model``."""
+    released = m.latest_model_path(spark, source_workspace(spark, tables_dir).models, RELEASED_MODEL)
+    return released or ad_model_path(spark, tables_dir, n_bins)
+
+
 def score_vectors(model: PipelineModel, df: DataFrame, values: str = "intensities") -> DataFrame:
     """Apply a saved scaler-and-classifier to an array column: prediction and P(ad)."""
     scored = model.transform(m.with_features(df, values))
@@ -474,6 +560,8 @@ JOBS = (
     "train_gbt",
     "train_mlp",
     "model_comparison",
+    "release_model",
+    "suspect_labels",
     "cross_channel_errors",
     "mute_threshold_errors",
     "model_roundtrip",

@@ -117,6 +117,11 @@ def wav_headers(wav_files: DataFrame) -> DataFrame:
     return _with_header(wav_files)
 
 
+def decodable_files(wav_files: DataFrame) -> DataFrame:
+    """Files that decode: the columns of ``wav_headers`` with the file's ``content``."""
+    return _with_header(wav_files, "content").where(F.col("reason").isNull())
+
+
 def decode_rejects(headers: DataFrame) -> DataFrame:
     """The reject table: files that do not decode, with the reason."""
     return headers.where(F.col("reason").isNotNull()).select("path", "reason")

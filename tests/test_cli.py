@@ -10,7 +10,7 @@ from hushline.__main__ import jobs, main
 
 def test_every_job_is_listed_and_callable():
     listed = jobs()
-    assert len(listed) == 72 and all(callable(f) for f in listed.values())
+    assert len(listed) == 75 and all(callable(f) for f in listed.values())
 
 
 def test_runs_a_job(spark, sf001, tmp_path):

@@ -129,7 +129,7 @@ def test_trees_and_perceptrons(spark, learnable):
     gbt = pm.train_gbt(spark, learnable, BINS, iterations=[10]).first()
     assert gbt.max_iter == 10 and gbt.validation_f1 >= 0.85
     mlp = pm.train_mlp(spark, learnable, BINS, hidden_layers=[[5]]).first()
-    assert mlp.layers == f"{BINS},5,2" and mlp.train_f1 is not None
+    assert mlp.layers == f"{BINS},5,2" and mlp.train_f1 >= 0.85
 
 
 def test_model_comparison(spark, learnable):
@@ -138,6 +138,53 @@ def test_model_comparison(spark, learnable):
     assert max(r.validation_auc for r in rows.values()) >= 0.9
 
 
+def test_released_model_is_judged_on_the_test_part(spark, learnable):
+    row = pm.release_model(spark, learnable, BINS).first()
+    compared = {r.model: r for r in pm.model_comparison(spark, learnable, BINS).collect()}
+    assert row.validation_auc == pytest.approx(max(r.validation_auc for r in compared.values()))
+    assert compared[row.model].validation_auc == pytest.approx(row.validation_auc)
+    parts = training_text.split_dataset(spark, learnable, BINS).where("part = 'test'")
+    counts = dict(parts.groupBy("label").count().collect())
+    assert (row.n_ad, row.n_game) == (counts.get(1.0, 0), counts.get(0.0, 0))
+    assert row.missed_ads + row.false_ads <= 3
+    assert "released-model" in pm.live_model_path(spark, learnable, BINS)
+    assert "ad-model" in pm.ad_model_path(spark, learnable, BINS)
+
+
+def test_best_kind_breaks_ties_in_order():
+    rows = [{"model": "a", "auc": None, "f1": 1.0}, {"model": "b", "auc": 0.5, "f1": None}, {"model": "c", "auc": 0.5, "f1": 0.1}, {"model": "d", "auc": 0.5, "f1": 0.1}]
+    assert [pm.best_kind(rows[:n])["model"] for n in (1, 2, 3, 4)] == ["a", "b", "c", "c"]
+
+
+def test_one_class_releases_nothing(spark):
+    """An invented corpus without games."""
+    d = new_tables_dir()
+    path = "/corpus/supervised_samples/ad/freqs/a_freqs-labeled.txt"
+    write_table(d, "tagged_lines", [(path, i + 1, f"{i % BINS}.000000  {i}.000000  a_freqs{i // BINS:03}") for i in range(40 * BINS)])
+    assert pm.release_model(spark, d, BINS).count() == 0
+    assert [tuple(r) for r in pm.suspect_labels(spark, d, BINS).collect()] == [("a", 1.0, 40, None)]
+
+
+def test_clips_in_the_wrong_folder_are_doubted(spark, learnable):
+    right = {r.clip_id: r for r in pm.suspect_labels(spark, learnable, BINS).collect()}
+    assert len(right) == 12 and sum(r.n_frames for r in right.values()) == 119
+    assert sum(r.doubt < 0.5 for r in right.values()) >= 11
+    moved = new_tables_dir()
+    rows = [(r.path.replace("/game/", "/ad/") if "game3" in r.path else r.path, r.line_no, r.line)
+            for r in spark.read.parquet(f"{learnable}/tagged_lines.parquet").collect()]
+    write_table(moved, "tagged_lines", rows)
+    wrong = {r.clip_id: r for r in pm.suspect_labels(spark, moved, BINS).collect()}
+    assert wrong["c_game3"].label == 1.0
+    assert wrong["c_game3"].doubt == pytest.approx(1 - right["c_game3"].doubt)
+
+
+def test_regularization_sweep_rows(spark, learnable):
+    rows = pm.regularization_sweep(spark, learnable, BINS, full=False).collect()
+    n_train = training_text.split_dataset(spark, learnable, BINS).where("part = 'train'").count()
+    assert [r.reg_param for r in rows] == pm.regularization_candidates(False)
+    assert all(r.n_train == n_train and r.train_auc >= 0.9 and r.validation_auc >= 0.9 for r in rows)
+
+
 def test_clip_decisions_follow_labels(spark, learnable):
     rows = pm.clip_decisions(spark, learnable, BINS).collect()
     ads = [r for r in rows if r.label == 1.0]
