@@ -1,55 +1,38 @@
 """Rearrange texts so that a model learns to fill in their middle, and undo it.
 
-Each text is cut at two places into prefix, middle and suffix, whose order changes. All bytes of a
-batch move in one step: a difference array notes at the start of every part by how much its shift
-differs from that of the part before, the running sum is the shift of each byte, and NumPy scatters
-the bytes to their places. The inverse finds the markers and gathers the bytes back.
+Each text is cut at two places into prefix, middle and suffix, whose order changes. NumPy finds the
+cuts of a whole batch in its UTF-8 bytes, and the parts are copied as they are, without a Python
+string for each text. The inverse looks for the markers and copies the parts back. Only the columns
+that this needs travel between Spark and Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import StringType, StructType
 
 from hushline.llm.text import slices
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 #: The order of the parts (0 prefix, 1 middle, 2 suffix) after their markers, by form.
 ORDERS = {"psm": (0, 2, 1), "spm": (2, 0, 1)}
-_MARKERS = np.frombuffer((PREFIX + MIDDLE + SUFFIX).encode(), np.uint8).reshape(3, 3)
-#: Bytes that move at once, so that shifts of a very long text need little memory.
+_MARKERS = (PREFIX.encode(), MIDDLE.encode(), SUFFIX.encode())
+#: Bytes that are looked at at once for code points, so that a very long text needs little memory.
 STEP = 1 << 20
 
 
-def _shifts(first: np.ndarray, shift: np.ndarray, size: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(begin, end, shift of each byte) of stretches of ``size`` bytes, from parts that start at ``first``.
-
-    ``first`` rises and begins with 0; of parts that start at the same byte, the last counts.
-    """
-    change = np.diff(shift, prepend=0)
-    carried = 0
-    for begin in range(0, size, STEP):
-        end = min(begin + STEP, size)
-        low, high = np.searchsorted(first, [begin, end])
-        difference = np.zeros(end - begin, np.int64)
-        np.add.at(difference, first[low:high] - begin, change[low:high])
-        difference[0] += carried
-        moved = np.cumsum(difference)
-        carried = int(moved[-1])
-        yield begin, end, moved
-
-
-def _column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]).cast(pa.string())
+def _column(parts: list[bytes | memoryview], offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(b"".join(parts))]).cast(pa.string())
 
 
 def characters(data: np.ndarray) -> np.ndarray:
     """Where each code point of UTF-8 bytes starts."""
-    return np.flatnonzero((data & 0xC0) != 0x80)
+    steps = [begin + np.flatnonzero((data[begin : begin + STEP] & 0xC0) != 0x80) for begin in range(0, len(data), STEP)]
+    return np.concatenate([np.zeros(0, np.int64), *steps])
 
 
 def rearranged(data: np.ndarray, offsets: np.ndarray, low: np.ndarray, high: np.ndarray, orders: np.ndarray) -> pa.Array:
@@ -57,43 +40,29 @@ def rearranged(data: np.ndarray, offsets: np.ndarray, low: np.ndarray, high: np.
 
     ``orders`` has a row of part numbers for each text; -1 leaves the text plain.
     """
-    texts = np.arange(len(offsets) - 1)
-    begins = np.stack([offsets[:-1], low, high], 1)
-    sizes = np.stack([low - offsets[:-1], high - low, offsets[1:] - high], 1)
-    changed = orders[:, 0] >= 0
-    out_offsets = np.append(0, np.cumsum(sizes.sum(1) + 9 * changed))
-    places = begins - offsets[:-1, None] + out_offsets[:-1, None]  # of plain texts
-    at = out_offsets[:-1].copy()
-    out = np.zeros(out_offsets[-1], np.uint8)
-    for k in range(3):
-        part = orders[changed, k]
-        where = at[changed]
-        out[where[:, None] + np.arange(3)] = _MARKERS[part]
-        places[texts[changed], part] = where + 3
-        at[changed] += 3 + sizes[texts[changed], part]
-    for begin, end, shift in _shifts(begins.ravel(), (places - begins).ravel(), len(data)):
-        out[np.arange(begin, end) + shift] = data[begin:end]
-    return _column(out, out_offsets)
+    raw, parts = memoryview(data), []
+    bounds = np.stack([offsets[:-1], low, high, offsets[1:]], 1)
+    for cuts, order in zip(bounds.tolist(), orders.tolist()):
+        if order[0] < 0:
+            parts.append(raw[cuts[0] : cuts[3]])
+        else:
+            for k in order:
+                parts += _MARKERS[k], raw[cuts[k] : cuts[k + 1]]
+    return _column(parts, np.append(0, np.cumsum(np.diff(offsets) + 9 * (orders[:, 0] >= 0))))
 
 
 def restored(data: np.ndarray, offsets: np.ndarray, orders: np.ndarray) -> pa.Array:
     """The original texts of ``rearranged`` ones."""
-    changed = orders[:, 0] >= 0
-    marks = np.flatnonzero((data[:-2] == 0x3C) & (data[2:] == 0x3E) & np.isin(data[1:-1], _MARKERS[:, 1])) if len(data) > 2 else np.zeros(0, np.int64)
-    text = np.searchsorted(offsets, marks, "right") - 1
-    marks = marks[changed[text] & (marks + 3 <= offsets[text + 1])].reshape(-1, 3)
-    ends = np.concatenate([marks[:, 1:], offsets[1:][changed][:, None]], 1)
-    rows = np.flatnonzero(changed)
-    begins, sizes = np.zeros((2, len(offsets) - 1, 3), np.int64)
-    begins[:], sizes[:, 0] = offsets[:-1, None], np.diff(offsets)  # a plain text is all prefix
-    begins[~changed, 1:] = offsets[1:][~changed, None]
-    for k in range(3):
-        begins[rows, orders[changed, k]], sizes[rows, orders[changed, k]] = marks[:, k] + 3, ends[:, k] - marks[:, k] - 3
-    places = np.append(0, np.cumsum(sizes.ravel()))
-    out = np.zeros(places[-1], np.uint8)
-    for begin, end, shift in _shifts(places[:-1], begins.ravel() - places[:-1], len(out)):
-        out[begin:end] = data[np.arange(begin, end) + shift]
-    return _column(out, places[::3])
+    found, raw, parts = data.tobytes(), memoryview(data), []
+    for begin, end, order in zip(offsets[:-1].tolist(), offsets[1:].tolist(), orders.tolist()):
+        if order[0] < 0:
+            parts.append(raw[begin:end])
+            continue
+        second = found.index(_MARKERS[order[1]], begin + 3, end)
+        third = found.index(_MARKERS[order[2]], second + 3, end)
+        where = dict(zip(order, (raw[begin + 3 : second], raw[second + 3 : third], raw[third + 3 : end])))
+        parts += where[0], where[1], where[2]
+    return _column(parts, np.append(0, np.cumsum(np.diff(offsets) - 9 * (orders[:, 0] >= 0))))
 
 
 def _orders(forms: pa.Array) -> np.ndarray:
@@ -120,40 +89,44 @@ def cuts(docs: DataFrame, seed: int = 1, plain_percent: int = 10, spm_percent: i
     return docs.select(*(c for c in docs.columns if c not in new), *(value.alias(name) for name, value in new.items()))
 
 
-def _mapped(docs: DataFrame, name: str, columns: tuple[str, ...], change: Callable[..., Iterator[pa.Array]]) -> DataFrame:
-    """``docs`` with the texts that ``change`` makes of some ``columns`` as column ``name``."""
-    docs = docs.drop(name)
-    places = [docs.columns.index(c) for c in columns]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), f"`{name}` string"])
+def _rearranged(content: pa.Array, forms: pa.Array, before: pa.Array, size: pa.Array) -> pa.Array:
+    orders, texts = _orders(forms), [pa.array([], pa.string())]
+    before, size = before.fill_null(0).to_numpy(), size.fill_null(0).to_numpy()
+    for begin, end, data, offsets in slices(content):
+        starts = np.append(characters(data), len(data))
+        first = np.searchsorted(starts, offsets[:-1]) + before[begin:end]
+        texts.append(rearranged(data, offsets, starts[first], starts[first + size[begin:end]], orders[begin:end]))
+    return pa.concat_arrays(texts)
 
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [*change(*(batch.column(i) for i in places))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.concat_arrays([pa.array([], pa.string()), *texts])], names=[*batch.schema.names, name])
 
-    return docs.mapInArrow(move, schema)
+def _restored(content: pa.Array, forms: pa.Array) -> pa.Array:
+    orders = _orders(forms)
+    return pa.concat_arrays([pa.array([], pa.string()), *(restored(data, offsets, orders[begin:end]) for begin, end, data, offsets in slices(content))])
 
 
-def rearrange(docs: DataFrame, text: str = "text", name: str = "output") -> DataFrame:
-    """``docs``, cut by ``cuts``, with the rearranged text as column ``name``, which is replaced."""
+def _both(content: pa.Array, forms: pa.Array, before: pa.Array, size: pa.Array) -> pa.Array:
+    output = _rearranged(content, forms, before, size)
+    return pa.StructArray.from_arrays([output, _restored(output, forms)], ["output", "restored"])
 
-    def change(content: pa.Array, forms: pa.Array, before: pa.Array, size: pa.Array) -> Iterator[pa.Array]:
-        orders = _orders(forms)
-        before, size = before.fill_null(0).to_numpy(), size.fill_null(0).to_numpy()
-        for begin, end, data, offsets in slices(content):
-            starts = np.append(characters(data), len(data))
-            first = np.searchsorted(starts, offsets[:-1]) + before[begin:end]
-            yield rearranged(data, offsets, starts[first], starts[first + size[begin:end]], orders[begin:end])
 
-    return _mapped(docs, name, (text, "form", "prefix_chars", "middle_chars"), change)
+_CUTS = ("form", "prefix_chars", "middle_chars")
+
+
+def rearrange(docs: DataFrame, text: str = "text", name: str = "output") -> DataFrame:
+    """``docs``, cut by ``cuts``, with the rearranged text as column ``name``, which is replaced."""
+    return docs.drop(name).withColumn(name, arrow_udf(_rearranged, StringType())(F.col(text).cast("string"), *_CUTS))
 
 
 def restore(docs: DataFrame, text: str = "output", name: str = "restored") -> DataFrame:
     """``docs`` with the original text as column ``name``, from the rearranged text and ``form``."""
+    return docs.drop(name).withColumn(name, arrow_udf(_restored, StringType())(text, "form"))
+
 
-    def change(content: pa.Array, forms: pa.Array) -> Iterator[pa.Array]:
-        orders = _orders(forms)
-        for begin, end, data, offsets in slices(content):
-            yield restored(data, offsets, orders[begin:end])
+def rearrange_and_restore(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with the columns ``output`` of ``rearrange`` and ``restored`` of ``restore``.
 
-    return _mapped(docs, name, (text, "form"), change)
+    Both steps share one Python worker, so that every text travels to Python once.
+    """
+    kind = StructType().add("output", StringType()).add("restored", StringType())
+    made = docs.drop("output", "restored").withColumn("_made", arrow_udf(_both, kind)(F.col(text).cast("string"), *_CUTS))
+    return made.select(*(c for c in made.columns if c != "_made"), "_made.output", "_made.restored")

@@ -117,5 +117,5 @@ def document_token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document rearranged to train filling in the middle, and rebuilt from that, as digests."""
-    rows = fill_in_middle.restore(fill_in_middle.rearrange(fill_in_middle.cuts(_table(spark, tables_dir, "documents").select("doc_id", "text"))))
+    rows = fill_in_middle.rearrange_and_restore(fill_in_middle.cuts(_table(spark, tables_dir, "documents").select("doc_id", "text")))
     return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))

@@ -52,3 +52,14 @@ def test_all_documents(spark):
         docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()
         wanted = sorted((r.doc_id, *(e := expected(r.doc_id, r.text))[:4], sha256(e[4].encode()).hexdigest(), sha256((r.text or "").encode()).hexdigest()) for r in docs)
         assert sorted(tuple(r) for r in jobs.fill_in_middle_documents(spark, tables).collect()) == wanted
+
+
+def test_one_python_worker_makes_both_texts(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i} " * i) for i in range(60)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.fill_in_middle_documents(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == 1
+    cut = fill_in_middle.cuts(docs)
+    apart = fill_in_middle.restore(fill_in_middle.rearrange(cut))
+    assert sorted(fill_in_middle.rearrange_and_restore(cut).collect()) == sorted(apart.collect())
