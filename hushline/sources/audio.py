@@ -6,8 +6,8 @@ Plan. A file row can be large, so Python never sees a whole file:
    files whose chunk headers go on behind it are passed whole;
 2. the JVM cuts the data chunk into byte ranges of ``BLOCK_SAMPLES`` frames with ``substring``
    and ``explode`` (no shuffle);
-3. a pandas UDF turns each bounded byte range into one array of doubles per channel with
-   NumPy.
+3. an Arrow UDF turns each bounded byte range into one array of doubles per channel with
+   NumPy, a few ranges at a time.
 
 Samples are the signed 16-bit values as doubles, unscaled. Files that cannot be decoded are
 reported with a reason instead of failing the job: ``empty``, ``not_wav``,
@@ -22,12 +22,14 @@ import struct
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from hushline.functions import paths
+from hushline.functions.batches import in_steps, lists
 
 # Samples per channel in one decoded block.
 BLOCK_SAMPLES = 65536
@@ -86,14 +88,17 @@ def _wav_header(prefix: pd.Series, length: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in HEADER_SCHEMA.fields])
 
 
-@pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
-def _decode_block(raw: pd.Series, channels: pd.Series) -> pd.Series:
-    out = []
-    for blob, n_channels in zip(raw, channels):
-        c = int(n_channels)
-        frames = np.frombuffer(blob, dtype="<i2").astype(np.float64).reshape(-1, c)
-        out.append([frames[:, i] for i in range(c)])
-    return pd.Series(out)
+# Blocks that are decoded at a time: as doubles, they take four times their bytes.
+DECODED_AT_ONCE = 4
+
+
+def _decoded(raw: pa.Array, channels: pa.Array) -> pa.Array:
+    parts, lengths, counts = [], [], channels.to_pylist()
+    for blob, c in zip(raw, counts):
+        frames = np.frombuffer(blob.as_buffer(), dtype="<i2").reshape(-1, c)
+        parts.append(frames.T.ravel())
+        lengths += [len(frames)] * c
+    return lists(lists(np.concatenate(parts).astype(np.float64), lengths), counts)
 
 
 def _with_header(wav_files: DataFrame, *keep: str) -> DataFrame:
@@ -150,8 +155,9 @@ def audio_blocks(wav_files: DataFrame, block_samples: int = BLOCK_SAMPLES, overl
                    f"cast(least({b + int(overlap)}, n_frames - block * {b}) * channels * 2 as int))").alias("raw"),
         )
     )
+    decode = in_steps(_decoded, T.ArrayType(T.ArrayType(T.DoubleType())), DECODED_AT_ONCE)
     return cut.select("path", "sample_rate", "channels", "n_samples", "start_sample",
-                      _decode_block(F.col("raw"), F.col("channels")).alias("samples"))
+                      decode("raw", "channels").alias("samples"))
 
 
 def scan_audio_blocks(wav_files: DataFrame, block_samples: int = BLOCK_SAMPLES) -> DataFrame:

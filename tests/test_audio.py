@@ -6,9 +6,12 @@ import datetime as dt
 import struct
 
 import numpy as np
+import pyarrow
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from hushline.functions.batches import in_steps
 from hushline.operators import signal
 from hushline.plans import audio as pa
 from hushline.sources import audio
@@ -229,3 +232,9 @@ def test_spectrogram_axes(spark, wav_dir):
     r = min(rows, key=lambda r: (r.frame, r.band))
     assert r.time_s == pytest.approx(512 / 8000)
     assert len({r.band for r in rows}) == len(signal.log_bands(513, 1.0)) == 513
+
+
+def test_large_rows_reach_python_in_steps(spark):
+    seen = in_steps(lambda x: pyarrow.array([len(x)] * len(x), pyarrow.int64()), T.LongType(), 4)
+    rows = spark.range(0, 103, 1, 1).select(seen("id").alias("n")).collect()
+    assert [r.n for r in rows] == [4] * 100 + [3] * 3
