@@ -13,14 +13,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from hushline.functions import paths
+from hushline.functions.batches import in_steps, lists, matrix
 
 
 # ----------------------------------------------------------------------------- channels
@@ -201,8 +200,8 @@ def hann_window(n: int) -> np.ndarray:
     return 0.5 - 0.5 * np.cos(2.0 * np.pi * k / (n - 1)) if n > 1 else np.ones(1)
 
 
-def _stack(frames: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(f, dtype=np.float64) for f in frames]) if len(frames) else np.zeros((0, 1))
+# Frames that are transformed at a time.
+FRAMES_AT_ONCE = 256
 
 
 def powers(frames: np.ndarray, n_bins: int) -> np.ndarray:
@@ -212,27 +211,29 @@ def powers(frames: np.ndarray, n_bins: int) -> np.ndarray:
 
 
 def power_udf(n_bins: int):
-    """Pandas UDF: frame -> its ``powers``."""
-    @pandas_udf(T.ArrayType(T.DoubleType()))
-    def power(frames: pd.Series) -> pd.Series:
-        return pd.Series(list(powers(_stack(frames), n_bins)))
-    return power
+    """Arrow UDF: frame -> its ``powers``."""
+    def power(frames: pa.Array) -> pa.Array:
+        found = powers(matrix(frames), n_bins)
+        return lists(found.ravel(), [found.shape[1]] * len(found))
+    return in_steps(power, T.ArrayType(T.DoubleType()), FRAMES_AT_ONCE)
 
 
 STFT_SCHEMA = T.StructType([T.StructField("re", T.ArrayType(T.DoubleType())),
                             T.StructField("im", T.ArrayType(T.DoubleType()))])
 
 
+def _complex(re: np.ndarray, im: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([lists(part.ravel(), [part.shape[1]] * len(part)) for part in (re, im)], ["re", "im"])
+
+
 def stft_udf(frame_size: int):
-    """Pandas UDF: frame -> struct(re, im) of its Hann-windowed DFT, bins 0..N/2."""
+    """Arrow UDF: frame -> struct(re, im) of its Hann-windowed DFT, bins 0..N/2."""
     window = hann_window(frame_size)
 
-    @pandas_udf(STFT_SCHEMA)
-    def stft(frames: pd.Series) -> pd.DataFrame:
-        x = _stack(frames) * window
-        spec = np.fft.rfft(x, axis=1)
-        return pd.DataFrame({"re": list(spec.real), "im": list(spec.imag)})
-    return stft
+    def stft(frames: pa.Array) -> pa.Array:
+        spec = np.fft.rfft(matrix(frames) * window, axis=1)
+        return _complex(spec.real, spec.imag)
+    return in_steps(stft, STFT_SCHEMA, FRAMES_AT_ONCE)
 
 
 def power_spectra(mono: DataFrame, frame_size: int = 4096, n_bins: int = 2048,
@@ -284,12 +285,10 @@ def log_bands(n_bins: int, factor: float) -> list[tuple[int, int, int, float]]:
 
 
 def band_sums_udf(starts: list[int]):
-    """Pandas UDF: (re, im) -> struct(re, im) of their sums over bands that begin at ``starts``."""
-    @pandas_udf(STFT_SCHEMA)
-    def band_sums(re: pd.Series, im: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({name: list(np.add.reduceat(_stack(part), starts, axis=1)) if len(part) else []
-                             for name, part in (("re", re), ("im", im))})
-    return band_sums
+    """Arrow UDF: (re, im) -> struct(re, im) of their sums over bands that begin at ``starts``."""
+    def band_sums(re: pa.Array, im: pa.Array) -> pa.Array:
+        return _complex(*(np.add.reduceat(matrix(part), starts, axis=1) for part in (re, im)))
+    return in_steps(band_sums, STFT_SCHEMA, FRAMES_AT_ONCE)
 
 
 def rebin(spectra: DataFrame, n_bins: int, factor: float = 20.0) -> DataFrame:

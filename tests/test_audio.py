@@ -238,3 +238,9 @@ def test_large_rows_reach_python_in_steps(spark):
     seen = in_steps(lambda x: pyarrow.array([len(x)] * len(x), pyarrow.int64()), T.LongType(), 4)
     rows = spark.range(0, 103, 1, 1).select(seen("id").alias("n")).collect()
     assert [r.n for r in rows] == [4] * 100 + [3] * 3
+
+
+def test_spectra_do_not_depend_on_the_frames_of_a_step(spark, wav_dir, monkeypatch):
+    whole = sorted(pa.rebin_spectrum(spark, wav_dir).where("frame < 20").collect())
+    monkeypatch.setattr(signal, "FRAMES_AT_ONCE", 3)
+    assert sorted(pa.rebin_spectrum(spark, wav_dir).where("frame < 20").collect()) == whole
