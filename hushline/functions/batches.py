@@ -15,6 +15,9 @@ def in_steps(work: Callable[..., pa.Array], kind: DataType, rows: int):
 
     Spark sends batches of many megabytes. Results that are larger than their input, and all that
     is held on the way to them, then need memory for a few rows instead of for a batch.
+
+    It is marked as nondeterministic so that filters on its results aren't moved before it, which would
+    run it twice, each time in a Python worker of its own.
     """
     def steps(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -22,7 +25,7 @@ def in_steps(work: Callable[..., pa.Array], kind: DataType, rows: int):
             for begin in range(0, len(columns[0]), rows):
                 yield work(*(column.slice(begin, rows) for column in columns))
 
-    return arrow_udf(steps, kind)
+    return arrow_udf(steps, kind).asNondeterministic()
 
 
 def lists(values: np.ndarray | pa.Array, lengths: list[int]) -> pa.Array:

@@ -88,6 +88,10 @@ def _wav_header(prefix: pd.Series, length: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in HEADER_SCHEMA.fields])
 
 
+# Filters on headers would otherwise parse them a second time, in further Python workers.
+_wav_header = _wav_header.asNondeterministic()
+
+
 # Blocks that are decoded at a time: as doubles, they take four times their bytes.
 DECODED_AT_ONCE = 4
 

@@ -244,3 +244,12 @@ def test_spectra_do_not_depend_on_the_frames_of_a_step(spark, wav_dir, monkeypat
     whole = sorted(pa.rebin_spectrum(spark, wav_dir).where("frame < 20").collect())
     monkeypatch.setattr(signal, "FRAMES_AT_ONCE", 3)
     assert sorted(pa.rebin_spectrum(spark, wav_dir).where("frame < 20").collect()) == whole
+
+
+@pytest.mark.parametrize("job,steps", [
+    ("spectrogram_db", 5),
+])
+def test_each_python_step_runs_once(spark, wav_dir, job, steps):
+    """Headers take two steps, decoding, transforms, bands and each sum of a mix one; a mix also reads headers to count files."""
+    plan = getattr(pa, job)(spark, wav_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == steps
