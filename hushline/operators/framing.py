@@ -56,11 +56,13 @@ def marker_groups(readings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> Data
     marker closes.
     """
     marker_seq = F.when(F.col("is_marker"), F.col("seq"))
+    bucketed = readings.withColumn("_bucket", F.expr(f"seq div {int(bucket_width)}")).withColumn(
+        "is_marker", frame_start("freq"))
+    # Copies are neighbours in the order that the running max needs, so no table of all keys is held.
+    copies = Window.partitionBy("stream_id", "_bucket", "seq").orderBy(F.desc("is_marker"), "ts", "freq", "intensity")
     base = (
-        readings.withColumn("_bucket", F.expr(f"seq div {int(bucket_width)}"))
-        .repartition("stream_id", "_bucket")
-        .dropDuplicates(["stream_id", "_bucket", "seq"])
-        .withColumn("is_marker", frame_start("freq"))
+        bucketed.repartition("stream_id", "_bucket")
+        .withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
     )
     earlier_in_bucket = Window.partitionBy("stream_id", "_bucket").orderBy("seq").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -68,8 +70,9 @@ def marker_groups(readings: DataFrame, bucket_width: int = BUCKET_WIDTH) -> Data
 
     earlier_buckets = Window.partitionBy("stream_id").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
+    # Of differing copies a marker is kept, so the last marker is the same with and without them.
     carried = (
-        base.groupBy("stream_id", "_bucket").agg(F.max(marker_seq).alias("_last"))
+        bucketed.groupBy("stream_id", "_bucket").agg(F.max(marker_seq).alias("_last"))
         .select("stream_id", "_bucket", F.max("_last").over(earlier_buckets).alias("_carried"))
     )
     previous = F.coalesce("_prev_local", "_carried", F.lit(BEFORE_FIRST_MARKER))

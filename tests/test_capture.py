@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,16 @@ def test_frame_moments_merge_exactly_across_buckets(spark, bucket_width):
     five = {r.frame_id: r for r in framing.frames_from_groups(parts, groups, 5).collect()}
     assert five["v_freqs_0"].mean == pytest.approx(3.0) and five["v_freqs_0"].variance == pytest.approx(2.0)
     assert five["v_freqs_0"].value_range == 4.0
+
+
+def test_framing_holds_no_table_of_all_readings(spark):
+    """Copies are found among neighbours; of copies that differ, the one that starts a frame is kept in any order of rows."""
+    rows = [("s", q, f"{q % 2:.6f}  {q + 1:.6f}") for q in range(7)] + [("s", 4, "1.000000  9.000000")]
+    found = []
+    for order in (rows, rows[::-1]):
+        lines = _lines(spark, order).coalesce(1)
+        grouped = framing.marker_groups(readings.lenient_readings(lines), 3)
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"Aggregate\(keys=\[[^\]]*\bseq#", plan)
+        found.append(sorted((r.seq, r.freq, r.group_seq) for r in grouped.collect()))
+    assert found[0] == found[1] == [(q, float(q % 2), q - q % 2) for q in range(7)]
