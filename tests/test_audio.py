@@ -253,6 +253,7 @@ def test_spectra_do_not_depend_on_the_frames_of_a_step(spark, wav_dir, monkeypat
     ("apply_gain", 3),
     ("downmix_channels", 3),
     ("power_spectrum", 4),
+    ("mix_recordings", 7),
     ("spectrogram_db", 5),
 ])
 def test_each_python_step_runs_once(spark, wav_dir, job, steps):
