@@ -86,13 +86,13 @@ def test_positions_match_ranks(spark, keys, width):
 def test_stretches_are_independent_of_arrival_order(spark, freqs, n_bins, data):
     rows = data.draw(st.permutations([(q, f, float(q % 7)) for q, f in enumerate(freqs)]), label="arrival")
     cuts = sorted(data.draw(st.lists(st.integers(0, len(rows)), max_size=3), label="cuts"))
-    columns = "stream_id string, seq long, ts timestamp, freq double, intensity double"
+    columns = "stream_id string, seq long, ts timestamp, freq double, intensity double, batch long"
     groups = {}
     for lo, hi in zip([0, *cuts], [*cuts, len(rows)]):
-        seen, new = (spark.createDataFrame([("a", q, T0 + dt.timedelta(seconds=q), f, x) for q, f, x in part], columns)
+        seen, new = (spark.createDataFrame([("a", q, T0 + dt.timedelta(seconds=q), f, x, lo) for q, f, x in part], columns)
                      for part in (rows[:lo], rows[lo:hi]))
-        known = spark.createDataFrame([("a", g, r.n, r.start_seq, r.end_seq) for g, r in groups.items()],
-                                      "stream_id string, group_seq long, n long, start_seq long, end_seq long")
+        known = spark.createDataFrame([("a", g, r.n, r.start_seq, r.end_seq, r.batches) for g, r in groups.items()],
+                                      "stream_id string, group_seq long, n long, start_seq long, end_seq long, batches array<long>")
         touched = stretches.touched_stretches(new, known, n_bins)
         parts = stretches.stretch_parts(new.unionByName(stretches.earlier_readings(touched, seen)), touched)
         found = stretches.stretch_groups(parts, touched, n_bins)
