@@ -2,8 +2,8 @@
 
 Plan. A file row can be large, so Python never sees a whole file:
 
-1. the RIFF header is parsed from a bounded prefix of each file (a vectorised pandas UDF); only
-   files whose chunk headers go on behind it are passed whole;
+1. the JVM walks over the chunks of each RIFF file to its data chunk. A Python step for that
+   would keep a further worker with its memory in every running task;
 2. the JVM cuts the data chunk into byte ranges of ``BLOCK_SAMPLES`` frames with ``substring``
    and ``explode`` (no shuffle);
 3. an Arrow UDF turns each bounded byte range into one array of doubles per channel with
@@ -18,78 +18,92 @@ its chunks).
 
 from __future__ import annotations
 
-import struct
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from hushline.functions import paths
 from hushline.functions.batches import in_steps, lists
 
 # Samples per channel in one decoded block.
 BLOCK_SAMPLES = 65536
-# Bytes of each file handed to the header parser at first.
-HEADER_SCAN_BYTES = 1 << 16
-# Reason of a prefix that ends before the data chunk begins.
-MORE = "more"
+# Chunk names as hexadecimal digits.
+RIFF, WAVE, FMT, DATA = (name.hex().upper() for name in (b"RIFF", b"WAVE", b"fmt ", b"data"))
 PCM_FORMAT = 1
 SAMPLE_BITS = 16
 
-HEADER_SCHEMA = T.StructType([
-    T.StructField("reason", T.StringType()),
-    T.StructField("channels", T.IntegerType()),
-    T.StructField("sample_rate", T.IntegerType()),
-    T.StructField("data_offset", T.LongType()),
-    T.StructField("data_bytes", T.LongType()),
-])
-
-
-def parse_wav_header(prefix: bytes, length: int) -> tuple:
-    """``(reason, channels, sample_rate, data_offset, data_bytes)``; reason is None when the
-    file decodes. ``prefix`` is the start of a file of ``length`` bytes; the reason is ``MORE``
-    when a chunk header lies behind it."""
-    if length == 0:
-        return ("empty", None, None, None, None)
-    if len(prefix) < 12 or prefix[0:4] != b"RIFF" or prefix[8:12] != b"WAVE":
-        return ("not_wav", None, None, None, None)
-    pos, fmt = 12, None
-    while True:
-        if pos + 8 > length:
-            return ("truncated", None, None, None, None)
-        if pos + 8 > len(prefix):
-            return (MORE, None, None, None, None)
-        chunk_id = prefix[pos:pos + 4]
-        (size,) = struct.unpack_from("<I", prefix, pos + 4)
-        body = pos + 8
-        if chunk_id == b"fmt ":
-            if body + 16 > length:
-                return ("truncated", None, None, None, None)
-            if body + 16 > len(prefix):
-                return (MORE, None, None, None, None)
-            tag, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", prefix, body)
-            fmt = (tag, channels, rate, bits)
-        elif chunk_id == b"data":
-            if fmt is None or fmt[0] != PCM_FORMAT or fmt[3] != SAMPLE_BITS or fmt[1] == 0:
-                return ("unsupported_format", None, None, None, None)
-            if body + size > length:
-                return ("truncated", fmt[1], fmt[2], body, size)
-            return (None, fmt[1], fmt[2], body, size)
-        pos = body + size + (size & 1)
-
-
-@pandas_udf(HEADER_SCHEMA)
-def _wav_header(prefix: pd.Series, length: pd.Series) -> pd.DataFrame:
-    rows = [parse_wav_header(p if p is not None else b"", int(n)) for p, n in zip(prefix, length)]
-    return pd.DataFrame(rows, columns=[f.name for f in HEADER_SCHEMA.fields])
-
-
-# Filters on headers would otherwise parse them a second time, in further Python workers.
-_wav_header = _wav_header.asNondeterministic()
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _number(content: Column, at: Column, width: int) -> Column:
+    """The little-endian unsigned number in ``width`` bytes at a 0-based place."""
+    return _with(F.hex(F.substring(content, (at + 1).cast("int"), F.lit(width))), lambda digits: F.conv(
+        F.concat(*[F.substring(digits, 2 * i + 1, 2) for i in reversed(range(width))]), 16, 10).cast("long"))
+
+
+def _tag(content: Column, at: Column) -> Column:
+    return F.hex(F.substring(content, (at + 1).cast("int"), F.lit(4)))
+
+
+def _data_chunk(content: Column, end: Column) -> Column:
+    """Walk from chunk to chunk up to the data chunk, or to where the file ends too early.
+
+    ``struct(found, at, fmt, done)``: whether ``at`` is the place of a data chunk, and the place of the
+    last format chunk's body before it (0: none).
+    """
+    def state(found, at, fmt, done) -> Column:
+        return F.struct(found.alias("found"), at.cast("long").alias("at"), fmt.cast("long").alias("fmt"), done.alias("done"))
+
+    yes, no = F.lit(True), F.lit(False)
+
+    def step(s: Column, _) -> Column:
+        at, body = s["at"], s["at"] + 8
+
+        def by_tag(tag: Column) -> Column:
+            after = _with(_number(content, at + 4, 4), lambda size: state(
+                no, body + size + size % 2, F.when(tag == FMT, body).otherwise(s["fmt"]), no))
+            return (F.when(tag == DATA, state(yes, at, s["fmt"], yes))
+                    .when((tag == FMT) & (body + 16 > end), state(no, at, s["fmt"], yes)).otherwise(after))
+
+        return F.when(s["done"], s).when(body > end, state(no, at, s["fmt"], yes)).otherwise(_with(_tag(content, at), by_tag))
+
+    # A chunk takes 8 bytes at least. Rounds of steps reach the end of any file without a long sequence.
+    steps = F.sequence(F.lit(0), F.ceil(F.sqrt(end / 8)).cast("int"))
+    return F.aggregate(steps, state(no, F.lit(12), F.lit(0), no),
+                       lambda s, _: F.when(s["done"], s).otherwise(F.aggregate(steps, s, step)))
+
+
+def wav_header(content: Column, length: Column) -> Column:
+    """``struct(reason, channels, sample_rate, data_offset, data_bytes)`` of a WAV file of ``length``
+    bytes; the reason is null when the file decodes."""
+    def header(reason=None, channels=None, rate=None, offset=None, size=None) -> Column:
+        fields = {"reason": (reason, "string"), "channels": (channels, "int"), "sample_rate": (rate, "int"),
+                  "data_offset": (offset, "long"), "data_bytes": (size, "long")}
+        return F.struct(*[(value if isinstance(value, Column) else F.lit(value)).try_cast(kind).alias(name)
+                          for name, (value, kind) in fields.items()])
+
+    def parsed(c: Column) -> Column:
+        end = F.least(length, F.octet_length(c))
+
+        def described(chunk: Column) -> Column:
+            fmt, body = chunk["fmt"], chunk["at"] + 8
+            channels, size = _number(c, fmt + 2, 2), _number(c, chunk["at"] + 4, 4)
+            playable = (fmt > 0) & (_number(c, fmt, 2) == PCM_FORMAT) & (_number(c, fmt + 14, 2) == SAMPLE_BITS) & (channels > 0)
+            return (F.when(~chunk["found"], header("truncated")).when(~playable, header("unsupported_format"))
+                    .otherwise(header(F.when(body + size > end, "truncated"), channels, _number(c, fmt + 4, 4), body, size)))
+
+        return (F.when(length == 0, header("empty"))
+                .when((_tag(c, F.lit(0)) != RIFF) | (_tag(c, F.lit(8)) != WAVE), header("not_wav"))
+                .otherwise(_with(_data_chunk(c, end), described)))
+
+    return _with(F.coalesce(content, F.lit(b"")), parsed)
 
 
 # Blocks that are decoded at a time: as doubles, they take four times their bytes.
@@ -106,12 +120,7 @@ def _decoded(raw: pa.Array, channels: pa.Array) -> pa.Array:
 
 
 def _with_header(wav_files: DataFrame, *keep: str) -> DataFrame:
-    prefix = F.substring(F.col("content"), 1, HEADER_SCAN_BYTES)
-    started = wav_files.select("path", "length", *{"content", *keep}, _wav_header(prefix, F.col("length")).alias("started"))
-    # Other files send no bytes to the second parser.
-    rest = F.when(F.col("started.reason") == MORE, F.col("content"))
-    parsed = started.withColumn("whole", _wav_header(rest, F.col("length"))).select(
-        "path", "length", *keep, F.when(F.col("started.reason") == MORE, F.col("whole")).otherwise(F.col("started")).alias("h"))
+    parsed = wav_files.select("path", "length", *keep, wav_header(F.col("content"), F.col("length")).alias("h"))
     return parsed.select(
         "path", "length", *keep, "h.reason", "h.channels", "h.sample_rate", "h.data_offset",
         "h.data_bytes",

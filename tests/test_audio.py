@@ -75,6 +75,15 @@ def test_decode_reasons(spark, wav_dir):
     }
 
 
+def test_header_walk_reaches_a_late_data_chunk(spark):
+    """A made-up file with hundreds of chunks, one of them large, before its data."""
+    late = _riff([(b"fmt ", _fmt(channels=2)), (b"LIST", b"x" * 99_999), *[(b"junk", b"")] * 500, (b"data", b"\1" * 8)])
+    files = spark.createDataFrame([("late", len(late), late), ("cut", len(late) - 9, late[:-9])], "path string, length long, content binary")
+    found = {r.path: r for r in audio.wav_headers(files).collect()}
+    assert found["late"][2:] == (None, 2, 8000, len(late) - 8, 8, 2)
+    assert found["cut"].reason == "truncated" and found["cut"].channels is None
+
+
 def _channels(rows, path):
     out = {}
     for r in sorted((r for r in rows if r.path == path), key=lambda r: (r.channel, r.start_sample)):
@@ -247,16 +256,16 @@ def test_spectra_do_not_depend_on_the_frames_of_a_step(spark, wav_dir, monkeypat
 
 
 @pytest.mark.parametrize("job,steps", [
-    ("audio_block_stats", 3),
-    ("stft", 4),
-    ("scan_audio", 3),
-    ("apply_gain", 3),
-    ("downmix_channels", 3),
-    ("power_spectrum", 4),
-    ("mix_recordings", 7),
-    ("spectrogram_db", 5),
+    ("audio_block_stats", 1),
+    ("stft", 2),
+    ("scan_audio", 1),
+    ("apply_gain", 1),
+    ("downmix_channels", 1),
+    ("power_spectrum", 2),
+    ("mix_recordings", 3),
+    ("spectrogram_db", 3),
 ])
 def test_each_python_step_runs_once(spark, wav_dir, job, steps):
-    """Headers take two steps, decoding, transforms, bands and each sum of a mix one; a mix also reads headers to count files."""
+    """Headers take no step; decoding, transforms, bands and each sum of a mix take one."""
     plan = getattr(pa, job)(spark, wav_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") + plan.count("MapInArrow") == steps
