@@ -233,11 +233,11 @@ def live_writer(spark: SparkSession, lines: DataFrame, out: LiveTables, model=No
             update(batch, batch_id, work)
 
     def update(batch: DataFrame, batch_id: int, work: BatchWork) -> None:
-        batch = work.kept(batch)
         reached = out.progress.only(spark, batch_id - 1).select("max_ts")
         work.start(out.progress.write, batch.select(F.col("ts").alias("max_ts")).unionByName(reached).agg(
             F.max("max_ts").alias("max_ts")), batch_id)
-        out.readings.write(readings.lenient_readings(batch).dropDuplicates(["stream_id", "seq"]), batch_id)
+        # Framing drops copies where readings are sorted anyway, so they are written as they come, with no table of their keys.
+        out.readings.write(readings.lenient_readings(batch), batch_id)
         new = out.readings.only(spark, batch_id)
         known = out.recent.only(spark, batch_id - 1).drop("batch")
         behind = [r.stream_id for r in stretches.streams_behind(new, known).collect()] if batch_id else []
@@ -247,7 +247,7 @@ def live_writer(spark: SparkSession, lines: DataFrame, out: LiveTables, model=No
         touched = work.kept(stretches.touched_stretches(new, known, n_bins))
         seen = known.groupBy("stream_id").agg(F.max("end_seq").alias("last_seq"))
         work.start(out.late.write, new.join(seen, "stream_id").where("seq <= last_seq").groupBy("stream_id").agg(
-            F.count(F.lit(1)).alias("n")), batch_id)
+            F.count_distinct("seq").alias("n")), batch_id)
         earlier = stretches.earlier_readings(touched, out.readings.only(spark, stretches.batches_to_read(touched, known)))
         parts = work.kept(stretches.stretch_parts(new.unionByName(earlier), touched))
         found = stretches.stretch_groups(parts, touched, n_bins)

@@ -70,6 +70,20 @@ def test_restart_resumes_mid_frame(spark):
     assert {r.stream_id: r.n for r in out.late.rows(spark).collect()} == {"a": 1, "b": 1}
 
 
+def test_copies_are_left_to_framing(spark):
+    """Readings are written as they come, without a table of all keys; no copy reaches a frame or a count."""
+    rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(12)})
+    d = new_tables_dir()
+    append_part(d, "spectrum_lines", rows[3:] * 2, 0)
+    append_part(d, "spectrum_lines", rows[:3] * 2, 1)
+    out = live.fresh_tables(spark, "copies")
+    live.run_live(spark, d, out, None, n_bins=3, max_files_per_trigger=1)
+    assert out.readings.rows(spark).count() == 2 * len(rows)
+    ok, why = rows_match(_live_frames(spark, out), _batch_frames(spark, d, 3), 1)
+    assert ok, why
+    assert [(r.stream_id, r.n) for r in out.late.rows(spark).collect()] == [("s", 3)]
+
+
 def test_late_readings_reach_their_frames(spark):
     rows = _rows("s", {q: [0, 1, 2][q % 3] for q in range(24)})
     # A whole frame, a marker and the stream's first readings arrive after later ones.
