@@ -18,10 +18,10 @@ sorts a whole stream in one task, and one busy stream may hold a large share of
 3. still inside the bucket partitions, readings are aggregated into *partial groups*: the part
    of one group that falls in one bucket (bounded by the bucket width), with its size, seq
    range, sorted readings and moments;
-4. only partial groups are shuffled by group. A group spanning buckets is merged from its
-   parts; group sizes are summed first, from columns without readings, so readings are
-   concatenated only for closed groups of exactly ``n_bins``, and the parts of a stream that
-   runs long without markers never leave their bucket.
+4. only partial groups are matched by group. Group sizes are summed first, from columns without
+   readings. A frame that lies in one bucket is whole there; one that spans buckets is merged from
+   its parts. Readings of other groups, such as a stream that runs long without markers, never
+   leave their bucket.
 
 Frame statistics (mean, population variance, range) are merged from the parts' moments in the
 same aggregation, so later per-element work such as z-scores reads them as plain columns.
@@ -127,44 +127,50 @@ def group_table(parts: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def frames_from_groups(parts: DataFrame, groups: DataFrame, n_bins: int = N_BINS) -> DataFrame:
-    """Frames: closed groups of exactly ``n_bins`` readings, as intensity vectors.
+def merged_frames(parts: DataFrame, groups: DataFrame, n_bins: int = N_BINS) -> DataFrame:
+    """The readings of closed groups of exactly ``n_bins``, by ``stream_id, group_seq``.
 
-    Intensities are ordered by ascending frequency, equal frequencies by ascending intensity.
-    Columns: ``frame_id, stream_id, start_seq, end_seq, ts, intensities, mean, variance,
-    value_range`` (population moments of the intensities).
+    Further columns: those of ``groups``, ``intensities`` ordered by ascending frequency, equal frequencies by
+    ascending intensity, and their population moments ``mean, variance, value_range``.
     """
-    complete = groups.where(F.col("closed") & (F.col("n") == n_bins)).select(
-        "stream_id", "group_seq", "start_seq", "end_seq", "closing_ts")
-    # Parts longer than a frame are dropped before their readings move.
-    sized = parts.where(F.col("n") <= n_bins).join(
-        complete.select("stream_id", "group_seq"), ["stream_id", "group_seq"], "left_semi")
-    merged = sized.groupBy("stream_id", "group_seq").agg(
+    key = ["stream_id", "group_seq"]
+    complete = groups.where(F.col("closed") & (F.col("n") == n_bins)).drop("n", "closed")
+
+    def values(readings: str, moments: Column, lo: Column, hi: Column) -> list[Column]:
+        return [F.transform(readings, lambda r: r["intensity"]).alias("intensities"),
+                moments.alias("_m"), lo.alias("_lo"), (hi - lo).alias("value_range")]
+
+    # Most frames lie in one bucket and are whole there, so only their intensities move.
+    whole = parts.where(F.col("n") == n_bins).select(
+        *key, *values("readings", F.struct("n", "mean", "m2"), F.col("lo"), F.col("hi")))
+    # Parts of other groups are dropped before their readings move.
+    split = parts.where(F.col("n") < n_bins).join(complete.select(key), key, "left_semi").groupBy(key).agg(
         F.sort_array(F.flatten(F.collect_list("readings"))).alias("_readings"),
         F.collect_list(F.struct("n", "mean", "m2")).alias("_moments"),
-        F.min("lo").alias("_lo"),
-        (F.max("hi") - F.min("lo")).alias("value_range"),
-    )
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     moments = F.aggregate(
         "_moments",
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2")),
         _merge_moments)
+    frames = whole.unionByName(split.select(*key, *values("_readings", moments, F.col("lo"), F.col("hi"))))
     # A constant frame (range 0) has exactly its value as mean and 0 variance, whatever
     # rounding the part means carry.
     constant = F.col("value_range") == 0.0
-    merged = (merged.withColumn("_m", moments)
-              .withColumn("mean", F.when(constant, F.col("_lo")).otherwise(F.col("_m.mean")))
-              .withColumn("variance", F.when(constant, F.lit(0.0)).otherwise(F.col("_m.m2") / F.col("_m.n"))))
-    return (
-        merged.join(complete, ["stream_id", "group_seq"])
-        .select(
-            F.concat(F.col("stream_id"), F.lit("_freqs_"), F.col("start_seq").cast("string")).alias("frame_id"),
-            "stream_id", "start_seq", "end_seq",
-            F.col("closing_ts").alias("ts"),
-            F.transform("_readings", lambda r: r["intensity"]).alias("intensities"),
-            "mean", "variance", "value_range",
-        )
-    )
+    return (frames.withColumn("mean", F.when(constant, F.col("_lo")).otherwise(F.col("_m.mean")))
+            .withColumn("variance", F.when(constant, F.lit(0.0)).otherwise(F.col("_m.m2") / F.col("_m.n")))
+            .drop("_m", "_lo").join(complete, key))
+
+
+def frames_from_groups(parts: DataFrame, groups: DataFrame, n_bins: int = N_BINS) -> DataFrame:
+    """Frames: closed groups of exactly ``n_bins`` readings, as intensity vectors (see ``merged_frames``).
+
+    Columns: ``frame_id, stream_id, start_seq, end_seq, ts, intensities, mean, variance,
+    value_range`` (population moments of the intensities).
+    """
+    return merged_frames(parts, groups, n_bins).select(
+        F.concat(F.col("stream_id"), F.lit("_freqs_"), F.col("start_seq").cast("string")).alias("frame_id"),
+        "stream_id", "start_seq", "end_seq", F.col("closing_ts").alias("ts"),
+        "intensities", "mean", "variance", "value_range")
 
 
 def _merge_moments(acc, part):

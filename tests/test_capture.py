@@ -188,3 +188,31 @@ def test_framing_holds_no_table_of_all_readings(spark):
         assert not re.search(r"Aggregate\(keys=\[[^\]]*\bseq#", plan)
         found.append(sorted((r.seq, r.freq, r.group_seq) for r in grouped.collect()))
     assert found[0] == found[1] == [(q, float(q % 2), q - q % 2) for q in range(7)]
+
+
+def _shuffled_bytes(plan) -> int:
+    """Uncompressed bytes that the exchanges of an executed plan moved."""
+    size = plan.metrics().get("dataSize") if "Exchange" in plan.nodeName() else None
+    below = plan.children()
+    return (size.get().value() if size is not None and size.isDefined() else 0) + sum(
+        _shuffled_bytes(below.apply(i)) for i in range(below.size()))
+
+
+def test_only_intensities_of_a_frame_move(spark):
+    """A frame that lies in one bucket is whole there: its frequencies stay, and it isn't merged again."""
+    n = 512
+    rows = [("s", q, f"{q % n:.6f}  {q:.6f}") for q in range(20 * n + 1)]
+    parts, groups = framing.frame_parts(readings.lenient_readings(_lines(spark, rows)))
+    parts, groups = parts.localCheckpoint(), groups.localCheckpoint()
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        frames = framing.frames_from_groups(parts, groups, n)
+        found = {r.start_seq: r.intensities for r in frames.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == {q: [float(x) for x in range(q, q + n)] for q in range(0, 20 * n, n)}
+    assert 20 * n * 8 <= _shuffled_bytes(frames._jdf.queryExecution().executedPlan()) < 1.5 * 20 * n * 8
