@@ -19,6 +19,9 @@ readings. Only streams with a reading from before their recent groups are looked
 In-order batches read again only the open group. Once that group is too long to become a frame,
 only its size and seq range are carried on, so a stream without markers costs no more per batch as
 it grows.
+
+Stretches are one row per stream and are broadcast: readings dealt out by stream would bring a busy
+stream into one task.
 """
 
 from __future__ import annotations
@@ -82,7 +85,7 @@ def touched_stretches(new: DataFrame, groups: DataFrame, n_bins: int) -> DataFra
 
 def earlier_readings(stretches: DataFrame, readings: DataFrame) -> DataFrame:
     """The readings of the stretches among ``readings``."""
-    return readings.join(stretches.select("stream_id", "from_seq", "to_seq"), "stream_id").where(
+    return readings.join(F.broadcast(stretches.select("stream_id", "from_seq", "to_seq")), "stream_id").where(
         (F.col("seq") >= F.col("from_seq")) & (F.col("to_seq").isNull() | (F.col("seq") <= F.col("to_seq")))
     ).select(readings.columns)
 
@@ -94,7 +97,7 @@ def stretch_parts(readings: DataFrame, stretches: DataFrame) -> DataFrame:
     """
     first = F.lit(framing.BEFORE_FIRST_MARKER)
     found = framing.partial_groups(framing.marker_groups(readings), F.collect_set("batch").alias("batches")).join(
-        stretches.select("stream_id", "opener"), "stream_id")
+        F.broadcast(stretches.select("stream_id", "opener")), "stream_id")
     # Readings before the first marker of the cut belong to the group that opens the stretch.
     return found.withColumn(
         "closes_seq", F.when(F.col("group_seq") == F.col("opener"), F.lit(None))
@@ -111,9 +114,8 @@ def stretch_groups(parts: DataFrame, stretches: DataFrame, n_bins: int) -> DataF
                             F.col("kept_start").alias("start_seq"), F.col("kept_end").alias("end_seq"), F.col("kept_batches").alias("batches"))
     groups = framing.group_table(parts.unionByName(kept, allowMissingColumns=True),
                                  F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches"))
-    frames = framing.frames_from_groups(parts, groups, n_bins).select(
-        "stream_id", "start_seq", "intensities")
+    frames = framing.merged_frames(parts, groups, n_bins).select(*GROUP_KEYS, "intensities")
     # The closing marker was read only for its time: its own group is not part of the stretch.
     beyond = stretches.select("stream_id", F.col("to_seq").alias("group_seq"))
-    return groups.join(beyond, list(GROUP_KEYS), "left_anti").join(frames, ["stream_id", "start_seq"], "left").select(
+    return groups.join(beyond, list(GROUP_KEYS), "left_anti").join(frames, list(GROUP_KEYS), "left").select(
         *GROUP_KEYS, "n", "start_seq", "end_seq", "batches", "closed", "closing_ts", "intensities")
