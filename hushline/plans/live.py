@@ -219,6 +219,19 @@ def window_of(ts: str = "ts"):
     return F.window(ts, WINDOW)
 
 
+def scored_groups(groups: DataFrame, model, n_bins: int = N_BINS) -> DataFrame:
+    """Groups with ``prediction`` and ``probability``, which are null without a model and for groups that are no frames.
+
+    Those groups pass the model as silence, as scoring the frames by themselves would cut and merge all of them twice.
+    """
+    if model is None:
+        nothing = F.lit(None).cast("double")
+        return groups.withColumn("prediction", nothing).withColumn("probability", nothing)
+    silence = F.array_repeat(F.lit(0.0), n_bins)
+    scored = pm.score_vectors(model, groups.withColumn("_values", F.coalesce("intensities", silence)), "_values")
+    return scored.withColumns({c: F.when(F.col("is_frame"), F.col(c)) for c in ("prediction", "probability")})
+
+
 def live_writer(spark: SparkSession, lines: DataFrame, out: LiveTables, model=None, n_bins: int = N_BINS,
                 delay: str = DECISION_DELAY, threshold: float = decisions.MUTE_THRESHOLD):
     """Keep readings and marker groups up to date with a stream of capture lines.
@@ -246,20 +259,12 @@ def live_writer(spark: SparkSession, lines: DataFrame, out: LiveTables, model=No
                 out.groups.latest(spark, stretches.GROUP_KEYS, batch_id, RECENT_SCHEMA.names, F.col("stream_id").isin(behind)).select(known.columns))
         touched = work.kept(stretches.touched_stretches(new, known, n_bins))
         seen = known.groupBy("stream_id").agg(F.max("end_seq").alias("last_seq"))
-        work.start(out.late.write, new.join(seen, "stream_id").where("seq <= last_seq").groupBy("stream_id").agg(
+        work.start(out.late.write, new.join(F.broadcast(seen), "stream_id").where("seq <= last_seq").groupBy("stream_id").agg(
             F.count_distinct("seq").alias("n")), batch_id)
         earlier = stretches.earlier_readings(touched, out.readings.only(spark, stretches.batches_to_read(touched, known)))
         parts = work.kept(stretches.stretch_parts(new.unionByName(earlier), touched))
         found = stretches.stretch_groups(parts, touched, n_bins)
-        found = found.withColumn("is_frame", F.col("intensities").isNotNull())
-        if model is None:
-            nothing = F.lit(None).cast("double")
-            found = found.withColumn("prediction", nothing).withColumn("probability", nothing)
-        else:
-            scores = pm.score_vectors(model, found.where("intensities is not null").select(
-                *stretches.GROUP_KEYS, "intensities"))
-            found = found.join(scores.select(*stretches.GROUP_KEYS, "prediction", "probability"),
-                               list(stretches.GROUP_KEYS), "left")
+        found = scored_groups(found.withColumn("is_frame", F.col("intensities").isNotNull()), model, n_bins)
         out.groups.write(found, batch_id)
         found = out.groups.only(spark, batch_id).select(known.columns)
         since = (F.col("max_ts") - F.expr(f"INTERVAL {delay}") - F.expr(f"INTERVAL {AT_HAND}")).alias("since")

@@ -361,3 +361,14 @@ def test_readers_see_each_line_once_while_batches_merge(spark):
         assert ok, why
     assert len(out.lines.rows(spark).inputFiles()) < len(before.inputFiles()) + 1
     assert out.lines.read(spark, 3).where("batch > 2").count() == 0
+
+
+def test_scores_need_no_second_look_at_frames(spark, fixed_model):
+    """Frames are scored where they are found; groups that are no frames stay, without a score."""
+    rows = [("s", 0, True, [0.5, 1.0, 2.0]), ("s", 3, False, None)]
+    groups = spark.createDataFrame(rows, "stream_id string, group_seq long, is_frame boolean, intensities array<double>")
+    scored = live.scored_groups(groups, "made-up model", 3)
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
+    found = {r.group_seq: r for r in scored.collect()}
+    assert found[0].prediction is not None and found[0].intensities == [0.5, 1.0, 2.0]
+    assert (found[3].prediction, found[3].probability, found[3].intensities) == (None, None, None)
